@@ -31,9 +31,10 @@ from tourlake.plans.staging import CATALOGUE_MODELS, STG_PASSENGER, STG_PERSON,
 from tourlake.plans.suites import SUITES
 from tourlake.plans.trips import trip_models
 from tourlake.settings import DEFAULT, TRIP_TYPES, Settings
-from tourlake.sources.raw import read_raw, schema_conformance
+from tourlake.sources.raw import raw_path, read_raw, schema_conformance, stream_source_path
 from tourlake.sources.seed import CutoffRules
 from tourlake.sources.tables import RunStamp, Warehouse, sink_view
+from tourlake.streaming import run_staging_stream
 
 # Default extraction cut-off separating the first and second replayed load.
 DEFAULT_CUTOFF = datetime(2024, 1, 1)
@@ -459,3 +460,28 @@ def segment_totals(spark, root, s: Settings = DEFAULT) -> DataFrame:
 def segment_change_matrix(spark, root, s: Settings = DEFAULT) -> DataFrame:
     by_dest = segment_by_destination(spark, root, s)
     return R.segment_change_matrix(R.segment_destination_change(by_dest, s), R.segment_totals(by_dest, s), s)
+
+
+# Streaming maintenance of the versioned staging tables.
+
+
+def _stream(spark, root, model: VersionedModel, warehouse, s) -> DataFrame:
+    wh = _warehouse(spark, warehouse, f"{model.name}-stream")
+    source = stream_source_path(spark, raw_path(root, model.source))
+    checkpoint = f"{wh.root}/_checkpoints/{model.name}"
+    return run_staging_stream(spark, source, model, wh.table(model.name), checkpoint, s)
+
+
+def stream_stg_reservation(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
+    """The reservation staging table maintained from the export read as a stream."""
+    return _stream(spark, root, STG_RESERVATION, warehouse, s)
+
+
+def stream_stg_passenger(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
+    """The passenger staging table maintained from the export read as a stream."""
+    return _stream(spark, root, STG_PASSENGER, warehouse, s)
+
+
+def stream_stg_person(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
+    """The person staging table maintained from the export read as a stream."""
+    return _stream(spark, root, STG_PERSON, warehouse, s)

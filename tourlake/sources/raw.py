@@ -66,3 +66,19 @@ def assert_conforms(spark: SparkSession, root: str, names=None) -> None:
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name} expected {r.expected_type} found {r.found_type}" for r in bad)
         raise SchemaMismatch(f"raw exports do not match their declared schemas: {detail}")
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for an export.
+
+    Exports normally land as a folder of files per table, which is used as
+    is. A single file is turned into a glob matching exactly that file
+    (the last character in brackets), since the stream source lists a
+    folder or a glob, not a plain file.
+    """
+    from tourlake.sources.tables import _hadoop_fs
+
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
