@@ -367,7 +367,17 @@ def check_expression(spark, root) -> DataFrame:
 
 
 def _suite(spark, root, suite: str) -> DataFrame:
-    return run_suite(SUITES[suite](), Lake(spark, root).models())
+    """Run a suite over the models it names, each computed once.
+
+    The tables are materialised with ``checkpoint()`` into the session's
+    shared checkpoint folder, so the many check branches scan stored rows
+    instead of recomputing the models, and a lost executor does not send
+    them back to the raw exports.
+    """
+    checks = SUITES[suite]()
+    names = {c.model for c in checks} | {c.other for c in checks if c.other}
+    models = Lake(spark, root).models()
+    return run_suite(checks, {name: models[name].checkpoint(eager=True) for name in sorted(names)})
 
 
 def check_suite_staging(spark, root) -> DataFrame:

@@ -165,6 +165,8 @@ class Check:
 
 
 _ROW_KINDS = {"not_null", "accepted_values", "accepted_range", "expression"}
+# Checks answered by one aggregate over the whole (filtered) table.
+_COLUMN_KINDS = {"not_constant", "at_least_one"}
 
 SUITE_SCHEMA = T.StructType(
     [
@@ -177,87 +179,126 @@ SUITE_SCHEMA = T.StructType(
     ]
 )
 
+# The suite is generated as SQL expression text: a table's checks become one
+# ``selectExpr`` call, which keeps plan construction cheap however many
+# checks a table declares.
 
-def _row_failure(check: Check) -> Column:
-    """A predicate true on a row that violates a row-level check."""
+
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _bound(v) -> str:
+    """A range bound: SQL text (a column or typed literal) or a number."""
+    return v if isinstance(v, str) else _sql_literal(v)
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _row_failure_sql(check: Check) -> str:
+    """SQL true on a row that violates a row-level check; never NULL."""
     if check.kind == "not_null":
-        bad = F.col(check.column).isNull()
+        bad = f"{_ident(check.column)} IS NULL"
     elif check.kind == "accepted_values":
-        c = F.col(check.column)
-        bad = c.isNotNull() & ~c.isin(*check.values)
+        c = _ident(check.column)
+        bad = f"{c} IS NOT NULL AND NOT {c} IN ({', '.join(_sql_literal(v) for v in check.values)})"
     elif check.kind == "accepted_range":
-        min_v = F.expr(check.min_value) if isinstance(check.min_value, str) else check.min_value
-        max_v = F.expr(check.max_value) if isinstance(check.max_value, str) else check.max_value
-        bad = _range_violation(check.column, min_v, max_v)
+        c = _ident(check.column)
+        parts = []
+        if check.min_value is not None:
+            parts.append(f"coalesce({c} < {_bound(check.min_value)}, FALSE)")
+        if check.max_value is not None:
+            parts.append(f"coalesce({c} > {_bound(check.max_value)}, FALSE)")
+        bad = " OR ".join(parts) or "FALSE"
     elif check.kind == "expression":
-        bad = ~F.expr(check.expression)
+        bad = f"NOT ({check.expression})"
     else:
         raise ValueError(check.kind)
     if check.where:
-        bad = F.expr(check.where) & bad
-    return F.coalesce(bad, F.lit(False))
+        bad = f"({check.where}) AND ({bad})"
+    return f"coalesce({bad}, FALSE)"
+
+
+def _column_failure_sql(check: Check) -> str:
+    """SQL aggregate that is 1 when a column-level check fails, else 0."""
+    kept = _ident(check.column) if not check.where else f"CASE WHEN {check.where} THEN {_ident(check.column)} END"
+    if check.kind == "not_constant":
+        # min = max over non-NULL values means exactly one distinct value.
+        failed = f"min({kept}) = max({kept}) AND count({kept}) > 0"
+    elif check.kind == "at_least_one":
+        failed = f"count({kept}) = 0"
+    else:
+        raise ValueError(check.kind)
+    return f"CASE WHEN {failed} THEN 1 ELSE 0 END"
 
 
-def _result(check: Check, failures: Column) -> list[Column]:
+def _labels_sql(check: Check) -> list[str]:
+    column = check.column or ",".join(check.columns) or None
     return [
-        F.lit(check.model).alias("model"),
-        F.lit(check.label).alias("check_name"),
-        F.lit(check.column or ",".join(check.columns) or None).cast(T.StringType()).alias("column_name"),
-        F.lit(check.where).cast(T.StringType()).alias("row_filter"),
-        failures.cast(T.LongType()).alias("failures"),
+        _sql_literal(check.model),
+        _sql_literal(check.label),
+        f"CAST({_sql_literal(column)} AS STRING)",
+        f"CAST({_sql_literal(check.where)} AS STRING)",
     ]
 
 
+def _result_sql(check: Check, failures: str) -> list[str]:
+    names = ("model", "check_name", "column_name", "row_filter")
+    return [f"{v} AS {n}" for v, n in zip(_labels_sql(check), names)] + [f"CAST({failures} AS BIGINT) AS failures"]
+
+
 def _table_check(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     df = tables[check.model]
     if check.kind == "unique":
         viol = check_unique(df, check.column)
-        return viol.agg(*_result(check, F.coalesce(F.sum(F.col("n") - 1), F.lit(0))))
+        return viol.selectExpr(*_result_sql(check, "coalesce(sum(n - 1), 0)"))
     if check.kind == "unique_combination":
         viol = check_unique_combination(df, list(check.columns))
-        return viol.agg(*_result(check, F.coalesce(F.sum(F.col("n") - 1), F.lit(0))))
+        return viol.selectExpr(*_result_sql(check, "coalesce(sum(n - 1), 0)"))
     if check.kind == "relationships":
         viol = check_relationships(_filtered(df, check.where), check.column, tables[check.other], check.other_column)
-        return viol.agg(*_result(check, F.count(F.lit(1))))
-    if check.kind == "not_constant":
-        # min = max on non-NULL values means exactly one distinct value; a
-        # single partial aggregate instead of a distinct count.
-        c = F.col(check.column)
-        one = (F.min(c) == F.max(c)) & (F.count(c) > 0)
-        return _filtered(df, check.where).agg(*_result(check, F.when(one, 1).otherwise(0)))
-    if check.kind == "at_least_one":
-        return _filtered(df, check.where).agg(*_result(check, F.when(F.count(F.col(check.column)) == 0, 1).otherwise(0)))
+        return viol.selectExpr(*_result_sql(check, "count(1)"))
     if check.kind == "equal_rowcount":
         viol = check_equal_rowcount(df, tables[check.other])
-        return viol.select(*_result(check, F.when(F.col("passes"), 0).otherwise(F.abs(F.col("rows_a") - F.col("rows_b")))))
+        return viol.selectExpr(*_result_sql(check, "CASE WHEN passes THEN 0 ELSE abs(rows_a - rows_b) END"))
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
 def run_suite(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
     """Evaluate ``checks`` over ``tables``; one row per check with its failure count.
 
-    Row-level checks of one table are evaluated together in a single
-    aggregate pass of ``count_if`` columns; key, relationship and table
+    Row-level and column-level checks of one table are evaluated together
+    in a single aggregate pass (``count_if``, ``min``, ``max``, ``count``),
+    which Spark combines on the map side; key, relationship and row-count
     checks are their own aggregates. The results are unioned into one
     report: model, check_name, column_name, row_filter, failures, passed.
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
     for check in checks:
-        if check.kind in _ROW_KINDS:
+        if check.kind in _ROW_KINDS or check.kind in _COLUMN_KINDS:
             by_model.setdefault(check.model, []).append(check)
         else:
             parts.append(_table_check(check, tables))
-    for model, row_checks in by_model.items():
-        counts = tables[model].agg(*[F.count_if(_row_failure(c)).alias(f"c{i}") for i, c in enumerate(row_checks)])
-        stacked = counts.select(
-            F.explode(
-                F.array(*[F.struct(*_result(c, F.col(f"c{i}"))) for i, c in enumerate(row_checks)])
-            ).alias("r")
-        ).select("r.*")
+    for model, model_checks in by_model.items():
+        aggs = [
+            (f"count_if({_row_failure_sql(c)})" if c.kind in _ROW_KINDS else _column_failure_sql(c)) + f" AS c{i}"
+            for i, c in enumerate(model_checks)
+        ]
+        rows = ", ".join(", ".join(_labels_sql(c) + [f"CAST(c{i} AS BIGINT)"]) for i, c in enumerate(model_checks))
+        stacked = tables[model].selectExpr(*aggs).selectExpr(
+            f"stack({len(model_checks)}, {rows}) AS (model, check_name, column_name, row_filter, failures)"
+        )
         parts.append(stacked)
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
     return report.withColumn("passed", F.col("failures") == 0)
-
