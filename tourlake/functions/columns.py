@@ -19,6 +19,17 @@ def _session_tz() -> str:
     return spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
 
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Universal", "Zulu"}
+
+
+def _session_is_utc() -> bool:
+    """In a UTC session zone-less values cast to instants unchanged, which
+    lets the time functions use plain casts and ``from_utc_timestamp``;
+    ``convert_timezone`` is several times slower per row and only used
+    under other session zones."""
+    return _session_tz() in _UTC_NAMES
+
+
 def normalize_case(c) -> Column:
     """Trim U+0020 spaces, upper-case the first character and lower-case the rest.
 
@@ -60,16 +71,22 @@ def json_fields(c, keys) -> Column:
 
 def utc_wall_clock(c) -> Column:
     """A zone-less UTC clock reading of an instant (inverse of ``utc_instant``)."""
+    if _session_is_utc():
+        return _col(c).cast(T.TimestampNTZType())
     return F.convert_timezone(F.lit(_session_tz()), F.lit("UTC"), _col(c).cast(T.TimestampNTZType()))
 
 
 def utc_instant(c) -> Column:
     """Read a zone-less timestamp as a UTC clock reading and return the instant."""
+    if _session_is_utc():
+        return _col(c).cast(T.TimestampType())
     return F.convert_timezone(F.lit("UTC"), F.lit(_session_tz()), _col(c)).cast(T.TimestampType())
 
 
 def local_date(c, tz: str) -> Column:
     """Calendar date in zone ``tz`` of a zone-less UTC timestamp."""
+    if _session_is_utc():
+        return F.to_date(F.from_utc_timestamp(_col(c).cast(T.TimestampType()), tz))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(c)).cast(T.DateType())
 
 

@@ -29,7 +29,7 @@ from tourlake.plans.loads import (
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
 from tourlake.plans.staging import CATALOGUE_MODELS, STG_PASSENGER, STG_PERSON, STG_RESERVATION, VersionedModel
 from tourlake.plans.suites import SUITES
-from tourlake.plans.trips import trip_models
+from tourlake.plans import trips as T
 from tourlake.settings import DEFAULT, TRIP_TYPES, Settings
 from tourlake.sources.raw import raw_path, read_raw, schema_conformance, stream_source_path
 from tourlake.sources.seed import CutoffRules
@@ -41,60 +41,112 @@ DEFAULT_CUTOFF = datetime(2024, 1, 1)
 
 
 class Lake:
-    """Lazy models over one folder of raw exports (staging by full refresh)."""
+    """Lazy models over one folder of raw exports (staging by full refresh).
+
+    Each model is built on first use and reused, so a job only plans the
+    models it needs.
+    """
 
     def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT):
         self.spark, self.root, self.s = spark, root, s
+        self._memo: dict[str, object] = {}
+
+    def _get(self, name: str, build):
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 
+    def stg(self, name: str) -> DataFrame:
+        versioned = {"stg_reservation": STG_RESERVATION, "stg_passenger": STG_PASSENGER, "stg_person": STG_PERSON}
+        if name in versioned:
+            model = versioned[name]
+            return self._get(name, lambda: model.latest(self.raw(model.source), self.s))
+        source, build = CATALOGUE_MODELS[name]
+        return self._get(name, lambda: build(self.raw(source)))
+
     def staging(self) -> dict[str, DataFrame]:
-        if not hasattr(self, "_stg"):
-            stg = {
-                "stg_reservation": STG_RESERVATION.latest(self.raw("reservation"), self.s),
-                "stg_passenger": STG_PASSENGER.latest(self.raw("passenger"), self.s),
-                "stg_person": STG_PERSON.latest(self.raw("person"), self.s),
-            }
-            for name, (source, model) in CATALOGUE_MODELS.items():
-                stg[name] = model(self.raw(source))
-            self._stg = stg
-        return self._stg
+        names = ["stg_reservation", "stg_passenger", "stg_person", *CATALOGUE_MODELS]
+        return {n: self.stg(n) for n in names}
+
+    def hierarchy(self) -> DataFrame:
+        return self._get("int_travelstephierarchy", lambda: T.travelstep_hierarchy(self.stg("stg_travelstep")))
+
+    def trip_types(self) -> DataFrame:
+        return self._get(
+            "int_triptypepriority", lambda: T.trip_type_priority(self.stg("stg_trip"), self.stg("stg_triptype"), self.s)
+        )
+
+    def trip_destinations(self) -> DataFrame:
+        return self._get(
+            "int_tripdestinationpriority",
+            lambda: T.trip_destination_priority(
+                self.stg("stg_trip"), self.stg("stg_tripdestination"), self.stg("stg_travelstep"), self.s
+            ),
+        )
+
+    def phase_counts(self) -> DataFrame:
+        return self._get("int_tripphasecounts", lambda: T.trip_phase_counts(self.stg("stg_trip"), self.stg("stg_tripphase")))
+
+    def product_steps(self) -> DataFrame:
+        return self._get("int_tripproductstep", lambda: T.trip_product_steps(self.stg("stg_tripphase")))
+
+    def dim_trip(self) -> DataFrame:
+        return self._get(
+            "dim_trip",
+            lambda: T.dim_trip(
+                self.stg("stg_trip"), self.trip_types(), self.trip_destinations(), self.hierarchy(), self.phase_counts()
+            ),
+        )
 
     def trips(self) -> dict[str, DataFrame]:
-        if not hasattr(self, "_trips"):
-            self._trips = trip_models(self.staging(), self.s)
-        return self._trips
+        return {
+            "int_travelstephierarchy": self.hierarchy(),
+            "int_triptypepriority": self.trip_types(),
+            "int_tripdestinationpriority": self.trip_destinations(),
+            "int_tripphasecounts": self.phase_counts(),
+            "int_tripproductstep": self.product_steps(),
+            "dim_trip": self.dim_trip(),
+        }
 
     def rules(self) -> CutoffRules:
-        if not hasattr(self, "_rules"):
-            self._rules = CutoffRules.from_rules(self.raw("reconfigured_trips"))
-        return self._rules
+        return self._get("rules", lambda: CutoffRules.from_rules(self.raw("reconfigured_trips")))
 
     def funnel(self) -> DataFrame:
-        stg = self.staging()
-        return reservation_funnel(
-            stg["stg_reservation"], stg["stg_trip"], self.trips()["int_tripproductstep"], self.rules(), self.s
+        return self._get(
+            "fct_reservation_funnel",
+            lambda: reservation_funnel(
+                self.stg("stg_reservation"), self.stg("stg_trip"), self.product_steps(), self.rules(), self.s
+            ),
         )
 
     def bio(self) -> DataFrame:
-        stg = self.staging()
-        return reservation_passenger_bio(stg["stg_reservation"], stg["stg_passenger"], stg["stg_person"], self.s)
+        return self._get(
+            "int_reservationpassengerbio",
+            lambda: reservation_passenger_bio(
+                self.stg("stg_reservation"), self.stg("stg_passenger"), self.stg("stg_person"), self.s
+            ),
+        )
 
     def groups(self) -> DataFrame:
-        return passenger_group(self.bio(), self.s)
-
-    def dim_trip(self) -> DataFrame:
-        return self.trips()["dim_trip"]
-
-    def models(self) -> dict[str, DataFrame]:
-        return {
-            **self.staging(),
-            **self.trips(),
-            "int_reservationpassengerbio": self.bio(),
-            "fct_reservation_funnel": self.funnel(),
-            "dim_passengergroup": self.groups(),
+        return self._get("dim_passengergroup", lambda: passenger_group(self.bio(), self.s))
+
+    def models(self, names=None) -> dict[str, DataFrame]:
+        builders = {
+            **{n: (lambda n=n: self.stg(n)) for n in ["stg_reservation", "stg_passenger", "stg_person", *CATALOGUE_MODELS]},
+            "int_travelstephierarchy": self.hierarchy,
+            "int_triptypepriority": self.trip_types,
+            "int_tripdestinationpriority": self.trip_destinations,
+            "int_tripphasecounts": self.phase_counts,
+            "int_tripproductstep": self.product_steps,
+            "dim_trip": self.dim_trip,
+            "int_reservationpassengerbio": self.bio,
+            "fct_reservation_funnel": self.funnel,
+            "dim_passengergroup": self.groups,
         }
+        return {n: builders[n]() for n in (names or builders)}
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None, label: str) -> Warehouse:
@@ -224,28 +276,28 @@ def missed_late_changes(spark, root, warehouse=None, cutoff: datetime = DEFAULT_
 
 def build_travelstep_hierarchy(spark, root, warehouse=None) -> DataFrame:
     """City and country of every travel step, stored for the trip dimension."""
-    df = Lake(spark, root).trips()["int_travelstephierarchy"]
+    df = Lake(spark, root).hierarchy()
     return _store(spark, warehouse, "int_travelstephierarchy", df, ["travelstepid"]).drop("loaded_at", "run_id")
 
 
 def build_trip_type_priority(spark, root, s: Settings = DEFAULT) -> DataFrame:
     """Defining type and type flags per trip."""
-    return Lake(spark, root, s).trips()["int_triptypepriority"]
+    return Lake(spark, root, s).trip_types()
 
 
 def build_trip_destination_priority(spark, root, s: Settings = DEFAULT) -> DataFrame:
     """Defining destination per trip."""
-    return Lake(spark, root, s).trips()["int_tripdestinationpriority"]
+    return Lake(spark, root, s).trip_destinations()
 
 
 def build_trip_phase_counts(spark, root) -> DataFrame:
     """Phase counts per trip."""
-    return Lake(spark, root).trips()["int_tripphasecounts"]
+    return Lake(spark, root).phase_counts()
 
 
 def build_trip_product_steps(spark, root, warehouse=None) -> DataFrame:
     """Numbered booking steps of each trip, stored for the funnel."""
-    df = Lake(spark, root).trips()["int_tripproductstep"]
+    df = Lake(spark, root).product_steps()
     return _store(spark, warehouse, "int_tripproductstep", df, ["tripid", "productstepindex"]).drop("loaded_at", "run_id")
 
 
@@ -292,13 +344,13 @@ def nightly_refresh(spark, root, warehouse=None, cutoff: datetime = DEFAULT_CUTO
 
 def check_not_null(spark, root) -> DataFrame:
     """Travel steps whose type is missing."""
-    stg = Lake(spark, root).staging()["stg_travelstep"]
+    stg = Lake(spark, root).stg("stg_travelstep")
     return C.check_not_null(stg, "travelsteptype").select("travelstepid", "travelstepname")
 
 
 def check_parent_required(spark, root) -> DataFrame:
     """Hotels, services, cities and bus route groups without a parent."""
-    stg = Lake(spark, root).staging()["stg_travelstep"]
+    stg = Lake(spark, root).stg("stg_travelstep")
     where = F.col("travelsteptype").isin("Hotel", "DuringStayService", "City", "BusRouteGroup")
     return C.check_not_null(stg, "parentid", where=where).select("travelstepid", "travelsteptype")
 
@@ -310,31 +362,31 @@ def check_unique(spark, root) -> DataFrame:
 
 def check_unique_combination(spark, root) -> DataFrame:
     """Trip-destination pairs stored more than once."""
-    stg = Lake(spark, root).staging()["stg_tripdestination"]
+    stg = Lake(spark, root).stg("stg_tripdestination")
     return C.check_unique_combination(stg, ["tripid", "travelstepid"])
 
 
 def check_accepted_values(spark, root) -> DataFrame:
     """Trip type values outside the known trip types, with counts."""
-    stg = Lake(spark, root).staging()["stg_triptype"]
+    stg = Lake(spark, root).stg("stg_triptype")
     return C.check_accepted_values(stg, "type", TRIP_TYPES)
 
 
 def check_accepted_range(spark, root) -> DataFrame:
     """Staged passengers whose child age lies outside 0 to 17."""
-    stg = Lake(spark, root).staging()["stg_passenger"]
+    stg = Lake(spark, root).stg("stg_passenger")
     return C.check_accepted_range(stg, "childageyears", 0, 17).select("passengerid", "childageyears")
 
 
 def check_relationships(spark, root) -> DataFrame:
     """Travel steps whose parent id names no travel step."""
-    stg = Lake(spark, root).staging()["stg_travelstep"]
+    stg = Lake(spark, root).stg("stg_travelstep")
     return C.check_relationships(stg, "parentid", stg, "travelstepid").select("travelstepid", "parentid")
 
 
 def check_not_constant(spark, root) -> DataFrame:
     """Trip staging columns holding a single distinct value."""
-    stg = Lake(spark, root).staging()["stg_trip"]
+    stg = Lake(spark, root).stg("stg_trip")
     cols = ["name", "primarydestinationid", "primarytype", "tripduration", "allowowncar", "requireowncar", "isarchived"]
     return C.check_not_constant(stg, cols)
 
@@ -356,7 +408,7 @@ def check_at_least_one(spark, root) -> DataFrame:
 def check_equal_rowcount(spark, root) -> DataFrame:
     """The trip dimension has as many rows as the trip staging table."""
     lake = Lake(spark, root)
-    return C.check_equal_rowcount(lake.dim_trip(), lake.staging()["stg_trip"])
+    return C.check_equal_rowcount(lake.dim_trip(), lake.stg("stg_trip"))
 
 
 def check_expression(spark, root) -> DataFrame:
@@ -376,8 +428,8 @@ def _suite(spark, root, suite: str) -> DataFrame:
     """
     checks = SUITES[suite]()
     names = {c.model for c in checks} | {c.other for c in checks if c.other}
-    models = Lake(spark, root).models()
-    return run_suite(checks, {name: models[name].checkpoint(eager=True) for name in sorted(names)})
+    models = Lake(spark, root).models(sorted(names))
+    return run_suite(checks, {name: df.checkpoint(eager=True) for name, df in models.items()})
 
 
 def check_suite_staging(spark, root) -> DataFrame:

@@ -20,33 +20,30 @@ SELECTION = "ProductSelection"
 CONFIRMED = "Confirmed"
 
 
-def step_lookup(product_steps: DataFrame) -> DataFrame:
-    """One row per (trip, step number): the step type and the trip's step count.
-
-    Tied steps share a number; for a lookup by number they are reduced to
-    one type, the first in code-point order, so every reservation stays one
-    row.
+def trip_lookup(trip: DataFrame, product_steps: DataFrame, rules: CutoffRules) -> DataFrame:
+    """One row per trip with everything the funnel looks up.
+
+    ``tripname``; ``numproductsteps``; ``cutoff``, the trip's own rule or
+    else the wildcard's date; and ``steps``, a map from step number to step
+    type. Tied steps share a number; the map keeps the first type in
+    code-point order so every reservation stays one row. The map is
+    bounded by the trip's itinerary length, and the whole table by the
+    catalogue, so the funnel needs a single equi-join on ``tripid``.
     """
-    return product_steps.groupBy("tripid", "productstepindex").agg(
-        F.min("productsteptype").alias("steptype"), F.max("numproductsteps").alias("numsteps")
+    numbered = product_steps.groupBy("tripid", "productstepindex").agg(
+        F.min("productsteptype").alias("steptype"), F.max("numproductsteps").alias("n")
+    )
+    per_trip = numbered.groupBy("tripid").agg(
+        F.max("n").alias("numproductsteps"),
+        F.map_from_entries(F.collect_list(F.struct("productstepindex", "steptype"))).alias("steps"),
     )
-
-
-def step_counts(product_steps: DataFrame) -> DataFrame:
-    """Steps per trip: ``tripid``, ``numproductsteps``."""
-    return product_steps.groupBy("tripid").agg(F.max("numproductsteps").alias("numproductsteps"))
-
-
-def trip_cutoffs(trip: DataFrame, rules: CutoffRules) -> DataFrame:
-    """Each trip's cut-off: its own rule, else the wildcard's date.
-
-    Built per trip of the catalogue, so the funnel joins it on ``tripid``
-    with an equi-join instead of a theta join against the rules.
-    """
     own = rules.own.select("tripid", F.col("stable_since").alias("own_since"))
     wildcard = F.lit(rules.wildcard).cast(T.DateType()) if rules.wildcard is not None else F.lit(None).cast(T.DateType())
-    return trip.select("tripid").join(own, "tripid", "left").select(
-        "tripid", F.coalesce(F.col("own_since"), wildcard).alias("cutoff")
+    return (
+        trip.select("tripid", F.col("name").alias("tripname"))
+        .join(per_trip, "tripid", "left")
+        .join(own, "tripid", "left")
+        .select("tripid", "tripname", "numproductsteps", "steps", F.coalesce(F.col("own_since"), wildcard).alias("cutoff"))
     )
 
 
@@ -60,10 +57,11 @@ def reservation_funnel(
     """Build the funnel from staged reservations, trips, product steps and cut-off rules.
 
     Reservations whose trip is unknown or that were created before the
-    first analysed date are left out. All lookups are keyed by trip (and
-    step number), so they are catalogue-sized tables; a trip holding a large
-    share of the bookings is handled by broadcasting them or, beyond the
-    broadcast threshold, by adaptive skew-join splitting.
+    first analysed date are left out. Everything looked up per trip comes
+    from one catalogue-sized table in one join: Spark broadcasts it while
+    it is under the broadcast threshold, and otherwise sort-merge joins it,
+    where adaptive execution splits the partition of a trip that holds a
+    large share of the bookings.
     """
     res = reservation.where(F.col("createdate") >= F.lit(s.first_funnel_date)).select(
         "reservationid",
@@ -75,29 +73,19 @@ def reservation_funnel(
         F.col("firstundecidedreservationview").alias("view"),
         F.col("firstundecidedstepindex").alias("idx"),
     )
-    trips = trip.select("tripid", F.col("name").alias("tripname"))
-    lookup = step_lookup(product_steps)
-    sought = (F.col("status") != F.lit(CONFIRMED)) & (F.col("view") == F.lit(SELECTION))
-    joined = (
-        res.join(trips, "tripid", "inner")
-        .join(step_counts(product_steps), "tripid", "left")
-        .join(trip_cutoffs(trip, rules), "tripid", "left")
-        .join(
-            lookup.withColumnRenamed("tripid", "l_tripid"),
-            (F.col("tripid") == F.col("l_tripid")) & (F.col("idx") == F.col("productstepindex")) & sought,
-            "left",
-        )
-    )
+    joined = res.join(trip_lookup(trip, product_steps, rules), "tripid", "inner")
     view, idx, n = F.col("view"), F.col("idx"), F.col("numproductsteps")
+    sought = (F.col("status") != F.lit(CONFIRMED)) & (view == F.lit(SELECTION))
     final_stage = (
         F.when(F.col("status") == F.lit(CONFIRMED), F.lit(CONFIRMED))
         .when((view == F.lit(SELECTION)) & (idx == n), F.lit("PassengerInfo"))
         .otherwise(view)
     )
-    staged = joined.withColumn("finalstage", final_stage)
+    staged = joined.withColumns(
+        {"finalstage": final_stage, "steptype": F.when(sought, F.try_element_at(F.col("steps"), idx))}
+    )
     in_selection = F.col("finalstage") == F.lit(SELECTION)
-    found = F.col("l_tripid").isNotNull()
-    total = F.when(in_selection & found, n)
+    found = F.col("steptype").isNotNull()
     step_type = F.when(
         in_selection,
         F.when(F.col("departuredate") < F.col("cutoff"), F.lit("unknown")).otherwise(F.col("steptype")),
@@ -106,7 +94,7 @@ def reservation_funnel(
         {
             "abandonproductstepindex": F.when(in_selection, idx).cast(T.IntegerType()),
             "abandonproductsteptype": step_type,
-            "totalproductsteps": total.cast(T.IntegerType()),
+            "totalproductsteps": F.when(in_selection & found, n).cast(T.IntegerType()),
         }
     )
     score = None
@@ -138,4 +126,3 @@ def reservation_funnel(
         (p >= F.lit(thresholds["Confirmation"])).alias("reached_confirmation"),
         (F.col("finalstage") == F.lit(CONFIRMED)).alias("is_confirmed"),
     )
-
