@@ -38,6 +38,7 @@ CASES = {
     "incremental_extract_reservation": (jobs.incremental_extract_reservation, SS.INCREMENTAL_EXTRACT_RESERVATION_SQL),
     "missed_late_changes": (jobs.missed_late_changes, SS.MISSED_LATE_CHANGES_SQL),
     "conversion_by_year": (jobs.conversion_by_year, RS.CONVERSION_BY_YEAR_SQL),
+    "stage_reach_by_year": (jobs.stage_reach_by_year, RS.STAGE_REACH_BY_YEAR_SQL),
     "abandonment_by_stage": (jobs.abandonment_by_stage, RS.ABANDONMENT_BY_STAGE_SQL),
     "abandonment_stage_share": (jobs.abandonment_stage_share, RS.ABANDONMENT_STAGE_SHARE_SQL),
     "abandonment_by_step": (jobs.abandonment_by_step, RS.ABANDONMENT_BY_STEP_SQL),

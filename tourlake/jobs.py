@@ -547,3 +547,8 @@ def stream_stg_passenger(spark, root, warehouse=None, s: Settings = DEFAULT) ->
 def stream_stg_person(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
     """The person staging table maintained from the export read as a stream."""
     return _stream(spark, root, STG_PERSON, warehouse, s)
+
+
+def stage_reach_by_year(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """Share of each departure year's reservations reaching each funnel stage."""
+    return R.stage_reach_by_year(Lake(spark, root, s).funnel(), s)

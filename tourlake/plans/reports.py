@@ -286,3 +286,25 @@ def segment_change_matrix(destination_change: DataFrame, totals: DataFrame, s: S
     numbered = stacked.withColumn("row_order", F.row_number().over(order).cast(T.IntegerType()))
     value_cols = [c for cat in PARTY_CATEGORIES for c in (f"pct_{cat.lower()}", f"abs_{cat.lower()}")]
     return numbered.select("row_order", "definingtype", "destination_group", *value_cols)
+
+
+REACH_FLAGS = ("passengerinfo", "reserverinfo", "additionalservices", "confirmation")
+
+
+def stage_reach_by_year(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """How many of each departure year's reservations reached each funnel stage.
+
+    Per departure year in the report period: started reservations, the
+    number that reached passenger info, reserver info, additional services
+    and confirmation (by their progress score), the number confirmed, and
+    each as a percentage of those started. A reservation whose progress is
+    unknown counts as not having reached a stage.
+    """
+    counts = _in_period(funnel, s, years=False).groupBy("departureyear").agg(
+        F.count(F.lit(1)).alias("started"),
+        *[F.count_if(F.col(f"reached_{f}")).alias(f"reached_{f}") for f in REACH_FLAGS],
+        F.count_if(F.col("is_confirmed")).alias("confirmed"),
+    )
+    pcts = {f"{f}_pct": ratio_pct(f"reached_{f}", "started") for f in REACH_FLAGS}
+    pcts["confirmed_pct"] = ratio_pct("confirmed", "started")
+    return counts.withColumns(pcts)
