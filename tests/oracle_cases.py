@@ -37,6 +37,8 @@ CASES = {
     "build_reservation_funnel": (jobs.build_reservation_funnel, FS.RESERVATION_FUNNEL_SQL),
     "incremental_extract_reservation": (jobs.incremental_extract_reservation, SS.INCREMENTAL_EXTRACT_RESERVATION_SQL),
     "missed_late_changes": (jobs.missed_late_changes, SS.MISSED_LATE_CHANGES_SQL),
+    "nightly_refresh": (jobs.nightly_refresh, FS.NIGHTLY_REFRESH_SQL),
+    "build_all_models": (jobs.build_all_models, FS.BUILD_ALL_MODELS_SQL),
     "conversion_by_year": (jobs.conversion_by_year, RS.CONVERSION_BY_YEAR_SQL),
     "stage_reach_by_year": (jobs.stage_reach_by_year, RS.STAGE_REACH_BY_YEAR_SQL),
     "abandonment_by_stage": (jobs.abandonment_by_stage, RS.ABANDONMENT_BY_STAGE_SQL),

@@ -134,3 +134,57 @@ ALL_CTES = (
 RESERVATION_PASSENGER_BIO_SQL = with_ctes(*ALL_CTES) + "SELECT * FROM int_reservationpassengerbio"
 PASSENGER_GROUP_SQL = with_ctes(*ALL_CTES) + "SELECT * FROM dim_passengergroup"
 RESERVATION_FUNNEL_SQL = with_ctes(*ALL_CTES) + "SELECT * FROM fct_reservation_funnel"
+
+# Reservations as the two replayed incremental loads leave them (cut-off 2024-01-01).
+LOADED_RESERVATION_CTE = """
+passing_reservation AS (
+    SELECT * FROM reservation
+    WHERE departuredate IS NOT NULL AND tripid IS NOT NULL AND mainreservationid IS NULL
+),
+first_load AS (
+    SELECT * FROM passing_reservation WHERE extractedat < TIMESTAMP '2024-01-01 00:00:00'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modifytime DESC NULLS LAST, extractedat DESC) = 1
+),
+load_mark AS (SELECT coalesce(max(modifytime), TIMESTAMP '1989-06-28 00:00:00') AS m FROM first_load),
+second_load AS (
+    SELECT passing_reservation.* FROM passing_reservation, load_mark WHERE modifytime >= load_mark.m
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modifytime DESC, extractedat DESC) = 1
+),
+loaded_reservation AS (
+    SELECT * FROM first_load WHERE id NOT IN (SELECT id FROM second_load)
+    UNION ALL
+    SELECT * FROM second_load
+),
+stg_reservation AS (
+    SELECT id AS reservationid, status, tripid, creatoruserid IS NULL AS fromwebshop, customerpersonid,
+           departuredate,
+           CAST(timezone('Europe/Helsinki', createtime AT TIME ZONE 'UTC') AS DATE) AS createdate,
+           CAST(timezone('Europe/Helsinki', confirmationtime AT TIME ZONE 'UTC') AS DATE) AS confirmationdate,
+           CAST(timezone('Europe/Helsinki', modifytime AT TIME ZONE 'UTC') AS DATE) AS modifydate,
+           modifytime AS raw_modifytime,
+           firstundecidedreservationview, firstundecidedstepindex
+    FROM loaded_reservation
+)"""
+
+NIGHTLY_REFRESH_SQL = (
+    with_ctes(LOADED_RESERVATION_CTE, *[c for c in ALL_CTES if c is not STG_RESERVATION_CTE])
+    + "SELECT * FROM fct_reservation_funnel"
+)
+
+_STORED = {
+    "stg_reservation", "stg_passenger", "stg_person", "stg_trip", "stg_tripphase", "stg_travelstep",
+    "stg_tripdestination", "stg_triptype", "int_travelstephierarchy", "int_tripproductstep",
+    "fct_reservation_funnel", "dim_passengergroup", "dim_trip",
+}
+_MODELS = (
+    "stg_reservation", "stg_passenger", "stg_person", "stg_trip", "stg_tripphase", "stg_travelstep",
+    "stg_tripdestination", "stg_triptype", "int_travelstephierarchy", "int_triptypepriority",
+    "int_tripdestinationpriority", "int_tripphasecounts", "int_tripproductstep", "int_reservationpassengerbio",
+    "fct_reservation_funnel", "dim_passengergroup", "dim_trip",
+)
+
+# Row count of every model, and whether the build stores it (views stay lazy).
+BUILD_ALL_MODELS_SQL = with_ctes(*ALL_CTES) + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, count(*) AS row_count, {'TRUE' if m in _STORED else 'FALSE'} AS written FROM {m}"
+    for m in _MODELS
+)
