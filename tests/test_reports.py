@@ -47,3 +47,12 @@ def test_change_and_top_k(spark):
     labels = spark.createDataFrame([("A", 9), ("B", 5), ("C", 5)], "label string, m bigint")
     out = {r.label: r.g for r in top_k_with_others(labels, "label", F.col("m"), 2, "Others", "g").collect()}
     assert out == {"A": "A", "B": "B", "C": "Others"}
+
+
+def test_named_query_binds_parameters(spark):
+    from tourlake.sources.tables import named_query, sink_view
+
+    sink_view(spark.createDataFrame([(2019, "A"), (2024, "A"), (2024, "B")], "departureyear int, g string"), "base_for_test")
+    out = named_query(spark, "by_g", "SELECT g, count(*) AS n FROM base_for_test WHERE departureyear = :y GROUP BY g", {"y": 2024})
+    assert sorted(tuple(r) for r in out.collect()) == [("A", 1), ("B", 1)]
+    assert spark.table("by_g").count() == 2

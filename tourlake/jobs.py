@@ -31,7 +31,7 @@ from tourlake.plans.staging import CATALOGUE_MODELS, STG_PASSENGER, STG_PERSON,
 from tourlake.plans.suites import SUITES
 from tourlake.plans import trips as T
 from tourlake.settings import DEFAULT, TRIP_TYPES, Settings
-from tourlake.sources.raw import raw_path, read_raw, schema_conformance, stream_source_path
+from tourlake.sources.raw import assert_conforms, raw_path, read_raw, schema_conformance, stream_source_path
 from tourlake.sources.seed import CutoffRules
 from tourlake.sources.tables import RunStamp, Warehouse, sink_view
 from tourlake.streaming import run_staging_stream
@@ -164,6 +164,7 @@ def _store(spark, warehouse, name: str, df: DataFrame, sort_by, stamp: RunStamp
 
 
 def _full_refresh(spark, root, model: VersionedModel, warehouse, s) -> DataFrame:
+    assert_conforms(spark, root, [model.source])
     wh = _warehouse(spark, warehouse, model.name)
     full_refresh(read_raw(spark, root, model.source), model, wh.table(model.name), RunStamp.new(), s)
     return wh.read(model.name)
@@ -230,6 +231,7 @@ def replay_loads(
 
     Returns the warehouse and the two load results.
     """
+    assert_conforms(spark, root, [model.source])
     wh = _warehouse(spark, warehouse, model.name)
     raw = read_raw(spark, root, model.source)
     first = incremental_load(visible_at(raw, cutoff), model, wh.table(model.name), RunStamp.new(), s)
@@ -488,7 +490,12 @@ def cohort_with_flights(spark, root, s: Settings = DEFAULT) -> DataFrame:
 
 
 def segment_base(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    """The compared years' reservations with their party, saved as the view ``segment_base``."""
+    """The compared years' reservations with their party, saved as the view ``segment_base``.
+
+    The segment reports can then be written as SQL over that view, e.g.
+    ``named_query(spark, "by_group", "SELECT groupcategory, count(*) FROM
+    segment_base WHERE departureyear = :year GROUP BY 1", {"year": 2024})``.
+    """
     lake = Lake(spark, root, s)
     return sink_view(R.segment_base(lake.funnel(), lake.groups(), s), "segment_base")
 

@@ -84,6 +84,17 @@ def sink_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def named_query(spark: SparkSession, name: str, sql: str, params: dict | None = None) -> DataFrame:
+    """Run a parameterised SQL query and save it as view ``name`` for later queries.
+
+    Parameters are bound by name (``:start``) rather than pasted into the
+    text, so they are typed literals and Catalyst can fold and push them.
+    """
+    df = spark.sql(sql, args=params or {})
+    df.createOrReplaceTempView(name)
+    return df
+
+
 @dataclass(frozen=True)
 class RunStamp:
     """Load time and run id written on every row a run stores."""
