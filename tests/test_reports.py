@@ -56,3 +56,19 @@ def test_named_query_binds_parameters(spark):
     out = named_query(spark, "by_g", "SELECT g, count(*) AS n FROM base_for_test WHERE departureyear = :y GROUP BY g", {"y": 2024})
     assert sorted(tuple(r) for r in out.collect()) == [("A", 1), ("B", 1)]
     assert spark.table("by_g").count() == 2
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tourlake.operators.relational import hot_keys, salted_join
+
+    rows = [(i, 7 if i % 3 else (i % 5 or None)) for i in range(300)]
+    left = spark.createDataFrame(rows, "rid bigint, k bigint")
+    right = spark.createDataFrame([(7, "hot"), (1, "a"), (2, "b"), (9, "unused")], "k bigint, v string")
+    hot = hot_keys(left, "k", 0.2)
+    assert hot == [7]
+    for how in ("inner", "left"):
+        salted = salted_join(left, right, "k", hot, 8, spread_by="rid", how=how)
+        plain = left.join(right, "k", how)
+        assert sorted(salted.columns) == sorted(plain.columns)
+        a, b = salted.select(*plain.columns), plain
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

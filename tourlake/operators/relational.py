@@ -93,3 +93,46 @@ def top_k_with_others(df: DataFrame, label: str, measure: Column, k: int, others
     top = top_k_labels(df, label, measure, k).select(F.col(label).alias("_top"))
     joined = df.join(F.broadcast(top), df[label] == top["_top"], "left")
     return joined.withColumn(out, F.when(F.col("_top").isNotNull(), F.col(label)).otherwise(F.lit(others))).drop("_top")
+
+
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """Keys holding at least ``share`` of ``df``'s rows; at most ``1 / share`` of them.
+
+    Two small jobs: a row count, and a grouped count (combined on the map
+    side) filtered to the hot keys. Only those keys reach the driver.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.where(F.col("_n") >= F.lit(max(1.0, share * total))).limit(int(1 / share) + 1).collect()
+    return [r[key] for r in rows]
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, hot: Sequence, buckets: int, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Equi-join on ``key`` with the rows of ``hot`` keys spread over ``buckets``.
+
+    ``right`` holds at most one row per key. Left rows of a hot key get a
+    bucket from a hash of ``spread_by``; the right row of each hot key is
+    repeated once per bucket, so a key with a large share of the left rows
+    is joined by ``buckets`` tasks instead of one. Other keys use bucket 0.
+    The join key is one struct column so the optimizer keeps the bucket in
+    the shuffle partitioning.
+    """
+    if not hot:
+        return left.join(right, key, how)
+    is_hot_left = F.col(key).isin(*hot)
+    bucket = F.when(is_hot_left, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))).otherwise(F.lit(0).cast(T.LongType()))
+    salted_left = left.withColumn("_jk", F.struct(F.col(key).alias("k"), bucket.alias("b")))
+    replicas = F.when(
+        F.col("_rk").isin(*hot), F.sequence(F.lit(0).cast(T.LongType()), F.lit(buckets - 1).cast(T.LongType()))
+    ).otherwise(F.array(F.lit(0).cast(T.LongType())))
+    salted_right = (
+        right.withColumnRenamed(key, "_rk")
+        .withColumn("_b", F.explode(replicas))
+        .withColumn("_jk", F.struct(F.col("_rk").alias("k"), F.col("_b").alias("b")))
+        .drop("_rk", "_b")
+    )
+    return salted_left.join(salted_right, "_jk", how).drop("_jk")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tourlake.functions import date_parts
+from tourlake.operators.relational import hot_keys, salted_join
 from tourlake.settings import DEFAULT, Settings
 from tourlake.sources.seed import CutoffRules
 
@@ -58,10 +59,9 @@ def reservation_funnel(
 
     Reservations whose trip is unknown or that were created before the
     first analysed date are left out. Everything looked up per trip comes
-    from one catalogue-sized table in one join: Spark broadcasts it while
-    it is under the broadcast threshold, and otherwise sort-merge joins it,
-    where adaptive execution splits the partition of a trip that holds a
-    large share of the bookings.
+    from one catalogue-sized table in one join. Spark broadcasts it while
+    it is under the broadcast threshold; beyond that, trips holding a large
+    share of the bookings are salted so no single task joins them alone.
     """
     res = reservation.where(F.col("createdate") >= F.lit(s.first_funnel_date)).select(
         "reservationid",
@@ -73,7 +73,9 @@ def reservation_funnel(
         F.col("firstundecidedreservationview").alias("view"),
         F.col("firstundecidedstepindex").alias("idx"),
     )
-    joined = res.join(trip_lookup(trip, product_steps, rules), "tripid", "inner")
+    hot = hot_keys(res, "tripid", s.hot_key_share)
+    lookup = trip_lookup(trip, product_steps, rules)
+    joined = salted_join(res, lookup, "tripid", hot, s.hot_key_buckets, spread_by="reservationid")
     view, idx, n = F.col("view"), F.col("idx"), F.col("numproductsteps")
     sought = (F.col("status") != F.lit(CONFIRMED)) & (view == F.lit(SELECTION))
     final_stage = (

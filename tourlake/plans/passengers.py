@@ -12,21 +12,31 @@ from tourlake.operators.relational import first_match
 from tourlake.settings import DEFAULT, Settings
 
 
+# Number of shuffle partitions that passengers without a linked person are spread over.
+NULL_KEY_SPREAD = 64
+
+
 def _persons_of(passenger: DataFrame, person: DataFrame) -> DataFrame:
     """Passengers left-joined to their persons.
 
-    Many passengers have no linked person. Joined as they are, all of those
-    NULL keys would hash to one shuffle partition, so they bypass the join
-    and are appended with NULL person columns.
+    Many passengers have no linked person. Joined on ``personid`` alone,
+    all of those NULL keys would hash to one shuffle partition. The join
+    key is therefore ``(personid, spread)``: ``spread`` is 0 for linked
+    passengers and for persons, and a hash of the passenger id for
+    unlinked passengers, whose rows then spread over ``NULL_KEY_SPREAD``
+    partitions and still match nothing. The key is one struct column so
+    the optimizer cannot reduce it back to ``personid``.
     """
-    persons = person.select("personid", "birthyearmonth", "gender")
-    linked = passenger.where(F.col("personid").isNotNull()).join(persons, "personid", "left")
-    unlinked = passenger.where(F.col("personid").isNull()).select(
-        "*",
-        F.lit(None).cast(T.DateType()).alias("birthyearmonth"),
-        F.lit(None).cast(T.StringType()).alias("gender"),
+    spread = F.when(F.col("personid").isNull(), F.pmod(F.xxhash64("passengerid"), F.lit(NULL_KEY_SPREAD))).otherwise(
+        F.lit(0).cast(T.LongType())
+    )
+    left = passenger.withColumn("_key", F.struct(F.col("personid").alias("p"), spread.alias("s")))
+    persons = person.where(F.col("personid").isNotNull()).select(
+        F.struct(F.col("personid").alias("p"), F.lit(0).cast(T.LongType()).alias("s")).alias("_key"),
+        "birthyearmonth",
+        "gender",
     )
-    return linked.unionByName(unlinked)
+    return left.join(persons, "_key", "left").drop("_key")
 
 
 def reservation_passenger_bio(

@@ -7,7 +7,7 @@ without touching code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime
 
 # Travel-step types of the catalogue tree.
@@ -95,8 +95,10 @@ class Settings:
     others_prefix: str = "Muut "
     others_label: str = "Others"
 
-    # Layout of stored tables.
-    table_partitions: int = field(default=0)
+    # Skew: a join key holding at least this share of a table's rows is
+    # spread over this many buckets (at most 1 / share keys qualify).
+    hot_key_share: float = 0.01
+    hot_key_buckets: int = 64
 
     @property
     def earlier_year(self) -> int:
