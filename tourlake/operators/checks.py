@@ -264,8 +264,12 @@ def _table_check(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
         viol = check_unique_combination(df, list(check.columns))
         return viol.selectExpr(*_result_sql(check, "coalesce(sum(n - 1), 0)"))
     if check.kind == "relationships":
-        viol = check_relationships(_filtered(df, check.where), check.column, tables[check.other], check.other_column)
-        return viol.selectExpr(*_result_sql(check, "count(1)"))
+        # Child keys are counted first: a key shared by many rows (a hot trip
+        # or a repeat customer) becomes one row before the anti join.
+        child = _filtered(df, check.where).where(F.col(check.column).isNotNull())
+        keys = child.groupBy(check.column).agg(F.count(F.lit(1)).alias("_n"))
+        viol = check_relationships(keys, check.column, tables[check.other], check.other_column)
+        return viol.selectExpr(*_result_sql(check, "coalesce(sum(_n), 0)"))
     if check.kind == "equal_rowcount":
         viol = check_equal_rowcount(df, tables[check.other])
         return viol.selectExpr(*_result_sql(check, "CASE WHEN passes THEN 0 ELSE abs(rows_a - rows_b) END"))

@@ -111,10 +111,19 @@ def abandonment_step_share(by_step: DataFrame) -> DataFrame:
 
 
 def abandonment_by_structure(funnel: DataFrame, trips: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Abandoned-step counts of the compared years split by the trip's phase structure."""
+    """Abandoned-step counts of the compared years split by the trip's phase structure.
+
+    Counts are first taken per trip, year and step, so a trip with a large
+    share of the bookings is reduced on the map side before it meets the
+    trip dimension, then summed by structure.
+    """
     structure = trips.select("tripid", "tripnumhotelphases", "tripnumshipphases", "tripnumflightphases", "tripnumphases")
-    kept = _in_period(funnel, s, years=True).select("tripid", "departureyear", "abandonproductsteptype")
-    joined = kept.join(structure, "tripid", "inner")
+    per_trip = (
+        _in_period(funnel, s, years=True)
+        .groupBy("tripid", "departureyear", "abandonproductsteptype")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = per_trip.join(structure, "tripid", "inner")
     return joined.groupBy(
         "departureyear",
         "abandonproductsteptype",
@@ -122,7 +131,7 @@ def abandonment_by_structure(funnel: DataFrame, trips: DataFrame, s: Settings =
         "tripnumshipphases",
         "tripnumflightphases",
         "tripnumphases",
-    ).agg(F.count(F.lit(1)).alias("count"))
+    ).agg(F.sum("n").cast(T.LongType()).alias("count"))
 
 
 def cohort_step_share(by_structure: DataFrame, condition: Column) -> DataFrame:
@@ -184,7 +193,10 @@ def segment_by_destination(base: DataFrame, trips: DataFrame, s: Settings = DEFA
     """Counts per compared year by trip type, destination label, structure and segment.
 
     The destination label is the city, else the prefix and the country,
-    else the prefix and the trip type.
+    else the prefix and the trip type. The base rows are first counted per
+    trip and segment, so a trip holding a large share of the bookings is
+    reduced on the map side before the join to the trip dimension; the
+    counts are then summed by label.
     """
     t = trips.select(
         "tripid",
@@ -196,10 +208,13 @@ def segment_by_destination(base: DataFrame, trips: DataFrame, s: Settings = DEFA
         "tripnumshipphases",
         "tripnumflightphases",
     )
-    b = base.where(F.col("groupcategory") != F.lit(OTHER_PARTY)).select(
-        "tripid", "tripname", "departureyear", "finalstage", "allagesknown", "groupcategory", "adultagecategory"
+    per_trip = (
+        base.where(F.col("groupcategory") != F.lit(OTHER_PARTY))
+        .groupBy("tripid", "tripname", "groupcategory", "adultagecategory")
+        .agg(*_year_measures(s, with_ages=True))
     )
-    joined = b.join(t, ["tripid", "tripname"], "inner").withColumn(
+    measures = [c for c in per_trip.columns if c not in ("tripid", "tripname", "groupcategory", "adultagecategory")]
+    joined = per_trip.join(t, ["tripid", "tripname"], "inner").withColumn(
         "destination",
         fallback_label("destinationcityname", s.others_prefix, "destinationcountryname", "definingtype"),
     )
@@ -212,7 +227,7 @@ def segment_by_destination(base: DataFrame, trips: DataFrame, s: Settings = DEFA
         "tripnumflightphases",
         "groupcategory",
         "adultagecategory",
-    ).agg(*_year_measures(s, with_ages=True))
+    ).agg(*[F.sum(m).cast(T.LongType()).alias(m) for m in measures])
 
 
 def _change(earlier: str, later: str) -> dict[str, Column]:
