@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tourlake.operators import checks as C
 from tourlake.operators.checks import run_suite
+from tourlake.operators.relational import hot_keys
 from tourlake.plans import reports as R
 from tourlake.plans.builds import build_all, build_summary, load_versioned, nightly_refresh as _nightly
 from tourlake.plans.funnel import reservation_funnel
@@ -114,11 +115,24 @@ class Lake:
     def rules(self) -> CutoffRules:
         return self._get("rules", lambda: CutoffRules.from_rules(self.raw("reconfigured_trips")))
 
+    def hot_trips(self) -> list:
+        """Trips holding a large share of the exported booking rows.
+
+        Counted on the raw export (one column scan) rather than on the
+        deduplicated staging rows, which would have to be computed first.
+        """
+        return self._get("hot_trips", lambda: hot_keys(self.raw("reservation"), "tripid", self.s.hot_key_share))
+
     def funnel(self) -> DataFrame:
         return self._get(
             "fct_reservation_funnel",
             lambda: reservation_funnel(
-                self.stg("stg_reservation"), self.stg("stg_trip"), self.product_steps(), self.rules(), self.s
+                self.stg("stg_reservation"),
+                self.stg("stg_trip"),
+                self.product_steps(),
+                self.rules(),
+                self.s,
+                hot_trips=self.hot_trips(),
             ),
         )
 

@@ -54,6 +54,7 @@ def reservation_funnel(
     product_steps: DataFrame,
     rules: CutoffRules,
     s: Settings = DEFAULT,
+    hot_trips: list | None = None,
 ) -> DataFrame:
     """Build the funnel from staged reservations, trips, product steps and cut-off rules.
 
@@ -62,6 +63,8 @@ def reservation_funnel(
     from one catalogue-sized table in one join. Spark broadcasts it while
     it is under the broadcast threshold; beyond that, trips holding a large
     share of the bookings are salted so no single task joins them alone.
+    ``hot_trips`` names them; when None they are found from ``reservation``.
+    Any list is correct, since salting only changes how rows are spread.
     """
     res = reservation.where(F.col("createdate") >= F.lit(s.first_funnel_date)).select(
         "reservationid",
@@ -73,7 +76,7 @@ def reservation_funnel(
         F.col("firstundecidedreservationview").alias("view"),
         F.col("firstundecidedstepindex").alias("idx"),
     )
-    hot = hot_keys(res, "tripid", s.hot_key_share)
+    hot = hot_trips if hot_trips is not None else hot_keys(reservation, "tripid", s.hot_key_share)
     lookup = trip_lookup(trip, product_steps, rules)
     joined = salted_join(res, lookup, "tripid", hot, s.hot_key_buckets, spread_by="reservationid")
     view, idx, n = F.col("view"), F.col("idx"), F.col("numproductsteps")
