@@ -168,17 +168,6 @@ _ROW_KINDS = {"not_null", "accepted_values", "accepted_range", "expression"}
 # Checks answered by one aggregate over the whole (filtered) table.
 _COLUMN_KINDS = {"not_constant", "at_least_one"}
 
-SUITE_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType(), False),
-        T.StructField("check_name", T.StringType(), False),
-        T.StructField("column_name", T.StringType(), True),
-        T.StructField("row_filter", T.StringType(), True),
-        T.StructField("failures", T.LongType(), False),
-        T.StructField("passed", T.BooleanType(), False),
-    ]
-)
-
 # The suite is generated as SQL expression text: a table's checks become one
 # ``selectExpr`` call, which keeps plan construction cheap however many
 # checks a table declares.

@@ -48,11 +48,6 @@ def map_values(c, mapping: Sequence[tuple[str, object]], default) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def count_where(condition: Column) -> Column:
-    """Rows where ``condition`` is true, 0 when none."""
-    return F.count_if(condition)
-
-
 def year_counts(year_col: str, years: Sequence[int], extra: dict[str, Column] | None = None) -> list[Column]:
     """``res_<year>`` per year, plus ``<name>_<year>`` for each extra predicate."""
     aggs = [F.count_if(F.col(year_col) == F.lit(y)).alias(f"res_{y}") for y in years]

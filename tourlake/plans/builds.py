@@ -51,7 +51,6 @@ MODEL_ORDER = (
 
 # Intermediate models stored because later models reuse them; the rest stay views.
 STORED_INTERMEDIATE = ("int_travelstephierarchy", "int_tripproductstep")
-LAZY_MODELS = ("int_triptypepriority", "int_tripdestinationpriority", "int_tripphasecounts", "int_reservationpassengerbio")
 
 SORT_KEYS = {
     "stg_reservation": ["reservationid"],

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tourlake.functions import weighted_sort_key
 from tourlake.operators.relational import map_values
-from tourlake.settings import DEFAULT, PHASE_TYPES, TRIP_TYPES, Settings
+from tourlake.settings import DEFAULT, PHASE_TYPES, Settings
 
 
 def travelstep_hierarchy(travelstep: DataFrame) -> DataFrame:
@@ -307,7 +307,6 @@ def trip_models(stg: dict[str, DataFrame], s: Settings = DEFAULT) -> dict[str, D
 
 
 __all__ = [
-    "TRIP_TYPES",
     "dim_trip",
     "travelstep_hierarchy",
     "trip_destination_priority",
