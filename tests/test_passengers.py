@@ -3,6 +3,7 @@ from datetime import date
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
 from tourlake.settings import Settings
 
+
 def _bio(spark, people, rounding="half_even"):
     """people: (birth month, agemonths) of passengers on one booking departing July 2024."""
     res = spark.createDataFrame([(1, date(2024, 7, 15))], "reservationid bigint, departuredate date")
@@ -16,6 +17,7 @@ def _bio(spark, people, rounding="half_even"):
     )
     return reservation_passenger_bio(res, pax, persons, Settings(age_rounding=rounding))
 
+
 def test_age_sources(spark):
     people = [(date(1984, 7, 1), 60), (date(2006, 10, 1), None), (date(2024, 9, 1), 11), (None, 83), (None, None)]
     rows = {r.passengerid: r for r in _bio(spark, people).collect()}
@@ -29,6 +31,7 @@ def test_age_sources(spark):
     floored = {r.passengerid: r for r in _bio(spark, people, "floor").collect()}
     assert (floored[1].ageyears, floored[1].isadult) == (17, False)
 
+
 PARTIES = [
     ([65], "AdultSolo", 65, "Pensioner", True),
     ([44, 45], "AdultCouple", 44, "Young", True),
@@ -39,6 +42,7 @@ PARTIES = [
     ([16, 17], "Other", None, None, True),
 ]
 
+
 def test_party_categories(spark):
     rows = []
     pid = 0
@@ -59,6 +63,7 @@ def test_party_categories(spark):
         assert r.numadults + r.numchildren == r.numpassengers == len(ages)
     assert got[4].numsmallchildren == 1 and got[4].numschoolchildren == 1 and got[4].minchildage == 6
 
+
 def test_average_truncates_toward_zero(spark):
     bio = spark.createDataFrame(
         [(1, 1, 2024, date(2024, 7, 1), -1, True, False, True), (2, 1, 2024, date(2024, 7, 1), -2, True, False, True)],
