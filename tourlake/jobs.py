@@ -528,12 +528,23 @@ def segment_by_destination(spark, root, s: Settings = DEFAULT) -> DataFrame:
     return R.segment_by_destination(base, lake.dim_trip(), s)
 
 
+def _segment_counts(spark, root, s: Settings) -> DataFrame:
+    """The by-destination counts, materialised once.
+
+    The change reports read them several times (the top-k ranking, the
+    relabelled sums, the totals); the table is an aggregate bounded by the
+    catalogue's labels and segments, so it is checkpointed to the shared
+    checkpoint folder rather than recomputed from the exports each time.
+    """
+    return segment_by_destination(spark, root, s).checkpoint(eager=True)
+
+
 def segment_global_change(spark, root, s: Settings = DEFAULT) -> DataFrame:
     return R.segment_global_change(segment_by_destination(spark, root, s), s)
 
 
 def segment_destination_change(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.segment_destination_change(segment_by_destination(spark, root, s), s)
+    return R.segment_destination_change(_segment_counts(spark, root, s), s)
 
 
 def segment_totals(spark, root, s: Settings = DEFAULT) -> DataFrame:
@@ -541,7 +552,7 @@ def segment_totals(spark, root, s: Settings = DEFAULT) -> DataFrame:
 
 
 def segment_change_matrix(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    by_dest = segment_by_destination(spark, root, s)
+    by_dest = _segment_counts(spark, root, s)
     return R.segment_change_matrix(R.segment_destination_change(by_dest, s), R.segment_totals(by_dest, s), s)
 
 

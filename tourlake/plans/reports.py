@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tourlake.functions import fallback_label, ratio_pct
-from tourlake.operators.relational import reindex_domain, top_k_with_others, year_counts
+from tourlake.operators.relational import top_k_with_others, year_counts
 from tourlake.settings import DEFAULT, OTHER_PARTY, PARTY_CATEGORIES, PRODUCT_STEP_TYPES, RESERVATION_VIEWS, Settings
 
 
@@ -54,21 +54,38 @@ def abandonment_by_stage(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return kept.groupBy("departureyear", "finalstage").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _shares_per_year(counts: DataFrame, label: str, domain, order_col: str, extra: tuple = ()) -> DataFrame:
+    """One aggregate per year: the total and one conditional sum per label, then one row per label.
+
+    ``extra`` adds (label, condition) pairs summed the same way. The input
+    is read once: no join back to it is needed to zero-fill.
+    """
+    total = F.sum("count")
+    parts = [(v, F.col(label) == F.lit(v)) for v in domain] + list(extra)
+    per_year = counts.groupBy("departureyear").agg(
+        total.cast(T.LongType()).alias("_total"),
+        *[F.coalesce(F.sum(F.when(cond, F.col("count"))), F.lit(0)).alias(f"_c{i}") for i, (_, cond) in enumerate(parts)],
+    )
+    cells = F.array(
+        *[F.struct(F.lit(v).alias("v"), F.lit(i + 1).alias("o"), F.col(f"_c{i}").alias("c")) for i, (v, _) in enumerate(parts)]
+    )
+    return per_year.select("departureyear", "_total", F.explode(cells).alias("_cell")).select(
+        "departureyear",
+        F.col("_cell.v").alias(label),
+        F.col("_cell.o").cast(T.IntegerType()).alias(order_col),
+        (F.col("_cell.c").cast(T.DoubleType()) / F.col("_total") * F.lit(100.0)).alias("share_pct"),
+        F.col("_total").alias("year_total"),
+        F.col("_cell.c").alias("_count"),
+    )
+
+
 def abandonment_stage_share(by_stage: DataFrame) -> DataFrame:
     """Each year's abandonments as a share per stage, five stages in order, zero-filled.
 
     The denominator is the year's total over all stage texts, so shares can
     sum to under 100 when unlisted texts occur.
     """
-    totals = by_stage.groupBy("departureyear").agg(F.sum("count").alias("_total"))
-    grid = reindex_domain(totals, ["departureyear"], "finalstage", RESERVATION_VIEWS, "stage_order")
-    joined = grid.join(by_stage, ["departureyear", "finalstage"], "left")
-    return joined.select(
-        "departureyear",
-        "finalstage",
-        "stage_order",
-        (F.coalesce(F.col("count"), F.lit(0)).cast(T.DoubleType()) / F.col("_total") * F.lit(100.0)).alias("share_pct"),
-    )
+    return _shares_per_year(by_stage, "finalstage", RESERVATION_VIEWS, "stage_order").drop("year_total", "_count")
 
 
 def abandonment_by_step(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -85,23 +102,18 @@ def step_share(by_step: DataFrame) -> DataFrame:
     steps. The total includes every row, ``unknown`` too, which gets no row
     of its own.
     """
-    steps = by_step.select(
-        "departureyear", F.coalesce(F.col("abandonproductsteptype"), F.lit(PROGRESSED)).alias("step"), "count"
-    ).groupBy("departureyear", "step").agg(F.sum("count").alias("count"))
-    totals = steps.groupBy("departureyear").agg(
-        F.sum("count").alias("year_total"), F.count_if(F.col("step") == F.lit(PROGRESSED)).alias("_nulls")
-    )
-    # The report's years are few: one global flag over them decides the Progressed row.
-    any_null = totals.withColumn("_any", F.max("_nulls").over(Window.partitionBy()))
-    grid = reindex_domain(any_null, ["departureyear"], "step", PRODUCT_STEP_TYPES + (PROGRESSED,), "step_order")
-    grid = grid.where((F.col("step") != F.lit(PROGRESSED)) | (F.col("_any") > 0))
-    joined = grid.join(steps, ["departureyear", "step"], "left")
-    return joined.select(
+    null_rows = (PROGRESSED, F.col("abandonproductsteptype").isNull())
+    shares = _shares_per_year(by_step, "abandonproductsteptype", PRODUCT_STEP_TYPES, "step_order", (null_rows,))
+    is_progressed = F.col("abandonproductsteptype") == F.lit(PROGRESSED)
+    # Seven rows per report year: one global flag over them decides the Progressed row.
+    flagged = shares.withColumn("_any", F.max(F.when(is_progressed, F.col("_count"))).over(Window.partitionBy()))
+    kept = flagged.where(~is_progressed | (F.col("_any") > 0))
+    return kept.select(
         "departureyear",
-        "step",
+        F.col("abandonproductsteptype").alias("step"),
         "step_order",
-        (F.coalesce(F.col("count"), F.lit(0)).cast(T.DoubleType()) / F.col("year_total") * F.lit(100.0)).alias("share_pct"),
-        F.col("year_total").cast(T.LongType()).alias("year_total"),
+        "share_pct",
+        "year_total",
     )
 
 
