@@ -56,19 +56,6 @@ def year_counts(year_col: str, years: Sequence[int], extra: dict[str, Column] |
     return aggs
 
 
-def reindex_domain(
-    totals: DataFrame, keys: Sequence[str], label: str, domain: Sequence[str], order_col: str
-) -> DataFrame:
-    """Give every row of ``totals`` one row per label of ``domain``, numbered from 1.
-
-    A generator over a literal array: each input row fans out to
-    ``len(domain)`` rows without a join.
-    """
-    arr = F.array(*[F.lit(v) for v in domain])
-    fanned = totals.select(*totals.columns, F.posexplode(arr).alias("_pos", label))
-    return fanned.withColumn(order_col, (F.col("_pos") + 1).cast(T.IntegerType())).drop("_pos")
-
-
 def top_k_labels(df: DataFrame, label: str, measure: Column, k: int) -> DataFrame:
     """The ``k`` labels with the largest summed measure, ties by label ascending.
 
@@ -83,7 +70,8 @@ def top_k_with_others(df: DataFrame, label: str, measure: Column, k: int, others
     """Add column ``out``: the label if it is among the top ``k``, else ``others``.
 
     The top-k list holds at most ``k`` rows, so the lookup join is a
-    broadcast of a bounded table.
+    broadcast of a bounded table. ``df`` is read twice (ranking and
+    relabelling), so pass a stored or checkpointed table.
     """
     top = top_k_labels(df, label, measure, k).select(F.col(label).alias("_top"))
     joined = df.join(F.broadcast(top), df[label] == top["_top"], "left")

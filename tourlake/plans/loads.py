@@ -83,6 +83,11 @@ def incremental_load(
     """
     target = table.read()
     delta, mark = incremental_delta(raw, model, target, s)
+    if target is not None:
+        # The upsert reads the change set twice (its keys for the anti join,
+        # its rows for the union); materialise it once in the shared
+        # checkpoint folder instead of extracting and deduplicating twice.
+        delta = delta.checkpoint(eager=True)
     merged = merge_upsert(target, stamp.apply(delta), [model.key])
     version = table.publish(merged, sort_by=[model.key])
     return LoadResult(model.name, version, mark)
