@@ -9,7 +9,9 @@ how rows are split into batches or in which order they arrive, and late
 versions are applied instead of missed. In update mode each micro-batch
 emits the keys it changed, and ``foreachBatch`` upserts them into the
 published staging table as a new snapshot. Replaying a batch after a
-failure emits the same rows again, so the upsert is idempotent.
+failure emits the same rows again, so the upsert is idempotent. The state
+holds one row per key, the size of the staging table itself, so no
+watermark bounds it; the RocksDB state store keeps it off the heap.
 """
 
 from __future__ import annotations
@@ -58,7 +60,11 @@ def start_staging_stream(
     stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        stamped = RunStamp.new().apply(batch)
+        # The upsert reads the batch twice (keys and rows). Materialising it
+        # in the shared checkpoint folder keeps the stateful aggregate from
+        # running twice for one batch.
+        changed = batch.checkpoint(eager=True)
+        stamped = RunStamp.new().apply(changed)
         table.publish(merge_upsert(table.read(), stamped, [model.key]), sort_by=[model.key])
 
     writer = (
