@@ -127,9 +127,15 @@ def build_downstream(
     for name in ("fct_reservation_funnel", "dim_passengergroup", "dim_trip"):
         written[name] = True
 
+    # The suites query each table several times. The passenger bio view
+    # joins three large tables, so it is materialised once for them in the
+    # shared checkpoint folder (it stays a view in the build); the other
+    # views are catalogue-sized and cheap to recompute.
+    checked = dict(tables)
+    checked["int_reservationpassengerbio"] = bio.checkpoint(eager=True)
     report = None
     for suite in ("staging", "intermediate", "mart"):
-        part = run_suite(SUITES[suite](), tables).withColumn("suite", F.lit(suite))
+        part = run_suite(SUITES[suite](), checked).withColumn("suite", F.lit(suite))
         report = part if report is None else report.unionByName(part)
     checks = wh.table("check_results")
     checks.publish(stamp.apply(report))
