@@ -44,7 +44,7 @@ def test_age_rounds_half_to_even_or_floors(spark):
 
 
 def test_person_minimisation_and_json(spark):
-    # Made-up person records for the test.
+    # Made-up person records for the test; the third has deliberately truncated JSON.
     rows = [
         dict(id=1, createtime=ts("2024-06-30 21:30:00"), dateofbirth=ts("1919-12-31 00:00:00"), bonus=5.0,
              extraprops='{"postNumber":"04250","city":" NEW TOWN ","clubOne":"A7","gender":"Male"}',
