@@ -57,7 +57,16 @@ class CutoffRules:
 
     @classmethod
     def from_rules(cls, rules: DataFrame) -> "CutoffRules":
-        validate_rules(rules)
-        wild = rules.where(F.col("tripid").isNull()).agg(F.max("stable_since").alias("d")).first()
+        """Validate the rules and read the wildcard date in one small job.
+
+        Only repeated keys (at most ten) and the wildcard row reach the driver.
+        """
+        grouped = rules.groupBy("tripid").agg(F.count(F.lit(1)).alias("n"), F.max("stable_since").alias("d"))
+        flagged = grouped.where((F.col("n") > 1) | F.col("tripid").isNull()).limit(11).collect()
+        repeated = [r for r in flagged if r.n > 1]
+        if repeated:
+            keys = ", ".join("wildcard" if r.tripid is None else str(r.tripid) for r in repeated)
+            raise InvalidRules(f"more than one rule for: {keys}")
+        wildcard = next((r.d for r in flagged if r.tripid is None), None)
         own = rules.where(F.col("tripid").isNotNull()).select("tripid", "stable_since")
-        return cls(own=own, wildcard=wild.d if wild else None)
+        return cls(own=own, wildcard=wildcard)
