@@ -1,6 +1,6 @@
 """Funnel and customer-segment reports.
 
-Each report returns the table behind one chart of the analysts' notebooks:
+Each report returns the table behind one chart:
 conversion per departure year, where abandoned reservations stopped, the
 step shares per trip structure, and how party segments and destinations
 changed between two departure years. Inputs are the funnel fact, the party
