@@ -26,3 +26,11 @@ def test_incremental_extract_filter_reaches_parquet(spark, data_root):
     rawp = spark.read.parquet(f"{data_root}/sf0.001/passenger.parquet")
     plan = _plan(changed_since(rawp, datetime(2024, 1, 1), "modifytime", "createtime").select("id"))
     assert "PushedFilters" in plan and "modifytime" in plan.split("PushedFilters")[1][:400]
+
+
+def test_command_line_runs_a_job(spark, data_root, capsys):
+    from tourlake.__main__ import _job_names, main
+
+    assert {"build_all_models", "nightly_refresh", "conversion_by_year"} <= set(_job_names())
+    main(["check_unique", f"{data_root}/sf0.001"])
+    assert "|id " in capsys.readouterr().out

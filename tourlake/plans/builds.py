@@ -10,6 +10,7 @@ after the build; their failures are stored and reported but never stop it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,6 +30,8 @@ from tourlake.sources.raw import assert_conforms, read_raw
 from tourlake.sources.seed import CutoffRules
 from tourlake.sources.tables import RunStamp, Warehouse
 
+log = logging.getLogger(__name__)
+
 MODEL_ORDER = (
     "stg_reservation",
     "stg_passenger",
@@ -139,7 +142,12 @@ def build_downstream(
         report = part if report is None else report.unionByName(part)
     checks = wh.table("check_results")
     checks.publish(stamp.apply(report))
-    return BuildResult(wh, tables, written, checks.read())
+    stored = checks.read()
+    failed = stored.where(~F.col("passed")).select("suite", "model", "check_name").collect()
+    if failed:
+        names = ", ".join(f"{r.suite}:{r.model}.{r.check_name}" for r in failed)
+        log.warning("%d data checks failed (build kept; see check_results): %s", len(failed), names)
+    return BuildResult(wh, tables, written, stored)
 
 
 def build_all(spark: SparkSession, raw_root: str, wh: Warehouse, s: Settings = DEFAULT) -> BuildResult:
