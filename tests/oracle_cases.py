@@ -41,6 +41,8 @@ CASES = {
     "build_all_models": (jobs.build_all_models, FS.BUILD_ALL_MODELS_SQL),
     "conversion_by_year": (jobs.conversion_by_year, RS.CONVERSION_BY_YEAR_SQL),
     "stage_reach_by_year": (jobs.stage_reach_by_year, RS.STAGE_REACH_BY_YEAR_SQL),
+    "conversion_by_channel": (jobs.conversion_by_channel, RS.CONVERSION_BY_CHANNEL_SQL),
+    "abandonment_by_month": (jobs.abandonment_by_month, RS.ABANDONMENT_BY_MONTH_SQL),
     "abandonment_by_stage": (jobs.abandonment_by_stage, RS.ABANDONMENT_BY_STAGE_SQL),
     "abandonment_stage_share": (jobs.abandonment_stage_share, RS.ABANDONMENT_STAGE_SHARE_SQL),
     "abandonment_by_step": (jobs.abandonment_by_step, RS.ABANDONMENT_BY_STEP_SQL),

@@ -584,3 +584,14 @@ def stream_stg_person(spark, root, warehouse=None, s: Settings = DEFAULT) -> Dat
 def stage_reach_by_year(spark, root, s: Settings = DEFAULT) -> DataFrame:
     """Share of each departure year's reservations reaching each funnel stage."""
     return R.stage_reach_by_year(Lake(spark, root, s).funnel(), s)
+
+
+def conversion_by_channel(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """Conversion per departure year for web-shop and sales-agent bookings."""
+    lake = Lake(spark, root, s)
+    return R.conversion_by_channel(lake.funnel(), lake.stg("stg_reservation"), s)
+
+
+def abandonment_by_month(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """Abandonment stage counts per departure month of the compared years."""
+    return R.abandonment_by_month(Lake(spark, root, s).funnel(), s)

@@ -335,3 +335,28 @@ def stage_reach_by_year(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     pcts = {f"{f}_pct": ratio_pct(f"reached_{f}", "started") for f in REACH_FLAGS}
     pcts["confirmed_pct"] = ratio_pct("confirmed", "started")
     return counts.withColumns(pcts)
+
+
+def conversion_by_channel(funnel: DataFrame, reservation: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Conversion per departure year split by sales channel.
+
+    ``fromwebshop`` comes from the reservation staging table (a booking made
+    without a sales agent). Both inputs hold one row per reservation, so the
+    join has no hot key. Per departure year in the report period and
+    channel: started, confirmed and the confirmed percentage.
+    """
+    channel = reservation.select("reservationid", "fromwebshop")
+    kept = _in_period(funnel, s, years=False).select("reservationid", "departureyear", "finalstage")
+    counts = kept.join(channel, "reservationid", "inner").groupBy("departureyear", "fromwebshop").agg(
+        F.count(F.lit(1)).alias("total_reservations"), F.count_if(_confirmed()).alias("confirmed")
+    )
+    return counts.withColumn("confirmed_pct", F.coalesce(ratio_pct("confirmed", "total_reservations"), F.lit(0.0)))
+
+
+def abandonment_by_month(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Unconfirmed reservations of the compared years by departure month and stopping stage.
+
+    The monthly view of ``abandonment_by_stage``, to show seasonality.
+    """
+    kept = _in_period(funnel, s, years=True).where(F.col("finalstage").isNotNull() & ~_confirmed())
+    return kept.groupBy("departureyear", "departuremonth", "finalstage").agg(F.count(F.lit(1)).alias("count"))
