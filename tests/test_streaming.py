@@ -44,3 +44,15 @@ def test_stream_matches_full_refresh_across_batches_and_restart(spark, scratch,
     a, b = streamed.select(cols), expected.read().select(cols)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_empty_export_publishes_an_empty_table(spark, scratch):
+    from tourlake.plans.staging import STG_PERSON
+    from tourlake.schemas import RAW_SCHEMAS
+
+    landing = f"{scratch}/landing"
+    spark.createDataFrame([], RAW_SCHEMAS["person"]).write.parquet(landing)
+    table = SnapshotTable(spark, f"{scratch}/stg_person")
+    out = run_staging_stream(spark, landing, STG_PERSON, table, f"{scratch}/checkpoint")
+    assert out.count() == 0
+    assert "personid" in out.columns and "extraprops" not in out.columns

@@ -64,6 +64,8 @@ def start_staging_stream(
         # in the shared checkpoint folder keeps the stateful aggregate from
         # running twice for one batch.
         changed = batch.checkpoint(eager=True)
+        if changed.isEmpty():
+            return  # nothing changed: keep the published snapshot as it is
         stamped = RunStamp.new().apply(changed)
         table.publish(merge_upsert(table.read(), stamped, [model.key]), sort_by=[model.key])
 
@@ -92,4 +94,8 @@ def run_staging_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if not table.exists():
+        # No rows have arrived yet: publish an empty table with the model's columns.
+        empty = spark.createDataFrame([], RAW_SCHEMAS[model.source])
+        table.publish(RunStamp.new().apply(model.latest(empty, s)))
     return table.read()
