@@ -103,3 +103,22 @@ def test_failed_write_is_never_published(spark, scratch):
     assert table.read().count() == 3
     assert table.publish(spark.range(5)) == 3
     assert table.read().count() == 5
+
+
+def test_schema_conformance_flags_missing_and_mistyped_columns(spark, scratch):
+    from tourlake.sources.raw import SchemaMismatch, assert_conforms, schema_conformance
+
+    spark.createDataFrame([(1, "x", 3)], "id bigint, tripid string, extra int").write.parquet(f"{scratch}/triptype.parquet")
+    rows = {(r.table_name, r.column_name): r for r in schema_conformance(spark, scratch, ["triptype", "trip"]).collect()}
+    assert rows[("triptype", "tripid")].found_type == "string" and not rows[("triptype", "tripid")].ok
+    assert rows[("triptype", "type")].found_type is None
+    assert rows[("triptype", "extra")].expected_type is None
+    assert rows[("trip", "id")].found_type is None and not rows[("trip", "id")].ok
+    with pytest.raises(SchemaMismatch):
+        assert_conforms(spark, scratch, ["triptype"])
+
+
+def test_raw_exports_conform(spark, data_root):
+    from tourlake.sources.raw import schema_conformance
+
+    assert schema_conformance(spark, f"{data_root}/sf0.01").where("NOT ok").count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,7 +47,11 @@ def schema_conformance(spark: SparkSession, root: str, names=None) -> DataFrame:
     rows = []
     for name in names or RAW_SCHEMAS:
         declared = {f.name: type_name(f.dataType) for f in RAW_SCHEMAS[name].fields}
-        found = {f.name: type_name(f.dataType) for f in spark.read.parquet(raw_path(root, name)).schema.fields}
+        try:
+            fields = spark.read.parquet(raw_path(root, name)).schema.fields
+        except AnalysisException:
+            fields = []  # a missing export: every declared column is reported as missing
+        found = {f.name: type_name(f.dataType) for f in fields}
         for column, expected in declared.items():
             got = found.get(column)
             rows.append((name, column, expected, got, got == expected))
