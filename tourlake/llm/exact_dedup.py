@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from tourlake.llm.frames import located, restored, scratch_path, stored, texts
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+#: State on disk; small stores neither reserve disk space nor upload whole snapshots per batch.
+_ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -42,8 +47,9 @@ def keyed_state(digests: DataFrame, files_per_batch: int = 1000) -> DataFrame:
     spark = digests.sparkSession
     source, out, checkpoint = (scratch_path(spark, f"dedup-{x}") for x in ("digests", "groups", "state"))
     digests.write.parquet(source)
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in _ON_DISK}
+    for key, value in _ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         seen = (
             spark.readStream.schema(digests.schema)
@@ -61,7 +67,8 @@ def keyed_state(digests: DataFrame, files_per_batch: int = 1000) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.unset(_STATE_STORE) if before is None else spark.conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     # A digest occurs once per batch that changed it; its last state is the largest.
     updates = spark.read.schema(seen.schema).parquet(out)
     return updates.groupBy("digest").agg(F.min("keeper").alias("keeper"), F.max("group_size").alias("group_size"))

@@ -5,11 +5,13 @@ minimum and its maximum, so a signature of 2k values costs k hash evaluations
 per shingle. Bands of the signature bring similar documents into one bucket;
 links are then confirmed on the full shingle sets and joined to components.
 
-Buckets are never expanded into all their pairs. Documents with equal sets
-form one class; the classes of a bucket are compared with one leader first,
-which joins most of a large group. Later rounds look only at buckets that
-still span several components, compare classes of different components, and
-raise the number of leaders until every such pair has been compared.
+Documents with equal sets form one class. Classes that share a bucket are
+listed again under their rarest shingles, which splits groups of loosely
+similar texts without losing a link. A large group is not expanded into its
+pairs: its members are compared with the text in its middle first, which joins
+most of them. Then small lists have the pairs compared that still lie in
+different components, and large ones meet further leaders until these find no
+new link.
 """
 
 from __future__ import annotations
@@ -19,13 +21,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.llm.frames import located, restored, stored, texts
 
 BANDS, PERMUTATIONS_PER_BAND = 24, 3
-_LEADERS_FACTOR = 8
+#: Buckets up to this size have all their pairs across components compared.
+SMALL_BUCKET = 128
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -119,7 +122,7 @@ def _features(batches: Iterator[pa.RecordBatch], width: int, bands: int, per_ban
             hashes, bounds = shingle_sets(block, width)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            keys, digest = np.zeros((len(block), bands), np.uint64), np.zeros((len(block), 2), np.uint64)
+            keys, digest = np.zeros((len(block), bands), np.uint64), np.zeros(len(block), np.uint64)
             if len(full):
                 starts = bounds[:-1][full]
                 rows = signatures(hashes, starts, bands * per_band).reshape(len(full), bands, 2 * per_band)
@@ -127,8 +130,7 @@ def _features(batches: Iterator[pa.RecordBatch], width: int, bands: int, per_ban
                 for k in range(2 * per_band):
                     key = _mix(key * np.uint64(_BASE) + rows[:, :, k])
                 keys[full] = key
-                for k in range(2):
-                    digest[full, k] = np.add.reduceat(_mix(hashes + np.uint64(k + 7)), starts)
+                digest[full] = _mix(np.add.reduceat(_mix(hashes + np.uint64(7)), starts))
             here = batch.slice(at, len(block))
             ends = np.arange(0, len(block) * bands + 1, bands, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -137,7 +139,7 @@ def _features(batches: Iterator[pa.RecordBatch], width: int, bands: int, per_ban
                     here.column("row"),
                     here.column("doc_id"),
                     pa.array(sizes),
-                    pa.array([d.tobytes() for d in digest], pa.binary()),
+                    pa.array(digest.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64))),
                 ],
                 ["file", "row", "doc_id", "n_shingles", "node", "bands"],
@@ -188,6 +190,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").where(100 * shared >= percent * union).select("a", "b")
 
 
+def _rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Rows (``key``, ``node``, ``n``, ``own``) that put every linked pair in one bucket.
+
+    Shingles are ordered from rare to frequent. Sets alike enough to be
+    linked share one of the first ``n - ceil(n * percent / 100) + 1`` of
+    theirs, so a class is listed under these only, and not under those that
+    no other class has. ``own`` is the share of the latter: small for texts
+    in the middle of a group, large for its stragglers.
+    """
+    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    frequency = each.groupBy("key").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    shared = each.join(frequency, "key").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("classes", "key"))).alias("keys"))
+    unshared = F.col("n") - F.size("keys")
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - unshared
+    listed = shared.where(first > 0).select("node", "n", (unshared / F.col("n")).alias("own"), F.explode(F.slice("keys", F.lit(1), first.cast("int"))).alias("k"))
+    return listed.select(F.col("k.key").alias("key"), "node", "n", "own")
+
+
+def _star(members: DataFrame, order: Column) -> DataFrame:
+    """Pairs of the first member of every bucket, by ``order``, with all members of other components."""
+    first = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "n", "component")).alias("first"))
+    pairs = members.join(first, "key").where("component <> first.component")
+    return pairs.select(F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b"))
+
+
+def _within(members: DataFrame) -> DataFrame:
+    """Pairs of members of one bucket that are in different components."""
+    a, b = ([F.col("key"), *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component")]] for side in "ab")
+    pairs = members.select(*a).join(members.select(*b), "key").where("node_a < node_b AND component_a <> component_b")
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, per_band: int = PERMUTATIONS_PER_BAND) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -200,42 +234,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     features = stored(
         texts(docs).mapInArrow(
             partial(_features, width=width, bands=bands, per_band=per_band),
-            "file long, row long, doc_id long, n_shingles long, node binary, bands array<long>",
+            "file long, row long, doc_id long, n_shingles long, node long, bands array<long>",
         ),
         "shingle-features",
     )
-    keyed = features.where("n_shingles > 0").select("node", "n_shingles", F.explode("bands").alias("key")).distinct()
-    crowded = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(keyed.join(crowded, "key"), "buckets")
+    keyed = features.where("n_shingles > 0").select("node", F.explode("bands").alias("key")).distinct()
+    crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    candidates = keyed.join(crowded, "key").select("node").distinct()
+    first = features.join(candidates, "node").groupBy("node").agg(F.min(F.struct("file", "row")).alias("at"))
+    sets = texts(docs).join(first.select("node", "at.file", "at.row"), ["file", "row"]).select("node", "text")
+    sets = stored(sets.mapInArrow(partial(_full_sets, width=width), "node long, shingles array<long>"), "shingle-sets")
 
+    buckets = _rare_buckets(sets, percent)
+    sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(buckets.join(sizes, "key").withColumn("component", F.col("node")), "buckets")
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    leaders = members.where("node = leader").select("key", F.col("n_shingles").alias("n_a"))
-    pairs = (
-        members.where("node <> leader").select("key", F.col("leader").alias("a"), F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
-        .join(leaders, "key").where(alike).select("a", "b").distinct()
-    )
-    first = features.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("file", "row")).alias("at"))
-    sets = texts(docs).join(first.select("node", "at.file", "at.row"), ["file", "row"]).select("node", "text")
-    sets = stored(sets.mapInArrow(partial(_full_sets, width=width), "node binary, shingles array<long>"), "shingle-sets")
 
-    links = stored(_confirmed(pairs, sets, percent), "links")
-    components, count = connected(links), 1
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return stored(_confirmed(pairs, sets, percent), "links")
+
+    links = linked(_star(members, F.col("own")))
+    components, attempt = connected(links), 0
     while True:
-        labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        attempt += 1
+        labelled = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        open_ = stored(labelled.join(mixed.select("key"), "key", "left_semi"), "open-buckets")
-        if open_.isEmpty():
+        members = stored(labelled.join(mixed.select("key"), "key", "left_semi"), "buckets")
+        pairs = _star(members.where(F.col("size") > SMALL_BUCKET), F.xxhash64("node", F.lit(attempt)))
+        if attempt == 1:
+            pairs = pairs.union(_within(members.where(F.col("size") <= SMALL_BUCKET)))
+        more = linked(pairs)
+        if more.isEmpty():
             break
-        count *= _LEADERS_FACTOR
-        draw = F.pmod(F.xxhash64("node", F.lit(count)), F.col("size")) < count
-        a = open_.where(draw).select("key", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
-        b = open_.select("key", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
-        pairs = a.join(b, "key").where((F.col("c_a") != F.col("c_b")) & alike)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = stored(links.union(_confirmed(pairs, sets, percent)), "links")
+        links = links.union(more)
         components = connected(links)
-        # Once every class leads in its bucket, all pairs across components have been compared.
-        members = open_.where(F.col("size") > count).drop("component")
     found = features.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = found.withColumn("component", F.when(F.col("n_shingles") > 0, F.col("component")))
     lowest = found.where("component IS NOT NULL").groupBy("component").agg(
