@@ -143,7 +143,7 @@ def test_texts_without_letters_have_no_language(spark):
     docs = table(spark, ODD_TEXTS)
     profiles = language.train(table(spark, ["the quick brown fox", None]).unionByName(table(spark, [])))
     found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify(docs, profiles).collect()}
-    assert [i for i, x in found.items() if x[0] == "und"] == [i for i, t in enumerate(ODD_TEXTS) if not any(c.isalpha() for c in t or "")]
+    assert sorted(i for i, x in found.items() if x[0] == "und") == [i for i, t in enumerate(ODD_TEXTS) if not any(c.isalpha() for c in t or "")]
     assert all(0 <= score <= 1 for _, score in found.values())
     assert language.drop_unidentified(docs, profiles).schema == docs.schema
     nothing = language.train(table(spark, []))

@@ -33,6 +33,8 @@ _WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _SPACE = r"\t\n\x0b\x0c\r \x85\xa0  -     　"
 #: Words never cross from text into white space, so these units can be encoded one by one.
 _UNITS = regex.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_LETTERS = regex.compile(r"\p{L}+")
+_MARKS = (",", ".")
 _REMEMBERED = 900_000
 _LONG_UNIT = 100
 #: The longest arc is looked up by this many first bytes.
@@ -141,7 +143,14 @@ class TokenAutomaton:
             known.clear()
             self._open.clear()
         for unit in set(units).difference(known):
-            known[unit] = self._encode_unit(unit if unit[:1] == "\n" else " " + unit)
+            word, mark = unit[:-1], unit[-1:]
+            if mark in _MARKS and _LETTERS.fullmatch(word):  # the mark is a word of its own
+                ids = known.get(word)
+                if ids is None:
+                    ids = known[word] = self._encode_unit(" " + word)
+                known[unit] = ids + self._encode_unit(mark)
+            elif unit not in known:
+                known[unit] = self._encode_unit(unit if unit[:1] == "\n" else " " + unit)
         ids = b"".join([self._encode_unit(first), *map(known.__getitem__, units)])
         if len(text) > _LONG_UNIT:
             for unit in [u for u in units if len(u) > _LONG_UNIT]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.llm.frames import located, restored, scratch_path, stored, texts
+from tourlake.llm.frames import located, on_files, restored, scratch_path, stored, texts
 
 _STATE = "spark.sql.streaming.stateStore"
 #: State on disk; small stores neither reserve disk space nor upload whole snapshots per batch.
@@ -84,6 +84,7 @@ def duplicate_groups(docs: DataFrame, digest=sha256, files_per_batch: int = 1000
     table gives no rows. ``digest`` may be weak: groups are confirmed on the
     full texts, and split where they differ.
     """
+    docs = on_files(docs)
     text = without_space(F.col("text"))
     rows = stored(
         texts(docs).select("file", "row", "doc_id", F.length("text").cast("long").alias("n_chars"), digest(text).alias("digest")),
@@ -116,5 +117,6 @@ def duplicate_groups(docs: DataFrame, digest=sha256, files_per_batch: int = 1000
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
+    docs = on_files(docs)
     dropped = duplicate_groups(docs).where("NOT kept").select("file", "row")
     return restored(located(docs).join(dropped, ["file", "row"], "left_anti"), docs.columns)

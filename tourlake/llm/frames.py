@@ -38,28 +38,35 @@ def stored(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def on_files(docs: DataFrame) -> DataFrame:
+    """``docs`` if it was read from files, else a stored copy of it.
+
+    An operator that reads its input more than once calls this first, so
+    that all readings give a row the same locator.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+        return docs
+    except AnalysisException:
+        return stored(docs, "documents")
+
+
 def located(docs: DataFrame) -> DataFrame:
     """``docs`` as columns ``file``, ``row`` (the row's locator) and ``record`` (all its columns).
 
     The locator names a row by the hash of its file and its place there, so
     repeated rows and repeated ids stay apart, and any task that reads the
-    row again gives it the same locator. A table that was not read from
-    files is stored first. Packing the columns into ``record`` keeps them
+    row again gives it the same locator (see ``on_files``). Packing the columns into ``record`` keeps them
     clear of the names an operator adds.
     """
-    def locate(df: DataFrame) -> DataFrame:
-        meta = df.metadataColumn("_metadata")
-        return df.select(
-            F.xxhash64(meta["file_path"]).alias("file"),
-            meta["row_index"].alias("row"),
-            F.struct(*[df[c] for c in df.columns]).alias("record"),
-        )
-
     workers_can_import(docs.sparkSession)
-    try:
-        return locate(docs)
-    except AnalysisException:
-        return locate(stored(docs, "documents"))
+    docs = on_files(docs)
+    meta = docs.metadataColumn("_metadata")
+    return docs.select(
+        F.xxhash64(meta["file_path"]).alias("file"),
+        meta["row_index"].alias("row"),
+        F.struct(*[docs[c] for c in docs.columns]).alias("record"),
+    )
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.llm.frames import located, restored, texts
+from tourlake.llm.frames import located, on_files, restored, texts
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 300
@@ -133,5 +133,6 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
 def drop_unidentified(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """``docs`` without the rows that have no language (null texts, texts without letters)."""
+    docs = on_files(docs)
     rejected = identify(docs, profiles).where(F.col("lang_pred") == UNDETERMINED).select("file", "row")
     return restored(located(docs).join(rejected, ["file", "row"], "left_anti"), docs.columns)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.llm.frames import located, restored, stored, texts
+from tourlake.llm.frames import located, on_files, restored, stored, texts
 
 BANDS, PERMUTATIONS_PER_BAND = 24, 3
 #: Buckets up to this size have all their pairs across components compared.
@@ -231,6 +231,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     never linked. A pair at the threshold is missed with a probability of
     about ``(1 - similarity ** (2 * per_band)) ** bands``.
     """
+    docs = on_files(docs)
     features = stored(
         texts(docs).mapInArrow(
             partial(_features, width=width, bands=bands, per_band=per_band),
@@ -288,5 +289,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each component, all columns kept."""
+    docs = on_files(docs)
     dropped = near_duplicates(docs, width, percent).where("NOT kept").select("file", "row")
     return restored(located(docs).join(dropped, ["file", "row"], "left_anti"), docs.columns)

@@ -20,13 +20,16 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourlake.llm.frames import stored, texts
 
-_REMEMBERED = 700_000
+_REMEMBERED = 1_300_000
+_SHORT_WORD = 8
 _LONG_WORD = 60
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 @lru_cache(maxsize=2)
@@ -44,24 +47,44 @@ def _tokenizer(vocabulary: str):
 def token_ids(text: str, vocabulary: str) -> bytes:
     """Ids of a text as little-endian 32-bit integers.
 
-    For tokenizers that drop white space, where each word has the same ids
-    in any text: a word met before is looked up.
+    For tokenizers that drop white space and case, where each word has the
+    same ids in any text: a word met before is looked up.
     """
     tokenizer, known = _tokenizer(vocabulary)
     words = text.replace("\n", " ").split(" ")
-    new = list(set(words).difference(known))
+    new = set(words).difference(known)
     if len(known) + len(new) > _REMEMBERED:
+        # Short words are the frequent ones.
+        short = {word: ids for word, ids in known.items() if len(word) <= _SHORT_WORD}
         known.clear()
-        new = list(set(words))
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else (), strict=True):
-        known[word] = np.array(found.ids, "<u4").tobytes()
+        known.update(short if len(short) < _REMEMBERED // 2 else {})
+        new = set(words).difference(known)
+    stems = {word: _stem(word) for word in new}
+    unseen = list({part for parts in stems.values() for part in parts}.difference(known))
+    for part, found in zip(unseen, tokenizer.encode_batch_fast(unseen, add_special_tokens=False) if unseen else (), strict=True):
+        known[part] = np.array(found.ids, "<u4").tobytes()
+    for word, parts in stems.items():
+        known[word] = b"".join(map(known.__getitem__, parts))
     ids = b"".join(map(known.__getitem__, words))
-    for word in new:
+    for word in new.union(unseen):
         if len(word) > _LONG_WORD:
             del known[word]
     return ids
 
 
+def _stem(word: str) -> tuple[str, ...]:
+    """Parts that are tokenised on their own, so that a word is learned once for all its spellings.
+
+    A mark after letters is a word of its own, and capitals count as small
+    letters; beyond ASCII, lower case may depend on the place and is left to
+    the tokenizer.
+    """
+    letters, mark = (word[:-1], (word[-1],)) if word[-1:] in (",", ".") else (word, ())
+    if letters.isascii() and letters.isalpha():
+        return (letters.lower(), *mark)
+    return (letters, *mark) if mark and _LETTERS.fullmatch(letters) else (word,)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, end: int) -> Iterator[pa.RecordBatch]:
     names = ["file", "row", "doc_id", "piece", "start", "length", "ids_crc32"]
     closing = np.array([end], "<u4").tobytes()
