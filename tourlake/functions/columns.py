@@ -66,7 +66,8 @@ def json_fields(c, keys) -> Column:
     that is not a valid object gives NULL.
     """
     schema = T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
-    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
+    whole = F.when(_col(c).rlike(r"\}\s*$"), _col(c))  # the parser itself ignores what follows the object
+    return F.from_json(whole, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def utc_wall_clock(c) -> Column:

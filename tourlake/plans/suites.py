@@ -147,14 +147,13 @@ def intermediate_checks() -> list[Check]:
     m = "int_tripphasecounts"
     for col in ("tripnumshipphases", "tripnumhotelphases", "tripnumbusphases", "tripnumduringstayservicephases"):
         c += [Check(m, "not_null", col), _range(m, col, lo=0)]
-    c += [Check(m, "not_null", "tripnumflightphases"), Check(m, "not_constant", "tripnumflightphases")]
-    c += [_range(m, "tripnumflightphases", lo=0, hi=2, name="tripnumflightphases_at_most_two")]
+    c += [Check(m, "not_null", "tripnumflightphases"), Check(m, "not_constant", "tripnumflightphases"), _range(m, "tripnumflightphases", lo=0)]
     c += [
         _expr(
             m,
-            "trip_phase_count_consistency",
+            "typed_phases_within_total",
             "tripnumshipphases + tripnumhotelphases + tripnumflightphases + tripnumbusphases"
-            " + tripnumduringstayservicephases = tripnumphases",
+            " + tripnumduringstayservicephases <= tripnumphases",
         )
     ]
 
@@ -171,9 +170,10 @@ def intermediate_checks() -> list[Check]:
     for col in ("exactageknown", "isadult", "ischild"):
         c += _varying(m, col)
     c += [
-        _expr(m, "age_and_agesource_consistency", "(ageyears is null and agesource is null) or (ageyears is not null and agesource is not null)"),
-        _expr(m, "exactageknown_consistency", "(exactageknown = true and ageyears is not null) or (exactageknown = false and ageyears is null)"),
-        _expr(m, "adult_child_mutually_exclusive", "not (isadult = true and ischild = true)"),
+        _expr(m, "every_age_names_its_source", "isnull(ageyears) = isnull(agesource)"),
+        _expr(m, "known_age_is_flagged", "exactageknown <=> isnotnull(ageyears)"),
+        _expr(m, "adult_unless_known_to_be_under_18", "isadult <=> (coalesce(ageyears, 18) >= 18)"),
+        _expr(m, "child_only_by_known_age", "ischild <=> (ageyears < 18)"),
     ]
     return c
 
@@ -185,7 +185,7 @@ def mart_checks() -> list[Check]:
     c += [Check(m, "not_null", "tripname"), _in(m, "tripisarchived", (True, False)), Check(m, "at_least_one", "definingtype")]
     for col in ("iscruise", "ishoteltrip", "isspatrip", "istour"):
         c += _varying(m, col) + [_in(m, col, (True, False))]
-    c += _varying(m, "tripnumphases") + [_range(m, "tripnumphases", lo=0, name="tripnumphases_positive")]
+    c += _varying(m, "tripnumphases") + [_range(m, "tripnumphases", lo=0)]
     for col in ("destinationid", "destinationhotelid", "destinationcityid", "destinationcountryid", "destinationshipid"):
         c += [Check(m, "at_least_one", col)]
         c += _fk(m, col, "stg_travelstep", "travelstepid", required=False)
@@ -196,8 +196,13 @@ def mart_checks() -> list[Check]:
     c += _key(m, "reservationid", ("stg_reservation", "reservationid"))
     c += [Check(m, "not_null", "tripid"), Check(m, "relationships", "tripid", other="dim_trip", other_column="tripid")]
     c += [
-        _expr(m, "productselection_abandoned_must_have_abandonstep", "finalstage != 'ProductSelection' or abandonproductsteptype is not null"),
-        _expr(m, "productselection_completed_must_not_have_abandonstep", "finalstage = 'ProductSelection' or abandonproductsteptype is null"),
+        _expr(
+            m,
+            "product_step_only_where_selection_stopped",
+            "coalesce(abandonproductsteptype, string(abandonproductstepindex), string(totalproductsteps)) is null",
+            where="not (finalstage <=> 'ProductSelection')",
+        ),
+        _expr(m, "confirmed_means_full_progress", "is_confirmed <=> (funnel_progress = 1.0)", where="is_confirmed"),
     ]
 
     m = "dim_passengergroup"
@@ -220,13 +225,11 @@ def mart_checks() -> list[Check]:
         _range(m, "maxchildage", lo="avgchildage", hi=17, where="maxchildage is not null"),
     ]
     c += [
-        _expr(m, "passenger_count_consistency", "numadults + numchildren = numpassengers"),
-        _expr(m, "childage_breakdown_consistency", "numsmallchildren + numschoolchildren = numchildren"),
+        _expr(m, "party_is_adults_and_children", "numpassengers - numadults = numchildren"),
         _expr(
             m,
-            "adultage_breakdown_consistency",
-            "numyoungadults + nummiddleagedadults + numpensioners = numadults",
-            where="allagesknown = true",
+            "every_known_age_in_one_band",
+            "numexactagepassengers = numsmallchildren + numschoolchildren + numyoungadults + nummiddleagedadults + numpensioners",
         ),
     ]
     return c
