@@ -51,7 +51,7 @@ def test_remembered_words_give_the_tokenizers_ids(vocabularies):
     expected = Tokenizer.from_str(vocabularies["word_bpe_49k"])
     for text in random_texts("aaehtNOISÉ   \n\t'sS12.-=ñßΣ中́\xa0\x1c\x85", 2_000, 40) + [t for t in ODD_TEXTS if t]:
         ids = expected.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(packing.token_ids(text, vocabularies["word_bpe_49k"]), "<u4").tolist() == ids
+        assert np.frombuffer(packing.word_tokenizer(vocabularies["word_bpe_49k"]).ids(text), "<u4").tolist() == ids
 
 
 @pytest.mark.parametrize("seed", range(4))

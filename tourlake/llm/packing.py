@@ -12,6 +12,7 @@ length in rank order, in parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -20,7 +21,6 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,69 +29,95 @@ from tourlake.llm.frames import stored, texts
 _REMEMBERED = 1_300_000
 _SHORT_WORD = 8
 _LONG_WORD = 60
-_LETTERS = regex.compile(r"\p{L}+")
+#: Latin letters in composed form, and a closing run of marks other than apostrophes.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(vocabulary: str):
-    """The tokenizer and its remembered words, once per worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordTokenizer:
+    """Token ids of texts for tokenizers that drop white space and case.
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+    Each word then has the same ids in any text, so a word met before is
+    looked up. One object serves a worker process.
+    """
 
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._any, self._letters = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+        for tokenizer in (self._any, self._letters):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        # Small Latin letters need no normalising, and only white space parts them.
+        self._letters.normalizer = None
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        tokens, suffix = self._any.get_vocab(), self._any.model.end_of_word_suffix
+        self._closes = np.zeros(max(tokens.values()) + 1, bool)
+        self._closes[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers."""
+        known, words = self._known, text.replace("\n", " ").split(" ")
+        new = set(words).difference(known)
+        if len(known) + len(new) > _REMEMBERED:
+            # Short words are the frequent ones.
+            short = {word: ids for word, ids in known.items() if len(word) <= _SHORT_WORD}
+            known.clear()
+            known.update(short if len(short) < _REMEMBERED // 2 else {})
+            new = set(words).difference(known)
+        if not new:
+            return b"".join(map(known.__getitem__, words))
+        letters, others, parts = set(), set(), {}
+        for word in new:
+            # A word is learned once for all its spellings: in small letters, without the marks after it.
+            if plain := _PLAIN_WORD.fullmatch(word):
+                stem, marks = plain[1].lower(), plain[2]
+                letters.add(stem)
+                if marks:
+                    others.add(marks)
+                if marks or stem != word:
+                    parts[word] = stem, marks
+            else:
+                others.add(word)
+        learned = [*letters.difference(known)], [*others.difference(known)]
+        known.update(zip(learned[0], self._of_letters(learned[0]), strict=True))
+        if learned[1]:
+            found = self._any.encode_batch_fast(learned[1], add_special_tokens=False)
+            known.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(learned[1], found, strict=True))
+        for word, (stem, marks) in parts.items():
+            known[word] = known[stem] + known[marks] if marks else known[stem]
+        ids = b"".join(map(known.__getitem__, words))
+        for word in new.union(*learned):
+            if len(word) > _LONG_WORD:
+                del known[word]
+        return ids
+
+    def _of_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each of ``words``, which are encoded as one text and parted after the tokens that close a word."""
+        for at in range(0, len(words), 64):
+            encoded = self._letters.encode_batch_fast([" ".join(words[at : at + 64])], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for end in (4 * (np.flatnonzero(self._closes[ids]) + 1)).tolist():
+                yield data[start:end]
+                start = end
 
-def token_ids(text: str, vocabulary: str) -> bytes:
-    """Ids of a text as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and case, where each word has the
-    same ids in any text: a word met before is looked up.
-    """
-    tokenizer, known = _tokenizer(vocabulary)
-    words = text.replace("\n", " ").split(" ")
-    new = set(words).difference(known)
-    if len(known) + len(new) > _REMEMBERED:
-        # Short words are the frequent ones.
-        short = {word: ids for word, ids in known.items() if len(word) <= _SHORT_WORD}
-        known.clear()
-        known.update(short if len(short) < _REMEMBERED // 2 else {})
-        new = set(words).difference(known)
-    stems = {word: _stem(word) for word in new}
-    unseen = list({part for parts in stems.values() for part in parts}.difference(known))
-    for part, found in zip(unseen, tokenizer.encode_batch_fast(unseen, add_special_tokens=False) if unseen else (), strict=True):
-        known[part] = np.array(found.ids, "<u4").tobytes()
-    for word, parts in stems.items():
-        known[word] = b"".join(map(known.__getitem__, parts))
-    ids = b"".join(map(known.__getitem__, words))
-    for word in new.union(unseen):
-        if len(word) > _LONG_WORD:
-            del known[word]
-    return ids
-
-
-def _stem(word: str) -> tuple[str, ...]:
-    """Parts that are tokenised on their own, so that a word is learned once for all its spellings.
-
-    A mark after letters is a word of its own, and capitals count as small
-    letters; beyond ASCII, lower case may depend on the place and is left to
-    the tokenizer.
-    """
-    letters, mark = (word[:-1], (word[-1],)) if word[-1:] in (",", ".") else (word, ())
-    if letters.isascii() and letters.isalpha():
-        return (letters.lower(), *mark)
-    return (letters, *mark) if mark and _LETTERS.fullmatch(letters) else (word,)
+@lru_cache(maxsize=2)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """One tokenizer, with its remembered words, per worker process and vocabulary."""
+    return WordTokenizer(vocabulary)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, end: int) -> Iterator[pa.RecordBatch]:
     names = ["file", "row", "doc_id", "piece", "start", "length", "ids_crc32"]
-    closing = np.array([end], "<u4").tobytes()
+    closing, tokenizer = np.array([end], "<u4").tobytes(), word_tokenizer(vocabulary)
     for batch in batches:
         rows = []
         for file, row, doc_id, text in zip(*(batch.column(c) for c in ("file", "row", "doc_id", "text")), strict=True):
-            ids = token_ids(text.as_py(), vocabulary) + closing
+            ids = tokenizer.ids(text.as_py()) + closing
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]
                 rows.append((file.as_py(), row.as_py(), doc_id.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part)))
