@@ -118,6 +118,46 @@ def test_schema_conformance_flags_missing_and_mistyped_columns(spark, scratch):
         assert_conforms(spark, scratch, ["triptype"])
 
 
+@pytest.mark.parametrize("odd_first", [True, False])
+@pytest.mark.parametrize(
+    ("odd", "column", "found"),
+    [
+        ("tripid string, type string", "tripid", "string"),
+        ("tripid bigint", "type", None),
+        ("tripid bigint, type string, more int", "more", "int"),
+    ],
+)
+def test_one_unlike_file_among_others_is_reported(spark, scratch, odd, column, found, odd_first):
+    from tourlake.sources.raw import schema_conformance
+
+    schemas = ["tripid bigint, type string", odd]
+    for schema in schemas[::-1] if odd_first else schemas:
+        spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/triptype.parquet")
+    bad = schema_conformance(spark, scratch, ["triptype"]).where("NOT ok").collect()
+    assert [(r.column_name, r.found_type) for r in bad] == [(column, found)]
+
+
+def test_snapshot_without_marker_is_an_error(spark, scratch):
+    conf, key = spark.sparkContext._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf.set(key, "false")
+    try:
+        with pytest.raises(RuntimeError, match="_SUCCESS"):
+            SnapshotTable(spark, f"{scratch}/t").publish(spark.range(3))
+    finally:
+        conf.unset(key)
+
+
+def test_catalogue_extract_and_stream_stop_on_a_mismatch(spark, scratch):
+    from tourlake import jobs
+    from tourlake.sources.raw import SchemaMismatch
+
+    for name in ("triptype", "reservation"):
+        spark.createDataFrame([("1",)], "id string" if name == "reservation" else "tripid string").write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.build_stg_triptype, jobs.incremental_extract_reservation, jobs.stream_stg_reservation):
+        with pytest.raises(SchemaMismatch):
+            job(spark, scratch)
+
+
 def test_raw_exports_conform(spark, data_root):
     from tourlake.sources.raw import schema_conformance
 

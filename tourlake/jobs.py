@@ -201,6 +201,7 @@ def full_refresh_stg_person(spark, root, warehouse=None, s: Settings = DEFAULT)
 
 def _catalogue(spark, root, name: str, sort_by, warehouse=None) -> DataFrame:
     source, model = CATALOGUE_MODELS[name]
+    assert_conforms(spark, root, [source])
     return _store(spark, warehouse, name, model(read_raw(spark, root, source)), sort_by)
 
 
@@ -275,6 +276,7 @@ def incremental_extract_reservation(
     spark, root, warehouse=None, cutoff: datetime = DEFAULT_CUTOFF, s: Settings = DEFAULT
 ) -> DataFrame:
     """The raw booking rows the load after the cut-off reads from the high-water mark."""
+    assert_conforms(spark, root, ["reservation"])
     wh = _warehouse(spark, warehouse, "extract")
     raw = read_raw(spark, root, "reservation")
     incremental_load(visible_at(raw, cutoff), STG_RESERVATION, wh.table(STG_RESERVATION.name), RunStamp.new(), s)
@@ -560,6 +562,7 @@ def segment_change_matrix(spark, root, s: Settings = DEFAULT) -> DataFrame:
 
 
 def _stream(spark, root, model: VersionedModel, warehouse, s) -> DataFrame:
+    assert_conforms(spark, root, [model.source])
     wh = _warehouse(spark, warehouse, f"{model.name}-stream")
     source = stream_source_path(spark, raw_path(root, model.source))
     checkpoint = f"{wh.root}/_checkpoints/{model.name}"

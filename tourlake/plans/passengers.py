@@ -12,10 +12,6 @@ from tourlake.operators.relational import first_match
 from tourlake.settings import DEFAULT, Settings
 
 
-# Number of shuffle partitions that passengers without a linked person are spread over.
-NULL_KEY_SPREAD = 64
-
-
 def _persons_of(passenger: DataFrame, person: DataFrame) -> DataFrame:
     """Passengers left-joined to their persons.
 
@@ -23,11 +19,11 @@ def _persons_of(passenger: DataFrame, person: DataFrame) -> DataFrame:
     all of those NULL keys would hash to one shuffle partition. The join
     key is therefore ``(personid, spread)``: ``spread`` is 0 for linked
     passengers and for persons, and a hash of the passenger id for
-    unlinked passengers, whose rows then spread over ``NULL_KEY_SPREAD``
-    partitions and still match nothing. The key is one struct column so
+    unlinked passengers, whose rows then spread over all partitions and
+    still match nothing. The key is one struct column so
     the optimizer cannot reduce it back to ``personid``.
     """
-    spread = F.when(F.col("personid").isNull(), F.pmod(F.xxhash64("passengerid"), F.lit(NULL_KEY_SPREAD))).otherwise(
+    spread = F.when(F.col("personid").isNull(), F.xxhash64("passengerid")).otherwise(
         F.lit(0).cast(T.LongType())
     )
     left = passenger.withColumn("_key", F.struct(F.col("personid").alias("p"), spread.alias("s")))

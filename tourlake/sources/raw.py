@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tourlake.schemas import RAW_SCHEMAS, type_name
 
+#: Parquet footers read at a time when schemas are checked.
+FOOTER_READERS = 16
+
 
 def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -37,27 +43,44 @@ _CONFORMANCE_SCHEMA = T.StructType(
 )
 
 
+def _file_schemas(spark: SparkSession, root: str, name: str) -> list[dict[str, str]]:
+    """Column types of every file of an export; empty if the export is missing.
+
+    One file may differ from the rest, and Spark infers a dataset's schema
+    from any one of them, so each footer is read on its own.
+    """
+    try:
+        files = spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(root, name)).inputFiles()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+    def types_of(file: str) -> dict[str, str]:
+        return {f.name: type_name(f.dataType) for f in spark.read.parquet(unquote(file)).schema.fields}
+
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        return list(pool.map(types_of, files))
+
+
 def schema_conformance(spark: SparkSession, root: str, names=None) -> DataFrame:
-    """Compare each raw table's file schema with its declaration.
+    """Compare the schema of every file of each raw table with its declaration.
 
-    One row per declared column and per undeclared column found in the
-    files; ``ok`` is true exactly when the found type equals the declared
-    one. Only Parquet footers are read, never the data.
+    One row per declared column and per undeclared column found in any
+    file; ``ok`` is true exactly when all files have the declared type.
+    Otherwise ``found_type`` is a type that differs, or NULL if the column is
+    only missing. Only Parquet footers are read, never the data.
     """
     rows = []
     for name in names or RAW_SCHEMAS:
         declared = {f.name: type_name(f.dataType) for f in RAW_SCHEMAS[name].fields}
-        try:
-            fields = spark.read.parquet(raw_path(root, name)).schema.fields
-        except AnalysisException:
-            fields = []  # a missing export: every declared column is reported as missing
-        found = {f.name: type_name(f.dataType) for f in fields}
+        schemas = _file_schemas(spark, root, name)
         for column, expected in declared.items():
-            got = found.get(column)
-            rows.append((name, column, expected, got, got == expected))
-        for column, got in found.items():
-            if column not in declared:
-                rows.append((name, column, None, got, False))
+            found = {schema.get(column) for schema in schemas} or {None}
+            ok = found == {expected}
+            rows.append((name, column, expected, expected if ok else min(found - {None, expected}, default=None), ok))
+        for column in sorted(set().union(*schemas) - declared.keys()):
+            rows.append((name, column, None, min(schema[column] for schema in schemas if column in schema), False))
     return spark.createDataFrame(rows, _CONFORMANCE_SCHEMA)
 
 

@@ -69,12 +69,19 @@ class SnapshotTable:
         """Write ``df`` as the next snapshot and return its number.
 
         Rows are sorted within each output file by ``sort_by`` so that
-        min/max statistics let later scans skip row groups.
+        min/max statistics let later scans skip row groups. Fails if
+        readers would not see the snapshot, as the next load would then
+        start from older rows or from none.
         """
         listing = self._listing()
         version = (listing[-1][0] + 1) if listing else 1
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(self.snapshot_path(version))
+        if version not in self.versions():
+            raise RuntimeError(
+                f"{self.snapshot_path(version)} has no _SUCCESS marker, so readers ignore it; "
+                "set mapreduce.fileoutputcommitter.marksuccessfuljobs to true"
+            )
         return version
 
 
