@@ -1,10 +1,11 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tourlake.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
-from tourlake.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tourlake.llm.near_dedup import SMALL_BUCKET, drop_near_duplicates, near_duplicates, parity_sketches, shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, keep_id string, file string"
 
@@ -66,6 +67,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert sum(r["kept"] for r in found) == sum(1 for r in set(brute_components(rows, 3, 85)) if r[0] == r[2])
 
 
+def test_groups_beyond_a_small_bucket_lose_no_link(spark):
+    rows = edited_copies(2, SMALL_BUCKET * 2, seed=6)
+    found = near_duplicates(table(spark, rows), width=3, percent=85).collect()
+    assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == Counter(brute_components(rows, 3, 85))
+
+
+def test_sketches_never_differ_more_than_the_sets():
+    hashes, bounds = shingle_sets([text.encode() for _, text in edited_copies(3, 10)] + [b"", b"one"], 3)
+    sketches = parity_sketches(hashes, bounds)
+    sets = [set(hashes[a:b].tolist()) for a, b in zip(bounds, bounds[1:])]
+    for a, sketch_a in zip(sets, sketches, strict=True):
+        for b, sketch_b in zip(sets, sketches, strict=True):
+            assert np.bitwise_count((sketch_a ^ sketch_b).view(np.uint64)).sum() <= len(a ^ b)
+
+
 def test_near_duplicates_of_a_table(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]

@@ -10,8 +10,8 @@ listed again under their rarest shingles, which splits groups of loosely
 similar texts without losing a link. A large group is not expanded into its
 pairs: its members are compared with the text in its middle first, which joins
 most of them. Then small lists have the pairs compared that still lie in
-different components, and large ones meet further leaders until these find no
-new link.
+different components. Large ones meet further leaders until these find no new
+link, and then have such pairs compared as well.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from tourlake.llm.frames import located, on_files, restored, stored, texts
 
 BANDS, PERMUTATIONS_PER_BAND = 24, 3
-#: Buckets up to this size have all their pairs across components compared.
+#: Larger buckets have their pairs across components compared only after leaders have joined most members.
 SMALL_BUCKET = 128
+SKETCH_BITS = 256
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -146,6 +147,18 @@ def _features(batches: Iterator[pa.RecordBatch], width: int, bands: int, per_ban
             )
 
 
+def parity_sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per set, whether each of ``SKETCH_BITS`` classes of shingles has an odd number of members, as 64-bit words.
+
+    Two sketches differ in at most as many bits as the sets have shingles
+    that are not in both.
+    """
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    bit = (_mix(hashes + np.uint64(11)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(owner * SKETCH_BITS + bit, minlength=(len(bounds) - 1) * SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH_BITS // 64)
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, block in _in_blocks(batch.column("text")):
@@ -154,8 +167,9 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
                 [
                     batch.column("node").slice(at, len(block)),
                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64))),
+                    pa.array(list(parity_sketches(hashes, bounds)), pa.list_(pa.int64())),
                 ],
-                ["node", "shingles"],
+                ["node", "shingles", "sketch"],
             )
 
 
@@ -222,6 +236,24 @@ def _within(members: DataFrame) -> DataFrame:
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b")
 
 
+def _left_over(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one bucket that are in different components and may be linked.
+
+    One of such a pair is outside the bucket's largest component, so members
+    of that one are not compared among themselves. Sketches rule out most
+    other pairs without reading the sets, and never a linked one.
+    """
+    counts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
+    largest = counts.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
+    members = members.join(sets.select("node", "sketch"), "node").join(largest, "key")
+    a, b = ([F.col("key"), *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component", "sketch")]] for side in "ab")
+    pairs = members.where("component <> largest").select(*a).join(members.select(*b), "key").where("component_a <> component_b")
+    words = range(SKETCH_BITS // 64)
+    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in words), F.lit(0))
+    pairs = pairs.where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, per_band: int = PERMUTATIONS_PER_BAND) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -244,7 +276,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     candidates = keyed.join(crowded, "key").select("node").distinct()
     first = features.join(candidates, "node").groupBy("node").agg(F.min(F.struct("file", "row")).alias("at"))
     sets = texts(docs).join(first.select("node", "at.file", "at.row"), ["file", "row"]).select("node", "text")
-    sets = stored(sets.mapInArrow(partial(_full_sets, width=width), "node long, shingles array<long>"), "shingle-sets")
+    sets = stored(sets.mapInArrow(partial(_full_sets, width=width), "node long, shingles array<long>, sketch array<long>"), "shingle-sets")
 
     buckets = _rare_buckets(sets, percent)
     sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -266,10 +298,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         if attempt == 1:
             pairs = pairs.union(_within(members.where(F.col("size") <= SMALL_BUCKET)))
         more = linked(pairs)
-        if more.isEmpty():
+        settled = more.isEmpty()
+        if settled:
+            more = linked(_left_over(members.where(F.col("size") > SMALL_BUCKET), sets, percent))
+        if not more.isEmpty():
+            links = links.union(more)
+            components = connected(links)
+        if settled:
             break
-        links = links.union(more)
-        components = connected(links)
     found = features.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = found.withColumn("component", F.when(F.col("n_shingles") > 0, F.col("component")))
     lowest = found.where("component IS NOT NULL").groupBy("component").agg(
