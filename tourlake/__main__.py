@@ -1,8 +1,8 @@
 """Command line: ``python -m tourlake <job> <raw_root> [--warehouse DIR] [--out DIR]``.
 
 ``build_all_models`` and ``nightly_refresh`` store their tables in the
-warehouse; any other job's result is written to ``--out`` as Parquet, or
-shown when no output folder is given. Under ``spark-submit`` the session
+warehouse; any other job's result is written to ``--out`` as Parquet. Without
+an output folder only a preview of its first rows is shown. Under ``spark-submit`` the session
 comes from the submit configuration.
 """
 
@@ -14,6 +14,8 @@ import inspect
 from tourlake import jobs
 from tourlake.session import get_session
 
+PREVIEW_ROWS = 50
+
 
 def _job_names() -> list[str]:
     return sorted(
@@ -28,7 +30,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=_job_names())
     parser.add_argument("raw_root", help="folder holding <table>.parquet for each raw export")
     parser.add_argument("--warehouse", help="folder for stored tables (default: under spark.checkpoint.dir)")
-    parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--out", help=f"write the whole result here as Parquet (default: show its first {PREVIEW_ROWS} rows)")
     parser.add_argument("--master", help="Spark master when not run under spark-submit")
     args = parser.parse_args(argv)
 
@@ -39,7 +41,8 @@ def main(argv=None) -> None:
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(50, truncate=False)
+        result.show(PREVIEW_ROWS, truncate=False)
+        print(f"Preview of at most {PREVIEW_ROWS} rows; --out writes the whole result.")
 
 
 if __name__ == "__main__":
