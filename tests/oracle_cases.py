@@ -2,6 +2,7 @@
 
 from tourlake import jobs
 from tourlake.plans import checks_sql as CS
+from tourlake.plans import customers_sql as US
 from tourlake.plans import funnel_sql as FS
 from tourlake.plans import reports_sql as RS
 from tourlake.plans import staging_sql as SS
@@ -70,4 +71,11 @@ CASES = {
     "check_at_least_one": (jobs.check_at_least_one, CS.CHECK_AT_LEAST_ONE_SQL),
     "check_equal_rowcount": (jobs.check_equal_rowcount, CS.CHECK_EQUAL_ROWCOUNT_SQL),
     "check_expression": (jobs.check_expression, CS.CHECK_EXPRESSION_SQL),
+    "build_customer_dimension": (jobs.build_customer_dimension, US.CUSTOMER_DIMENSION_SQL),
+    "abandonment_recovery": (jobs.abandonment_recovery, US.ABANDONMENT_RECOVERY_SQL),
+    "reservation_history": (jobs.reservation_history, US.RESERVATION_HISTORY_SQL),
+    "party_by_trip_type": (jobs.party_by_trip_type, US.PARTY_BY_TRIP_TYPE_SQL),
+    "booking_pace": (jobs.booking_pace, US.BOOKING_PACE_SQL),
+    "origin_destination_flows": (jobs.origin_destination_flows, US.ORIGIN_DESTINATION_FLOWS_SQL),
+    "abandonment_mix_effect": (jobs.abandonment_mix_effect, US.ABANDONMENT_MIX_EFFECT_SQL),
 }

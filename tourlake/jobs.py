@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tourlake.operators import checks as C
 from tourlake.operators.checks import run_suite
 from tourlake.operators.relational import hot_keys
+from tourlake.plans import customers
 from tourlake.plans import reports as R
 from tourlake.plans.builds import build_all, build_summary, load_versioned, nightly_refresh as _nightly
 from tourlake.plans.funnel import reservation_funnel
@@ -27,8 +28,9 @@ from tourlake.plans.loads import (
     missed_late_changes as _missed,
     visible_at,
 )
+from tourlake.plans.history import reservation_history as _history
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
-from tourlake.plans.staging import CATALOGUE_MODELS, STG_PASSENGER, STG_PERSON, STG_RESERVATION, VersionedModel
+from tourlake.plans.staging import CATALOGUE_MODELS, STG_PASSENGER, STG_PERSON, STG_RESERVATION, VERSIONED_MODELS, VersionedModel
 from tourlake.plans.suites import SUITES
 from tourlake.plans import trips as T
 from tourlake.settings import DEFAULT, TRIP_TYPES, Settings
@@ -41,15 +43,34 @@ from tourlake.streaming import run_staging_stream
 DEFAULT_CUTOFF = datetime(2024, 1, 1)
 
 
+# Staging columns that the funnel and the party dimension read, besides the key.
+# Both take reservations with the same columns, so Spark reduces that export once.
+MODEL_INPUTS = {
+    "stg_reservation": (
+        "status",
+        "tripid",
+        "departuredate",
+        "createdate",
+        "confirmationdate",
+        "firstundecidedreservationview",
+        "firstundecidedstepindex",
+    ),
+    "stg_passenger": ("reservationid", "personid", "childageyears"),
+    "stg_person": ("birthyearmonth", "gender"),
+}
+
+
 class Lake:
     """Lazy models over one folder of raw exports (staging by full refresh).
 
     Each model is built on first use and reused, so a job only plans the
-    models it needs.
+    models it needs. ``also`` names staging columns that the job needs in
+    ``inputs`` besides those of ``MODEL_INPUTS``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT):
+    def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT, also: dict[str, tuple] | None = None):
         self.spark, self.root, self.s = spark, root, s
+        self.also = also or {}
         self._memo: dict[str, object] = {}
 
     def _get(self, name: str, build):
@@ -61,13 +82,17 @@ class Lake:
         return read_raw(self.spark, self.root, name)
 
     def stg(self, name: str) -> DataFrame:
-        versioned = {"stg_reservation": STG_RESERVATION, "stg_passenger": STG_PASSENGER, "stg_person": STG_PERSON}
-        if name in versioned:
-            model = versioned[name]
+        if name in VERSIONED_MODELS:
+            model = VERSIONED_MODELS[name]
             return self._get(name, lambda: model.latest(self.raw(model.source), self.s))
         source, build = CATALOGUE_MODELS[name]
         return self._get(name, lambda: build(self.raw(source)))
 
+    def inputs(self, name: str) -> DataFrame:
+        """A versioned staging table with only the columns that later models read."""
+        model, columns = VERSIONED_MODELS[name], MODEL_INPUTS[name] + self.also.get(name, ())
+        return self._get(f"{name} inputs", lambda: model.latest(self.raw(model.source), self.s, columns))
+
     def staging(self) -> dict[str, DataFrame]:
         names = ["stg_reservation", "stg_passenger", "stg_person", *CATALOGUE_MODELS]
         return {n: self.stg(n) for n in names}
@@ -127,7 +152,7 @@ class Lake:
         return self._get(
             "fct_reservation_funnel",
             lambda: reservation_funnel(
-                self.stg("stg_reservation"),
+                self.inputs("stg_reservation"),
                 self.stg("stg_trip"),
                 self.product_steps(),
                 self.rules(),
@@ -140,7 +165,7 @@ class Lake:
         return self._get(
             "int_reservationpassengerbio",
             lambda: reservation_passenger_bio(
-                self.stg("stg_reservation"), self.stg("stg_passenger"), self.stg("stg_person"), self.s
+                self.inputs("stg_reservation"), self.inputs("stg_passenger"), self.inputs("stg_person"), self.s
             ),
         )
 
@@ -591,10 +616,58 @@ def stage_reach_by_year(spark, root, s: Settings = DEFAULT) -> DataFrame:
 
 def conversion_by_channel(spark, root, s: Settings = DEFAULT) -> DataFrame:
     """Conversion per departure year for web-shop and sales-agent bookings."""
-    lake = Lake(spark, root, s)
-    return R.conversion_by_channel(lake.funnel(), lake.stg("stg_reservation"), s)
+    lake = Lake(spark, root, s, also={"stg_reservation": ("fromwebshop",)})
+    return R.conversion_by_channel(lake.funnel(), lake.inputs("stg_reservation"), s)
 
 
 def abandonment_by_month(spark, root, s: Settings = DEFAULT) -> DataFrame:
     """Abandonment stage counts per departure month of the compared years."""
     return R.abandonment_by_month(Lake(spark, root, s).funnel(), s)
+
+
+def party_by_trip_type(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """Party category mix per defining trip type and departure year."""
+    lake = Lake(spark, root, s)
+    return R.party_by_trip_type(lake.funnel(), lake.groups(), lake.dim_trip())
+
+
+def booking_pace(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """How far ahead confirmed reservations were on the books, per departure month."""
+    return R.booking_pace(Lake(spark, root, s).funnel())
+
+
+def origin_destination_flows(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """Travellers per departure year from each origin city to each destination city."""
+    lake = Lake(spark, root, s, also={"stg_passenger": ("origincityid",)})
+    return R.origin_destination_flows(
+        lake.inputs("stg_passenger"), lake.funnel(), lake.dim_trip(), lake.stg("stg_travelstep")
+    )
+
+
+def abandonment_mix_effect(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """Each step's change in abandonment, split into trip structure and behaviour."""
+    return R.abandonment_mix_effect(abandonment_by_structure(spark, root, s), s)
+
+
+# Customers and past states.
+
+
+def abandonment_recovery(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """Each abandoned reservation with the same customer's next confirmed one."""
+    lake = Lake(spark, root, s, also={"stg_reservation": ("createtime", "customerpersonid")})
+    return customers.abandonment_recovery(lake.funnel(), lake.inputs("stg_reservation"))
+
+
+def build_customer_dimension(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
+    """The customer dimension, stored."""
+    lake = Lake(spark, root, s, also={"stg_reservation": ("customerpersonid",)})
+    rows = customers.customer_dimension(lake.funnel(), lake.inputs("stg_reservation"), lake.stg("stg_person"))
+    return _store(spark, warehouse, "dim_customer", rows, ["customerpersonid"])
+
+
+def reservation_history(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
+    """Every version of every booking with the time span in which it held, stored."""
+    assert_conforms(spark, root, ["reservation"])
+    rows = _history(read_raw(spark, root, "reservation"))
+    stored = _store(spark, warehouse, "reservation_history", rows, ["reservationid", "version"])
+    return stored.drop("loaded_at", "run_id")

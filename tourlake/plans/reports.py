@@ -360,3 +360,147 @@ def abandonment_by_month(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """
     kept = _in_period(funnel, s, years=True).where(F.col("finalstage").isNotNull() & ~_confirmed())
     return kept.groupBy("departureyear", "departuremonth", "finalstage").agg(F.count(F.lit(1)).alias("count"))
+
+
+def party_by_trip_type(funnel: DataFrame, groups: DataFrame, trips: DataFrame) -> DataFrame:
+    """Party category mix per defining trip type and departure year.
+
+    Only reservations past the departure step count, as the party is a
+    default before that. They are counted per trip before the trip
+    dimension is joined.
+    """
+    kept = funnel.where("funnel_progress > 0").select("reservationid", "tripid", "departureyear")
+    per_trip = (
+        kept.join(groups.select("reservationid", "groupcategory"), "reservationid")
+        .groupBy("tripid", "departureyear", "groupcategory")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = (
+        per_trip.join(trips.select("tripid", "definingtype"), "tripid")
+        .groupBy("definingtype", "departureyear", "groupcategory")
+        .agg(F.sum("n").alias("reservations"))
+    )
+    total = F.sum("reservations").over(Window.partitionBy("definingtype", "departureyear"))
+    return counts.withColumn("share_pct", ratio_pct("reservations", total))
+
+
+def _month_number(c: str) -> Column:
+    return F.year(c) * 12 + F.month(c)
+
+
+def booking_pace(funnel: DataFrame) -> DataFrame:
+    """Confirmed reservations on the books so many months before departure.
+
+    One row per departure month and number of months from confirmation to
+    departure: those confirmed then, all confirmed by then, their share of
+    the month's total, and how many the same month a year earlier had at
+    that point. Last year's counts are the same counts moved by a year, so
+    the comparison is a running sum over a few rows a month.
+    """
+    month = F.trunc("departuredate", "month")
+    counts = (
+        funnel.where(_confirmed() & F.col("confirmationdate").isNotNull())
+        .groupBy(month.alias("departureyearmonth"), (_month_number("departuredate") - _month_number("confirmationdate")).alias("months_before"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    years = F.explode(F.array(F.struct(F.lit(0).alias("later"), F.col("n").alias("now"), F.lit(0).cast("long").alias("before")),
+                              F.struct(F.lit(12).alias("later"), F.lit(0).cast("long").alias("now"), F.col("n").alias("before"))))
+    moved = counts.select("*", years.alias("y")).groupBy(
+        F.add_months("departureyearmonth", F.col("y.later")).alias("departureyearmonth"), "months_before"
+    ).agg(F.sum("y.now").alias("confirmed"), F.sum("y.before").alias("_last_year"))
+    whole_month = Window.partitionBy("departureyearmonth")
+    so_far = whole_month.orderBy(F.col("months_before").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    paced = moved.withColumns(
+        {
+            "on_books": F.sum("confirmed").over(so_far),
+            "on_books_last_year": F.sum("_last_year").over(so_far),
+            "_total": F.sum("confirmed").over(whole_month),
+        }
+    )
+    return paced.where("confirmed > 0").select(
+        "departureyearmonth",
+        "months_before",
+        "confirmed",
+        "on_books",
+        ratio_pct("on_books", "_total").alias("on_books_pct"),
+        "on_books_last_year",
+    )
+
+
+def origin_destination_flows(passenger: DataFrame, funnel: DataFrame, trips: DataFrame, travelstep: DataFrame) -> DataFrame:
+    """Travellers per departure year, origin city and destination city.
+
+    Only reservations past the departure step count. Travellers are counted
+    per trip and origin before the catalogue is joined. An origin that is no
+    city keeps its id without a name.
+    """
+    kept = funnel.where("funnel_progress > 0").select("reservationid", "tripid", "departureyear", "finalstage")
+    per_trip = (
+        passenger.select("reservationid", "origincityid")
+        .join(kept, "reservationid")
+        .groupBy("tripid", "departureyear", "origincityid")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(_confirmed()).alias("c"))
+    )
+    flows = (
+        per_trip.join(trips.select("tripid", "destinationcityid", "destinationcityname"), "tripid")
+        .groupBy("departureyear", "origincityid", "destinationcityid", "destinationcityname")
+        .agg(F.sum("n").alias("numpassengers"), F.sum("c").alias("numconfirmed"))
+    )
+    cities = travelstep.where("travelsteptype = 'City'").select(
+        F.col("travelstepid").alias("origincityid"), F.col("travelstepname").alias("origincityname")
+    )
+    return flows.join(cities, "origincityid", "left").select(
+        "departureyear",
+        "origincityid",
+        "origincityname",
+        "destinationcityid",
+        "destinationcityname",
+        "numpassengers",
+        "numconfirmed",
+    )
+
+
+def abandonment_mix_effect(by_structure: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Each step's change in abandonment between the compared years, in percentage points.
+
+    ``mix_effect`` is the part from a changed mix of trip structures,
+    ``behaviour_effect`` the part from changed rates within structures; they
+    add up to the change. A structure that one year lacks takes the other
+    year's rate. No rows if a year has no reservations.
+    """
+    years = s.compared_years
+    steps = [(step, F.col("abandonproductsteptype") == F.lit(step)) for step in PRODUCT_STEP_TYPES]
+    steps.append((PROGRESSED, F.col("abandonproductsteptype").isNull()))
+    structure = ["tripnumhotelphases", "tripnumshipphases", "tripnumflightphases", "tripnumphases"]
+
+    def total(year: int, condition: Column) -> Column:
+        return F.sum(F.when((F.col("departureyear") == F.lit(year)) & condition, F.col("count")).otherwise(0)).cast("double")
+
+    rows = by_structure.groupBy(*structure).agg(
+        *[total(y, F.lit(True)).alias(f"n{y}") for y in years],
+        *[total(y, condition).alias(f"c{y}_{i}") for y in years for i, (_, condition) in enumerate(steps)],
+    )
+    e, l = years
+    sums = [F.sum(f"n{y}").alias(f"n{y}") for y in years]
+    for i in range(len(steps)):
+        rate = {y: F.try_divide(F.col(f"c{y}_{i}"), F.col(f"n{y}")) for y in years}
+        rate_e, rate_l = F.coalesce(rate[e], rate[l]), F.coalesce(rate[l], rate[e])
+        for y in years:
+            sums.append(F.sum(f"c{y}_{i}").alias(f"share{y}_{i}"))
+            sums.append(F.sum(F.col(f"n{y}") * (rate_e + rate_l) / 2).alias(f"level{y}_{i}"))
+            sums.append(F.sum(F.col(f"n{y}") * (rate_l - rate_e) / 2).alias(f"change{y}_{i}"))
+
+    def part(name: str, year: int, i: int) -> Column:
+        return ratio_pct(f"{name}{year}_{i}", f"n{year}")
+
+    cells = [
+        F.struct(
+            F.lit(step).alias("step"),
+            part("share", e, i).alias(f"share_{e}"),
+            part("share", l, i).alias(f"share_{l}"),
+            (part("level", l, i) - part("level", e, i)).alias("mix_effect"),
+            (part("change", l, i) + part("change", e, i)).alias("behaviour_effect"),
+        )
+        for i, (step, _) in enumerate(steps)
+    ]
+    return rows.agg(*sums).where((F.col(f"n{e}") > 0) & (F.col(f"n{l}") > 0)).select(F.inline(F.array(*cells)))

@@ -8,7 +8,7 @@ small and rebuilt in full on every run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -132,9 +132,16 @@ class VersionedModel:
     # Target column holding the loaded change time, for the high-water mark.
     mark_column: str = "modifytime"
 
-    def latest(self, raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-        """One row per key: the version with the latest change time, ties to the later extraction."""
+    def latest(self, raw: DataFrame, s: Settings = DEFAULT, columns: Sequence[str] | None = None) -> DataFrame:
+        """One row per key: the version with the latest change time, ties to the later extraction.
+
+        ``columns`` names the columns wanted besides the key. The others are
+        then neither read nor shuffled; the winning version is the same, as
+        exported rows with equal times are copies.
+        """
         rows = self.versions(raw, s)
+        if columns is not None:
+            rows = rows.select(self.key, *columns, CHANGED, EXTRACTED)
         order: list[Column] = [F.col(CHANGED), F.col(EXTRACTED)]
         return latest_per_key(rows, [self.key], order).drop(CHANGED, EXTRACTED)
 
