@@ -20,7 +20,8 @@ from tourlake.operators.relational import hot_keys
 from tourlake.plans import customers
 from tourlake.plans import reports as R
 from tourlake.plans.builds import build_all, build_summary, load_versioned, nightly_refresh as _nightly
-from tourlake.plans.funnel import reservation_funnel
+from tourlake.plans.catalog import publish_models
+from tourlake.plans.funnel import FUNNEL_ORDER, reservation_funnel, update_funnel
 from tourlake.plans.loads import (
     full_refresh,
     incremental_extract,
@@ -30,6 +31,7 @@ from tourlake.plans.loads import (
 )
 from tourlake.plans.history import reservation_history as _history
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
+from tourlake.plans.report_book import make_reports
 from tourlake.plans.staging import CATALOGUE_MODELS, STG_PASSENGER, STG_PERSON, STG_RESERVATION, VERSIONED_MODELS, VersionedModel
 from tourlake.plans.suites import SUITES
 from tourlake.plans import trips as T
@@ -192,10 +194,10 @@ def _warehouse(spark: SparkSession, warehouse: str | None, label: str) -> Wareho
     return Warehouse(spark, warehouse) if warehouse else Warehouse.in_checkpoint_dir(spark, label)
 
 
-def _store(spark, warehouse, name: str, df: DataFrame, sort_by, stamp: RunStamp | None = None) -> DataFrame:
+def _store(spark, warehouse, name: str, df: DataFrame, sort_by) -> DataFrame:
     wh = _warehouse(spark, warehouse, name)
     table = wh.table(name)
-    table.publish((stamp or RunStamp.new()).apply(df), sort_by=sort_by)
+    table.publish(RunStamp.new().apply(df), sort_by=sort_by)
     return table.read()
 
 
@@ -356,7 +358,7 @@ def build_reservation_passenger_bio(spark, root, s: Settings = DEFAULT) -> DataF
 
 def build_reservation_funnel(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
     """The funnel fact, stored."""
-    return _store(spark, warehouse, "fct_reservation_funnel", Lake(spark, root, s).funnel(), ["departuredate", "reservationid"])
+    return _store(spark, warehouse, "fct_reservation_funnel", Lake(spark, root, s).funnel(), FUNNEL_ORDER)
 
 
 def build_passenger_group(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
@@ -382,6 +384,35 @@ def nightly_refresh(spark, root, warehouse=None, cutoff: datetime = DEFAULT_CUTO
     return result.tables["fct_reservation_funnel"]
 
 
+def nightly_reports(spark, root, warehouse=None, cutoff: datetime = DEFAULT_CUTOFF, s: Settings = DEFAULT) -> DataFrame:
+    """The scheduled refresh, then every report made from the marts it stored; one row per report cell."""
+    wh = _warehouse(spark, warehouse, "nightly-reports")
+    nightly_refresh(spark, root, wh.root, cutoff, s)
+    return make_reports(wh, RunStamp.new(), s)
+
+
+def model_catalog(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
+    """Build every model, name each for SQL users and profile its columns."""
+    return publish_models(spark, build_all(spark, root, _warehouse(spark, warehouse, "catalog"), s))
+
+
+def incremental_reservation_funnel(
+    spark, root, warehouse=None, cutoff: datetime = DEFAULT_CUTOFF, s: Settings = DEFAULT
+) -> DataFrame:
+    """Update the stored funnel after each of the two replayed loads; returns the second one's changes."""
+    assert_conforms(spark, root, ["reservation", "trip", "tripphase", "reconfigured_trips"])
+    wh = _warehouse(spark, warehouse, "funnel-updates")
+    lake, staged = Lake(spark, root, s), wh.table(STG_RESERVATION.name)
+    for visible_before in (cutoff, None):
+        stamp = RunStamp.new()
+        incremental_load(visible_at(lake.raw("reservation"), visible_before), STG_RESERVATION, staged, stamp, s)
+        funnel = reservation_funnel(
+            staged.read(), lake.stg("stg_trip"), lake.product_steps(), lake.rules(), s, hot_trips=lake.hot_trips()
+        )
+        changes = update_funnel(wh.table("fct_reservation_funnel"), funnel, stamp)
+    return changes
+
+
 # Data checks.
 
 

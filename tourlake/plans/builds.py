@@ -11,7 +11,7 @@ after the build; their failures are stored and reported but never stop it.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tourlake.operators.checks import run_suite
-from tourlake.plans.funnel import reservation_funnel
+from tourlake.plans.funnel import FUNNEL_ORDER, reservation_funnel
 from tourlake.plans.loads import full_refresh, incremental_load, visible_at
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
 from tourlake.plans.staging import CATALOGUE_MODELS, VERSIONED_MODELS
@@ -66,11 +66,14 @@ SORT_KEYS = {
     "stg_triptype": ["tripid"],
     "int_travelstephierarchy": ["travelstepid"],
     "int_tripproductstep": ["tripid", "productstepindex"],
-    "fct_reservation_funnel": ["departuredate", "reservationid"],
+    "fct_reservation_funnel": FUNNEL_ORDER,
     "dim_passengergroup": ["departureyear", "reservationid"],
     "dim_trip": ["tripid"],
 }
 
+# Reports read the funnel by departure date, so its files hold separate dates.
+SPREAD = ("fct_reservation_funnel",)
+
 
 @dataclass
 class BuildResult:
@@ -80,11 +83,13 @@ class BuildResult:
     tables: dict[str, DataFrame]
     written: dict[str, bool]
     checks: DataFrame | None = None
+    #: Views that the build had to compute, as checkpointed rows.
+    computed: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _store(wh: Warehouse, name: str, df: DataFrame, stamp: RunStamp | None) -> DataFrame:
     table = wh.table(name)
-    table.publish(stamp.apply(df) if stamp else df, sort_by=SORT_KEYS.get(name))
+    table.publish(stamp.apply(df) if stamp else df, sort_by=SORT_KEYS.get(name), spread=name in SPREAD)
     return table.read()
 
 
@@ -114,11 +119,14 @@ def build_downstream(
     bio = reservation_passenger_bio(stg["stg_reservation"], stg["stg_passenger"], stg["stg_person"], s)
     tables["int_reservationpassengerbio"] = bio
     written["int_reservationpassengerbio"] = False
+    # The view joins three large tables. The party dimension, the checks and
+    # the row count share one computation of it in the shared checkpoint folder.
+    computed = {"int_reservationpassengerbio": bio.checkpoint(eager=True)}
 
     rules = CutoffRules.from_rules(read_raw(spark, raw_root, "reconfigured_trips"))
     funnel = reservation_funnel(stg["stg_reservation"], stg["stg_trip"], tables["int_tripproductstep"], rules, s)
     tables["fct_reservation_funnel"] = _store(wh, "fct_reservation_funnel", funnel, stamp)
-    tables["dim_passengergroup"] = _store(wh, "dim_passengergroup", passenger_group(bio, s), stamp)
+    tables["dim_passengergroup"] = _store(wh, "dim_passengergroup", passenger_group(computed["int_reservationpassengerbio"], s), stamp)
     dim = dim_trip(
         stg["stg_trip"],
         trips["int_triptypepriority"],
@@ -130,12 +138,7 @@ def build_downstream(
     for name in ("fct_reservation_funnel", "dim_passengergroup", "dim_trip"):
         written[name] = True
 
-    # The suites query each table several times. The passenger bio view
-    # joins three large tables, so it is materialised once for them in the
-    # shared checkpoint folder (it stays a view in the build); the other
-    # views are catalogue-sized and cheap to recompute.
-    checked = dict(tables)
-    checked["int_reservationpassengerbio"] = bio.checkpoint(eager=True)
+    checked = tables | computed
     report = None
     for suite in ("staging", "intermediate", "mart"):
         part = run_suite(SUITES[suite](), checked).withColumn("suite", F.lit(suite))
@@ -147,7 +150,7 @@ def build_downstream(
     if failed:
         names = ", ".join(f"{r.suite}:{r.model}.{r.check_name}" for r in failed)
         log.warning("%d data checks failed (build kept; see check_results): %s", len(failed), names)
-    return BuildResult(wh, tables, written, stored)
+    return BuildResult(wh, tables, written, stored, computed)
 
 
 def build_all(spark: SparkSession, raw_root: str, wh: Warehouse, s: Settings = DEFAULT) -> BuildResult:
@@ -207,5 +210,6 @@ _BUILD_SCHEMA = T.StructType(
 
 def build_summary(spark: SparkSession, result: BuildResult) -> DataFrame:
     """One row per model: its row count and whether it is stored."""
-    rows = [(name, result.tables[name].count(), result.written[name]) for name in MODEL_ORDER]
+    tables = result.tables | result.computed
+    rows = [(name, tables[name].count(), result.written[name]) for name in MODEL_ORDER]
     return spark.createDataFrame(rows, _BUILD_SCHEMA)

@@ -65,17 +65,20 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self.snapshot_path(version if version is not None else versions[-1]))
 
-    def publish(self, df: DataFrame, sort_by=None) -> int:
+    def publish(self, df: DataFrame, sort_by=None, spread: bool = False) -> int:
         """Write ``df`` as the next snapshot and return its number.
 
         Rows are sorted within each output file by ``sort_by`` so that
-        min/max statistics let later scans skip row groups. Fails if
+        min/max statistics let later scans skip row groups. With ``spread``
+        each file also holds a range of its own, so that scans of one range
+        skip the other files; this sorts all rows across tasks. Fails if
         readers would not see the snapshot, as the next load would then
         start from older rows or from none.
         """
         listing = self._listing()
         version = (listing[-1][0] + 1) if listing else 1
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        ranged = df.repartitionByRange(*sort_by) if sort_by and spread else df
+        out = ranged.sortWithinPartitions(*sort_by) if sort_by else ranged
         out.write.mode("errorifexists").parquet(self.snapshot_path(version))
         if version not in self.versions():
             raise RuntimeError(
