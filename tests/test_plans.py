@@ -28,6 +28,16 @@ def test_incremental_extract_filter_reaches_parquet(spark, data_root):
     assert "PushedFilters" in plan and "modifytime" in plan.split("PushedFilters")[1][:400]
 
 
+def test_models_read_only_the_booking_columns_they_use(spark, data_root):
+    rows = jobs.Lake(spark, f"{data_root}/sf0.001").inputs("stg_reservation")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # else the plan shortens the list of columns
+    try:
+        schema = _plan(rows).split("ReadSchema: ")[1]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "modifytime" in schema and "creatoruserid" not in schema and "customerpersonid" not in schema
+
+
 def test_command_line_runs_a_job(spark, data_root, capsys):
     from tourlake.__main__ import _job_names, main
 
