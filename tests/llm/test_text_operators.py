@@ -176,5 +176,14 @@ def test_secrets_are_told_from_harmless_numbers(spark):
     assert secrets.secrets(table(spark, [None, ""])).count() == 0
 
 
+def test_few_secrets_among_many_harmless_numbers_are_kept(spark):
+    # Made-up keys and numbers.
+    draw = random.Random(5)
+    key = lambda: "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))
+    texts = [f"uses AKIA{key()} here" for _ in range(5)] + [f"order {draw.randrange(10**12, 10**draw.randint(13, 60))} shipped" for _ in range(3_000)]
+    found = {r["doc_id"]: r["is_secret"] for r in secrets.secrets(table(spark, texts), most_examples=40).collect()}
+    assert [i for i, secret in found.items() if secret] == list(range(5)) and len(found) == len(texts)
+
+
 def test_vocabulary_folder_is_a_setting():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])

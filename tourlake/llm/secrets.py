@@ -89,28 +89,44 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
     return found.withColumn("is_secret", label).where("is_secret IS NOT NULL")
 
 
+def drawn_examples(examples: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` different examples, half of them for each label, with their ``weight``.
+
+    A label with fewer examples than its half keeps them all. Both labels
+    weigh the same in sum, so rare secrets count however many harmless tokens
+    surround them. Repeated examples count once.
+    """
+    different = examples.where("label IS NOT NULL").select(*FEATURES, "label").distinct()
+    sizes = {r["label"]: r["count"] for r in different.groupBy("label").count().collect()}
+    half = max(most / 2, 1)
+    place = F.pmod(F.xxhash64(*FEATURES), F.lit(1 << 40)) / float(1 << 40)
+    weight = F.lit(None).cast("double")
+    for label, size in sizes.items():
+        weight = F.when((F.col("label") == label) & (place * size <= half), half / min(size, half)).otherwise(weight)
+    return different.withColumn("weight", weight).where("weight IS NOT NULL")
+
+
 def secrets(docs: DataFrame, labelled: DataFrame | None = None, most_examples: int = 20_000, trees: int = 20) -> DataFrame:
     """Every candidate of every document with the forest's verdict.
 
     Returns ``doc_id``, ``position``, ``masked`` (first four characters and
     length), ``score`` (0 to 1) and ``is_secret`` (from 0.5 on). ``labelled``
     holds reviewed findings (``token``, ``beside``, ``path``, ``is_secret``);
-    without it they are labelled by format. About ``most_examples`` of them
-    train the forest. If all have one label, or there are none, every
-    candidate gets that label, or counts as a secret. Null and empty texts
-    have no candidates.
+    without it they are labelled by format. About ``most_examples`` of them,
+    drawn for each label, train the forest. If all have one label, or there
+    are none, every candidate gets that label, or counts as a secret. Null
+    and empty texts have no candidates.
     """
     found = stored(described(candidates(docs)), "secret-candidates")
     examples = labelled_by_format(found) if labelled is None else described(labelled)
-    examples = examples.select(*FEATURES, F.col("is_secret").cast("double").alias("label"), F.xxhash64("token", "beside").alias("drawn"))
-    share = most_examples / max(examples.count(), 1)
-    sample = stored(examples.where(F.pmod("drawn", F.lit(1_000_000)) < share * 1_000_000), "secret-examples")
+    examples = examples.withColumn("label", F.col("is_secret").cast("double"))
+    sample = stored(drawn_examples(examples, most_examples), "secret-examples")
     labels = [r["label"] for r in sample.select("label").distinct().limit(3).collect()]
     if len(labels) < 2:
         scored = found.withColumn("score", F.lit(labels[0] if labels else 1.0))
     else:
         assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=11).fit(assemble.transform(sample))
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=11, weightCol="weight").fit(assemble.transform(sample))
         judged = forest.transform(assemble.transform(found))
         scored = judged.withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
     masked = F.concat(F.substring("token", 1, 4), F.lit("…"), F.length("token"))
