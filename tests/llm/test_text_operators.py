@@ -185,5 +185,27 @@ def test_few_secrets_among_many_harmless_numbers_are_kept(spark):
     assert [i for i, secret in found.items() if secret] == list(range(5)) and len(found) == len(texts)
 
 
+def test_every_value_assigned_to_a_credential_is_judged(spark):
+    # Made-up passwords and keys.
+    values = {
+        "password=hunter2": "hunter2",
+        "set password: 'my dog, r3x!' now": "my dog, r3x!",
+        'api_key = "QwhZkLmXvTbNpRsYcDfG"': "QwhZkLmXvTbNpRsYcDfG",
+        "Authorization: Bearer qWzXkVbNmLpR": "qWzXkVbNmLpR",
+        "?user=joe&pwd=p@ss-w0rd;x&page=2": "p@ss-w0rd;x",
+        '{"credentials": {"password": "tr0ub4dor&3"}}': "tr0ub4dor&3",
+        "password=" + "(a,1" * 50_000: "(a,1" * 50_000,
+    }
+    texts = [*values, "token=ab1!cd,secret=ef2?gh", "password: required", "author: Joan", "order 1234567890123 and 9876543210987"]
+    docs = table(spark, texts)
+    found = {i: [] for i in range(len(texts))}
+    for r in secrets.candidates(docs).collect():
+        found[r["doc_id"]].append((r["position"], r["token"]))
+    assert [[t for _, t in found[i]] for i in range(len(values))] == [[v] for v in values.values()]
+    assert found[1][0][0] == 2 and [t for _, t in found[7]] == ["ab1!cd", "ef2?gh"] and not found[9]
+    verdicts = {r["doc_id"]: r["is_secret"] for r in secrets.secrets(docs).collect()}
+    assert all(verdicts[i] for i in range(8)) and not verdicts[8] and not verdicts[10]
+
+
 def test_vocabulary_folder_is_a_setting():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])

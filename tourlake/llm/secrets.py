@@ -1,13 +1,15 @@
 """Secrets in text, with false positives removed by a random forest.
 
-Candidates are long tokens that hold a digit. The forest judges each by its
-length, the changes between kinds of characters, how much of it dictionary
+Candidates are long tokens that hold a digit, and all values assigned to a
+credential's name. The forest judges each by its length, the changes between kinds of characters, how much of it dictionary
 words cover, the path or source it comes from and the words beside it. It is
 trained from labelled findings. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,8 +21,22 @@ from tourlake.llm.frames import located, stored
 LEAST_LENGTH = 12
 _TOKEN = rf"([A-Za-z0-9+/_-]{{{LEAST_LENGTH},}})"
 #: Words that name a credential, and words that name harmless numbers and samples.
-CREDENTIAL_CUES = "password|passwd|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private.?key"
+CREDENTIAL_CUES = "password|passwd|pwd|secret(?!ar)|token|api.?key|access.?key|auth(?!or(?!i))|bearer|credential|private.?key"
 HARMLESS_CUES = "example|sample|dummy|placeholder|order|invoice|isbn|phone|card|version|commit|checksum|sha|md5|uuid"
+_NAMED = rf"(?:{CREDENTIAL_CUES})[\w.-]{{0,64}}+[\\\"'`\])]*+"
+#: A credential's name with what assigns it a value, and the value: quoted on one line, or up to a space or the next assignment.
+#: Possessive groups keep the matcher's stack flat on very long values.
+_ASSIGNED = (
+    rf"(?i)({_NAMED}(?:\s*+[:=]++>?\s*+(?:(?:bearer|basic)\s++)?+|(?<=bearer)\s++))"
+    rf"""(?![\\"'(\[{{]*+[\w.-]{{0,64}}?{_NAMED}\s*+[:=])"""
+    r"""("[^"\n]++"|'[^'\n]++'|(?:[^\s,;&]|[,;&](?!["']?[\w.-]{1,64}+["']?[:=]))++)"""
+)
+#: Quotes around a value, and what closes the code or sentence around it.
+_AROUND = r"""^(["'])(.*)\1$|^["'`]|["'`,;)\]}>\\]+$"""
+#: Stands before assigned values while a text is split into words; no text holds this code point.
+_MARK = "\ufffe"
+#: Values that stand for a credential without being one.
+PLACEHOLDERS = r"(?i)^(none|null|nil|true|false|yes|no|required|optional|string|str|changeme|redacted|x+|[*.]+|your.*|<.*|\$?\{.*|\$\w+|%\w|[a-z_.]+\(.*)$"
 #: Words that ordinary identifiers and placeholders are made of.
 DICTIONARY = (
     "access account address admin api app auth build cache card change client code com commit config content count create data date default "
@@ -31,28 +47,54 @@ DICTIONARY = (
 ).split()
 FEATURES = [
     "length", "digit_share", "upper_share", "changes", "longest_letters", "hexadecimal", "coverage", "sample_path", "credential_beside", "harmless_beside",
+    "symbol_share", "placeholder",
 ]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Long tokens with a digit: ``doc_id``, ``position`` (in words from 0), ``token``, ``beside`` and ``path``."""
+    """Tokens that may be secrets: ``doc_id``, ``position`` (in words from 0), ``token``, ``beside`` and ``path``.
+
+    These are long tokens with a digit, and every value assigned to a
+    credential's name, whatever its length and characters. A long token
+    inside such a value is a candidate of its own.
+    """
+    text = F.replace(F.coalesce("record.text", F.lit("")), F.lit(_MARK), F.lit(" "))
+    assigns = text.rlike(_ASSIGNED)
     rows = located(docs).select(
         F.col("record.doc_id").alias("doc_id"),
         F.col("record.source").cast("string").alias("path"),
-        F.split(F.coalesce("record.text", F.lit("")), r"\s+").alias("words"),
+        F.split(F.when(assigns, F.regexp_replace(text, _ASSIGNED, f"$1{_MARK}$2")).otherwise(text), r"\s+").alias("words"),
+        F.when(assigns, F.regexp_extract_all(text, F.lit(_ASSIGNED), F.lit(1))).alias("names"),
+        F.when(assigns, F.regexp_extract_all(text, F.lit(_ASSIGNED), F.lit(2))).alias("values"),
     )
     words = F.col("words")
 
-    def mark(word: Column, at: Column) -> Column:
+    def candidate(at: Column, token: Column, own: Column) -> Column:
+        beside = F.concat_ws(" ", F.get(words, at - 2), F.get(words, at - 1), F.get(words, at + 1), own)
+        return F.struct(at.alias("position"), token.alias("token"), F.lower(F.replace(beside, F.lit(_MARK), F.lit(""))).alias("beside"))
+
+    def long_tokens(word: Column, at: Column) -> Column:
         likely = (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]") & word.rlike(_TOKEN)
-        beside = F.concat_ws(" ", F.get(words, at - 2), F.get(words, at - 1), F.get(words, at + 1))
-        return F.when(likely, F.struct(at.alias("position"), word.alias("word"), beside.alias("beside")))
+        tokens = F.filter(F.regexp_extract_all(word, F.lit(_TOKEN), F.lit(1)), lambda t: t.rlike("[0-9]"))
+        return F.when(likely, F.transform(tokens, lambda t: candidate(at, t, word.substr(F.lit(1), F.instr(word, t) - 1))))
 
-    found = rows.select("doc_id", "path", F.filter(F.transform(words, mark), lambda x: x.isNotNull()).alias("found"))
-    each = found.select("doc_id", "path", F.inline("found"))
-    tokens = each.withColumn("token", F.explode(F.regexp_extract_all("word", F.lit(_TOKEN), 1))).where(F.col("token").rlike("[0-9]"))
-    own = F.expr("substring(word, 1, instr(word, token) - 1)")
-    return tokens.select("doc_id", "position", "token", F.lower(F.concat_ws(" ", "beside", own)).alias("beside"), F.coalesce("path", F.lit("")).alias("path"))
+    def places(word: Column, at: Column) -> Column:
+        return F.when(F.contains(word, F.lit(_MARK)), F.array_repeat(at, F.regexp_count(word, F.lit(_MARK))))
+
+    def each(of: Callable[[Column, Column], Column]) -> Column:
+        return F.flatten(F.filter(F.transform(words, of), lambda x: x.isNotNull()))
+
+    def assigned(x: Column) -> Column:
+        return candidate(x["place"], F.regexp_replace(x["values"], _AROUND, "$2"), x["names"])
+
+    rows = rows.withColumn("place", F.when(F.col("names").isNotNull(), each(places)))
+    # A value that is one long token is listed already.
+    values = F.filter(
+        F.transform(F.arrays_zip("place", "names", "values"), assigned),
+        lambda x: (x["token"] != "") & ~(x["token"].rlike(f"^{_TOKEN}$") & x["token"].rlike("[0-9]")),
+    )
+    found = F.concat(each(long_tokens), F.when(F.col("place").isNotNull(), values).otherwise(F.array()))
+    return rows.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), F.inline(found)).select("doc_id", "position", "token", "beside", "path")
 
 
 def described(found: DataFrame) -> DataFrame:
@@ -71,6 +113,8 @@ def described(found: DataFrame) -> DataFrame:
         "sample_path": F.lower("path").rlike("test|example|sample|doc|fixture|mock"),
         "credential_beside": F.col("beside").rlike(CREDENTIAL_CUES),
         "harmless_beside": F.col("beside").rlike(HARMLESS_CUES),
+        "symbol_share": F.regexp_count(token, F.lit("[^A-Za-z0-9]")) / size,
+        "placeholder": token.rlike(PLACEHOLDERS),
     }
     return found.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in numbers.items()})
 
@@ -79,12 +123,15 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
     """Findings whose format settles them, with ``is_secret``, for when none were reviewed by hand.
 
     Secrets: keys with an issuer's prefix and length, and mixed values
-    assigned to a credential's name. False positives: pure numbers, and
-    tokens mostly made of dictionary words. Other findings get no label.
+    assigned to a credential's name. False positives: pure numbers,
+    placeholders, values of up to three characters, and tokens mostly made of
+    dictionary words. Other findings get no label.
     """
     issued = F.col("token").rlike("^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abpr]-[A-Za-z0-9-]{10,}$|^sk_live_[A-Za-z0-9]{16,}$")
-    assigned = (F.col("credential_beside") == 1) & F.col("beside").rlike("[=:]") & (F.col("changes") > 0.1) & (F.col("coverage") < 0.3)
-    harmless = (F.col("digit_share") == 1) | (F.col("coverage") > 0.6)
+    # A capital at the start of a short word does not make it mixed.
+    mixed = ((F.col("changes") > 0.1) | (F.col("symbol_share") > 0)) & (F.col("token").rlike("[^A-Za-z]") | (F.col("length") >= LEAST_LENGTH))
+    assigned = (F.col("credential_beside") == 1) & F.col("beside").rlike("[=:]") & mixed & (F.col("coverage") < 0.3)
+    harmless = (F.col("digit_share") == 1) | (F.col("coverage") > 0.6) | (F.col("placeholder") == 1) | (F.col("length") <= 3)
     label = F.when(issued | (assigned & ~harmless), 1.0).when(harmless, 0.0)
     return found.withColumn("is_secret", label).where("is_secret IS NOT NULL")
 
