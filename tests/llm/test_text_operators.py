@@ -150,6 +150,18 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r["lang_pred"] for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    # Made-up texts: a small language with many copies of one long text.
+    copied, others = "lorem ipsum " * 250, [f"dolor sit {'abcdefghij'[i % 10]} amet {i}" for i in range(30)]
+    rows = [(t, "la") for t in [copied] * 1_000 + others] + [("one two three", "en"), ("123", "xx"), (None, "en")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    every = {(r["lang"], r["text"]) for r in language.training_texts(labelled, 10_000).collect()}
+    assert every == {("la", t) for t in [copied, *others]} | {("en", "one two three")}
+    for characters in (1, 100, 3_000):
+        drawn = [r["text"] for r in language.training_texts(labelled, characters).where("lang = 'la'").collect()]
+        assert len(set(drawn)) == len(drawn) and characters <= sum(map(len, drawn)) <= 2 * characters
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic IS NOT NULL")

@@ -13,10 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourlake.llm.frames import located, on_files, restored, texts
+from tourlake.llm.frames import located, on_files, restored, stored, texts
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 300
@@ -95,19 +95,42 @@ class Profiles:
         return self.languages[best], float((second - distance[best]) / max(second, 1))
 
 
+def training_texts(labelled: DataFrame, characters: int = TRAINING_CHARACTERS) -> DataFrame:
+    """``lang`` and ``text`` of the different texts that each language is learned from.
+
+    Texts are taken in the order of a hash until they hold ``characters``
+    characters, so every language with a letter in any text has at least one,
+    and at most twice that many characters. Copies of a text count once.
+    """
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}")).select(
+        F.col("lang").alias("lang"), F.substring("text", 1, characters).alias("text")
+    )
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    # Half of all texts are on the highest level, a quarter on the next one, and so on.
+    level = F.length(F.bin("draw")).alias("level")
+    sizes = stored(rows.select("lang", "draw", level, F.length("text").cast("long").alias("size")).distinct(), "text-sizes")
+    levels = sizes.groupBy("lang", "level").agg(F.sum("size").alias("size"))
+
+    def before(order: str) -> Column:
+        lower = Window.partitionBy("lang").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("size").over(lower), F.lit(0))
+
+    # The lowest levels that hold enough characters are few texts, which can be put in order.
+    enough = levels.withColumn("before", before("level")).where(F.col("before") < characters).groupBy("lang").agg(F.max("level").alias("top"))
+    few = sizes.join(F.broadcast(enough), "lang").where("level <= top")
+    last = few.withColumn("before", before("draw")).where(F.col("before") < characters).groupBy("lang").agg(F.max("draw").alias("last"))
+    return rows.join(F.broadcast(last), "lang").where("draw <= last").select("lang", "text").distinct()
+
+
 def train(labelled: DataFrame, characters: int = TRAINING_CHARACTERS, length: int = PROFILE_LENGTH) -> Profiles:
     """Profiles from rows of ``text`` and ``lang``; rows with a null in either are left out.
 
     A profile settles after a few hundred thousand letters, so each language
-    is learned from a sample of about ``characters`` characters, drawn by a
-    hash of the text.
+    is learned from a sample of about ``characters`` characters (see
+    ``training_texts``).
     """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").alias("lang"))
-    sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    sample = rows.join(F.broadcast(sizes.limit(10_000)), "lang").where(draw * F.col("size") <= characters)
     found: dict[str, list[str]] = {}
-    for row in sample.select("lang", F.substring("text", 1, characters).alias("text")).toLocalIterator():
+    for row in training_texts(labelled, characters).toLocalIterator():
         found.setdefault(row["lang"], []).append(row["text"])
     return Profiles.of({k: "\n".join(sorted(v)) for k, v in found.items()}, length)
 
