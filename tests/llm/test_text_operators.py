@@ -115,6 +115,22 @@ def test_personal_data_is_redacted_and_other_text_kept(spark):
     assert personal_data.personal_data(table(spark, ODD_TEXTS)).count() == len(ODD_TEXTS)
 
 
+def test_account_numbers_are_found_with_any_cue_or_none():
+    # Published example accounts, and made-up numbers.
+    for text, account in {
+        "iban: GB82WEST12345698765432": "GB82WEST12345698765432",
+        "IBAN number GB82 WEST 1234 5698 7654 32 AND MORE": "GB82 WEST 1234 5698 7654 32",
+        "pay to DE89 3704 0044 0532 0130 00 today": "DE89 3704 0044 0532 0130 00",
+        "gb82west12345698765432": "gb82west12345698765432",
+        "Account number: 12345678.": "12345678",
+        "Kontonummer 1234 567 890": "1234 567 890",
+        "my acct no. is 0012-345678": "0012-345678",
+    }.items():
+        assert [text[a:b] for a, b, kind in personal_data.find_spans(text) if kind == "account"] == [account]
+    for text in ["pay to DE88370400440532013000", "an account of 12345678 users", "XGB82WEST12345698765432", "account no 12", "GB82WEST123456987654321"]:
+        assert not [s for s in personal_data.find_spans(text) if s[2] == "account"]
+
+
 def test_licence_phrases_match_a_word_by_word_search(spark):
     texts = ["cc cc by By CC-BY, all RIGHTS\nreserved", "by cc", "General Public License", "GENERAL public", "Key all rights reserved"]
     texts += ["Licensed under the Apache License, Version 2.0", "under an apache license of 2 0", *ODD_TEXTS]

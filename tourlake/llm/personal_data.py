@@ -29,14 +29,35 @@ _NUMBER_CHAIN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _DOTTED_CHAIN = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-_IBAN = re.compile(r"[^A-Za-z0-9]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_FEW_WORDS = r"[^A-Za-z0-9]{0,3}(?:[A-Za-z]+[^A-Za-z0-9]{1,3}){0,4}?"
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}")
+_CUED_IBAN = re.compile(_FEW_WORDS + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+#: A number without a checksum counts where the text calls it an account's number.
+_CUED_NUMBER = re.compile(
+    r"(?:[ _-]?(?:number|num|no|nr|nummer|#)\b\.?|[ ]?#)[^A-Za-z0-9\n]{0,4}(?:(?:is|was|ist|es|est)[^A-Za-z0-9\n]{1,3})?([0-9](?:[ -]?[0-9]){5,16})(?![0-9A-Za-z])", re.IGNORECASE
+)
+_ACCOUNT_CUES = ("iban", "account", "acct", "a/c", "konto", "compte", "cuenta")
+#: Length of an IBAN by country.
+_IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        line.split(":")
+        for line in (
+            "15:NO", "16:BE", "18:DK FK FO FI GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA",
+            "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM",
+            "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+        )
+    )
+    for country in countries.split()
+}
 
 
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for anchor, kind in [
-        ("@", "email"), ("+", "phone"), ("://", "login"), ("IBAN", "account"), *[(str(d), "digit") for d in range(10)],
+        ("@", "email"), ("+", "phone"), ("://", "login"), *[(str(d), "digit") for d in range(10)],
+        *[(form, "account") for cue in _ACCOUNT_CUES for form in {cue, cue.upper(), cue.capitalize()}],
     ]:
         automaton.add_word(anchor, (kind, len(anchor)))
     automaton.make_automaton()
@@ -53,6 +74,35 @@ def _valid_iban(account: str) -> bool:
     return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def _iban_end(text: str, start: int) -> int:
+    """End of the IBAN that starts here, or 0: its country tells the length, and the checksum decides."""
+    length = _IBAN_LENGTHS.get(text[start : start + 2].upper())
+    run = _IBAN.match(text, start) if length else None
+    if not run:
+        return 0
+    end = start
+    for _ in range(length):
+        end += text[end : end + 1] == " "
+        end += 1
+    account = text[start:end]
+    whole = end <= run.end() and not text[end : end + 1].isalnum() and (account.isupper() or account.islower())
+    return end if whole and _valid_iban(account) else 0
+
+
+def _cued_account(text: str, at: int) -> tuple[int, int] | None:
+    """The account number that a cue ending here announces."""
+    account = _CUED_IBAN.match(text, at)
+    if account:
+        start = account.start(1)
+        # After the cue "IBAN" any length counts. The number may run into a following word; the checksum tells where it ends.
+        ends = range(account.end(1), start + 14, -1) if text[max(at - 4, 0) : at].upper() == "IBAN" else ()
+        for end in (_iban_end(text, start), *ends):
+            if end and text[end - 1] != " " and _valid_iban(text[start:end]):
+                return start, end
+    number = _CUED_NUMBER.match(text, at)
+    return number.span(1) if number else None
+
+
 def _local_start(text: str, at: int, least: int) -> int:
     """Start of the run of local-part characters that ends before the at-sign."""
     low, start = at, at
@@ -73,6 +123,11 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     for last, (anchor, length) in _anchors().iter(text):
         at = last - length + 1
         if anchor == "digit":
+            if at - 2 >= done["account"] and text[at - 2 : at].isalpha() and not text[max(at - 3, 0) : at - 2].isalnum():
+                end = _iban_end(text, at - 2)
+                if end:
+                    spans.append((at - 2, end, "account"))
+                    done["account"] = end
             if at >= done["dotted"]:
                 chain = _DOTTED_CHAIN.match(text, at)
                 done["dotted"] = chain.end()
@@ -102,13 +157,10 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
             if login:
                 spans.append((at + length, login.end(), "login"))
         elif anchor == "account" and at >= done["account"]:
-            account = _IBAN.match(text, at + length)
-            # The number may run into a following word; the checksum tells where it ends.
-            for end in range(account.end(1), account.start(1) + 14, -1) if account else ():
-                if text[end - 1] != " " and _valid_iban(text[account.start(1) : end]):
-                    spans.append((account.start(1), end, "account"))
-                    done["account"] = end
-                    break
+            account = _cued_account(text, at + length)
+            if account:
+                spans.append((*account, "account"))
+                done["account"] = account[1]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
