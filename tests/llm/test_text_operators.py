@@ -148,6 +148,19 @@ def test_licence_phrases_match_a_word_by_word_search(spark):
     assert found[5]["labels"] == "apache-2.0"
 
 
+def test_licences_are_found_in_short_forms_and_with_words_dropped(spark):
+    texts = {
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Mozilla Public License, version 2.0": "mpl-2.0",
+        "Redistribution and use source and binary forms with without modification permitted": "bsd",
+        "Permission hereby granted, free of charge, to any person obtaining copy of software": "mit",
+        "an Apache helicopter with a license": "",
+    }
+    common = ["the license of the version 2 0 and use in or with any copy to this is under"] * 50
+    found = {r["doc_id"]: r["labels"] for r in licences.licences(table(spark, [*texts, *common])).collect()}
+    assert [found[i] for i in range(len(texts) + 1)] == [*texts.values(), ""]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")

@@ -3,7 +3,7 @@
 The index lists, for every word of the licence phrases, where it stands in
 which phrase. A document is looked up by the rarest words of the phrases
 only. Each hit gives the place where the phrase would start; the phrase is
-found where enough of its words stand at their relative positions, the
+found where enough of its words stand near their relative positions, the
 mandatory key phrase without a gap. All steps are Spark expressions on one
 row, so nothing but the word frequencies is shuffled.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tourlake.llm.frames import texts
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+MOST_SHIFT = 3
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -27,7 +28,9 @@ _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 class Notice:
     """A licence notice: its words, the key phrase among them, and the label it gives.
 
-    Of the other words, the share ``agreement`` (by rarity) must be in place.
+    The share ``agreement`` of the words (by rarity) must be in place. Those
+    outside the key phrase may be moved by ``MOST_SHIFT`` words, as others
+    before them are dropped or added.
     """
 
     label: str
@@ -52,8 +55,17 @@ BASE_NOTICES = (
     Notice("gpl", "general public license", "general public license"),
     Notice("reserved", "all rights reserved", "all rights reserved"),
 )
-#: Longer notices, found with some words changed.
+#: Short names of licences, found word by word.
+SHORT_FORMS = {
+    "apache-2.0": ("apache license 2 0", "apache license version 2 0", "apache license v2 0", "apache 2 0 license"),
+    "mit": ("mit license",),
+    "bsd": ("bsd license",),
+    "mpl-2.0": ("mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license v2 0", "mpl 2 0"),
+    "cc0": ("cc0 1 0",),
+}
+#: Longer notices, found with some words changed, and the short forms.
 NOTICES = (
+    *(Notice(label, form, form) for label, forms in SHORT_FORMS.items() for form in forms),
     Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
     Notice("mit", "released under the mit license", "mit license"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
@@ -93,7 +105,14 @@ def _matches(words: Column, notices: Sequence[Notice], idf: dict[str, float]) ->
     def verify(i: int, start: Column) -> Column:
         notice = notices[i]
         total = sum(idf[w] for w in notice.words)
-        in_place = [F.coalesce(F.get(words, start + p) == w, F.lit(False)) for p, w in enumerate(notice.words)]
+
+        def near(p: int, word: str) -> Column:
+            if p in notice.mandatory:
+                return F.coalesce(F.get(words, start + p) == word, F.lit(False))
+            low = F.greatest(start + (p - MOST_SHIFT), F.lit(0))
+            return F.array_contains(F.slice(words, low + 1, F.greatest(start + (p + MOST_SHIFT + 1) - low, F.lit(0))), word)
+
+        in_place = [near(p, w) for p, w in enumerate(notice.words)]
         score = sum((F.when(ok, idf[w]).otherwise(0.0) for ok, w in zip(in_place, notice.words, strict=True)), F.lit(0.0)) / total
         held = score >= notice.agreement
         for p in notice.mandatory:
