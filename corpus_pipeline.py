@@ -13,7 +13,7 @@ from tourlake.llm.frames import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without letters."""
+    """Store each document's language in ``lang``; drop null texts and texts without letters, which have none."""
     return language.drop_unidentified(docs, queries.language_profiles(spark, sf_dir))
 
 

@@ -179,6 +179,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r["lang_pred"] for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_identified_documents_carry_their_language(spark):
+    profiles = language.Profiles.of({"en": "the quick brown fox", "de": "der schnelle braune fuchs"})
+    docs = table(spark, ["the fox", "der fuchs", "12", None])
+    assert [(r["text"], r["lang"]) for r in language.drop_unidentified(docs, profiles).collect()] == [("the fox", "en"), ("der fuchs", "de")]
+    assert language.drop_unidentified(docs.drop("lang"), profiles).count() == 2
+
+
 def test_copies_of_a_text_count_once_in_training(spark):
     # Made-up texts: a small language with many copies of one long text.
     copied, others = "lorem ipsum " * 250, [f"dolor sit {'abcdefghij'[i % 10]} amet {i}" for i in range(30)]

@@ -13,10 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourlake.llm.frames import located, on_files, restored, stored, texts
+from tourlake.llm.frames import stored, texts, workers_can_import
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 300
@@ -154,8 +155,20 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     )
 
 
+def _identified(batches: Iterator[pa.RecordBatch], profiles: Profiles, text: int, lang: int | None) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = pa.array([profiles.predict(t or "")[0] for t in batch.column(text).to_pylist()], pa.string())
+        if lang is not None:
+            field = batch.schema.field(lang)
+            batch = batch.set_column(lang, field, found.cast(field.type))
+        yield batch.filter(pc.not_equal(found, UNDETERMINED))
+
+
 def drop_unidentified(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """``docs`` without the rows that have no language (null texts, texts without letters)."""
-    docs = on_files(docs)
-    rejected = identify(docs, profiles).where(F.col("lang_pred") == UNDETERMINED).select("file", "row")
-    return restored(located(docs).join(rejected, ["file", "row"], "left_anti"), docs.columns)
+    """``docs`` without the rows that have no language (null texts, texts without letters).
+
+    A column ``lang`` gets the language found in the text.
+    """
+    workers_can_import(docs.sparkSession)
+    lang = docs.columns.index("lang") if "lang" in docs.columns else None
+    return docs.mapInArrow(partial(_identified, profiles=profiles, text=docs.columns.index("text"), lang=lang), docs.schema)
