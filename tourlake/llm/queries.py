@@ -11,7 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourlake.llm import bpe, exact_dedup, language, licences, near_dedup, neighbours, packing, personal_data, secrets, toxicity
+from tourlake.llm import (
+    bpe,
+    divergence,
+    exact_dedup,
+    language,
+    licences,
+    near_dedup,
+    neighbours,
+    packing,
+    personal_data,
+    search,
+    secrets,
+    sharding,
+    toxicity,
+)
+from tourlake.llm.frames import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +94,30 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     classifier = toxicity.train(docs, labels, ~held_out(F.col("doc_id")))
     scored = toxicity.toxicity(docs, classifier)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    found = divergence.divergence(_table(spark, folder, "documents"))
+    return found.select("lang", "source", "part", "item", "value", "rank")
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Documents in shards of near equal bytes, by a slot map made for them."""
+    slot_map = sharding.SlotMap(spark, scratch_path(spark, "slot-map"))
+    found = sharding.sharded(_table(spark, folder, "documents"), slot_map, shards)
+    return found.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
