@@ -257,3 +257,9 @@ def test_every_value_assigned_to_a_credential_is_judged(spark):
 
 def test_vocabulary_folder_is_a_setting():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_examples_are_drawn_from_a_table_of_any_size(spark):
+    ids = spark.range(40_000_000).withColumnRenamed("id", "doc_id")
+    assert 5 <= toxicity._sampled(ids, 20).count() <= 45
+    assert toxicity._sampled(ids.limit(10), 20).count() == 10

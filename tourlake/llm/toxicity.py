@@ -78,9 +78,13 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sampled(rows: DataFrame, limit: int) -> DataFrame:
-    """About ``limit`` rows of distinct ids at most, drawn by a hash of the id."""
-    share = limit / max(rows.count(), 1)
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """About ``limit`` rows of distinct ids at most, drawn by a hash of the id.
+
+    The share of all 64-bit hashes that is drawn is exact, so it does not
+    fall to nothing in a table of any size.
+    """
+    drawn = (limit << 64) // max(rows.count(), 1) - (1 << 63)
+    return rows if drawn >= 1 << 63 else rows.where(F.xxhash64("doc_id") < drawn)
 
 
 def train(
@@ -92,7 +96,8 @@ def train(
     ``max_toxic`` confirmed and ``max_unlabelled`` other documents are used;
     the class prior comes from all usable labels. Words are features if they
     are far more or less common in toxic texts than in unlabelled ones.
-    Without confirmed examples every score is 0.
+    Without confirmed examples, as in an empty table, every score is 0.
+    Repeated rows count as one example each.
     """
     marked = labels.where(usable & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = marked.agg(F.avg("toxic")).first()[0] or 0.0
@@ -107,8 +112,10 @@ def train(
 
     n = dict(sample.groupBy("toxic").count().collect())
     n_toxic, n_others = n.get(1, 0), n.get(0, 0)
-    if not n_toxic or not n_others:
+    if not n_toxic:
         return Classifier({}, -40.0)
+    if not n_others:
+        raise RuntimeError("no document was drawn as an unlabelled example")
     seen = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         (F.sum("toxic") / n_toxic).alias("p"), (F.sum(1 - F.col("toxic")) / n_others).alias("q"), F.sum("toxic").alias("n")
     )
