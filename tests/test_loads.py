@@ -162,3 +162,44 @@ def test_raw_exports_conform(spark, data_root):
     from tourlake.sources.raw import schema_conformance
 
     assert schema_conformance(spark, f"{data_root}/sf0.01").where("NOT ok").count() == 0
+
+
+def test_a_load_writes_only_its_own_rows(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t")
+    table.publish(spark.range(10_000).select("id", F.lit("old").alias("state")))
+    changed = spark.createDataFrame([(3, "new", False), (10_000, "new", False), (7, None, True)], "id long, state string, _deleted boolean")
+    assert table.upsert(changed, "id") == 2
+    assert sum(1 for f in table.read().inputFiles() if "changes-00000002" in f) == sum(1 for f in table._latest(table._complete()[1:]).inputFiles())
+    rows = dict(table.read().collect())
+    assert len(rows) == 10_000 and 7 not in rows and {i for i, state in rows.items() if state == "new"} == {3, 10_000}
+    assert table.read(1).count() == 10_000 and dict(table.read(1).collect())[3] == "old"
+    assert sorted(r.id for r in table.changes(1).collect()) == [3, 7, 10_000] and table.changes(2).isEmpty() and table.changes(None) is None
+
+
+def test_changes_are_folded_without_changing_rows(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t")
+    table.publish(spark.range(50).select("id", F.lit(0).alias("n")))
+    for n in range(1, 6):
+        table.upsert(spark.range(n, 50, 7).select("id", F.lit(n).alias("n")), "id")
+    assert "folded" in {v.kind for v in table._complete()}
+    assert dict(table.read().collect()) == {i: max([n for n in range(1, 6) if i >= n and (i - n) % 7 == 0], default=0) for i in range(50)}
+    assert {r.id for r in table.changes(1).collect()} == {i for i in range(50) if any(i >= n and (i - n) % 7 == 0 for n in range(1, 6))}
+
+
+def test_tables_with_equal_buckets_are_joined_without_a_shuffle(spark, scratch):
+    from tourlake.sources.tables import Buckets
+
+    tables = [SnapshotTable(spark, f"{scratch}/{name}") for name in "ab"]
+    for table in tables:
+        table.publish(spark.range(2_000).select("id", (F.col("id") % 3 + 2019).cast("int").alias("year")), buckets=Buckets("id", 4, "year"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        joined = tables[0].read().join(tables[1].read().select("id"), "id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == 2_000
+    assert all("year=2019" in f for f in tables[0].read().where("year = 2019").inputFiles())

@@ -2,9 +2,8 @@
 
 A full refresh keeps the latest version of every key over all exported
 rows. An incremental load reads only rows changed at or after the target's
-high-water mark, keeps the latest version per key among them and upserts
-those into the target; each load is published as one complete snapshot. A
-booking version that arrives after the mark has passed it is never read by
+high-water mark, keeps the latest version per key among them and stores those
+beside the target's other rows; each load is published as a whole. A booking version that arrives after the mark has passed it is never read by
 later loads; ``missed_late_changes`` lists such versions and a full refresh
 applies them.
 """
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.functions import ntz_literal, utc_wall_clock
-from tourlake.operators.incremental import changed_since, high_water_mark, merge_upsert
+from tourlake.operators.incremental import changed_since, high_water_mark
 from tourlake.plans.staging import STG_RESERVATION, VersionedModel, reservation_versions
 from tourlake.settings import DEFAULT, Settings
 from tourlake.sources.tables import RunStamp, SnapshotTable
@@ -73,23 +72,16 @@ def incremental_load(
     stamp: RunStamp,
     s: Settings = DEFAULT,
 ) -> LoadResult:
-    """Load the rows changed since the target's mark and publish the upserted target.
+    """Load the rows changed since the target's mark, writing only those.
 
-    The mark is always recomputed from the newest published snapshot, so a
+    The mark is always recomputed from the newest published version, so a
     load that stopped before publishing is simply run again. Rows at the
     mark are read again and replace themselves, so a replay changes only
     the stamps. Untouched rows keep their stamps; the target's columns
     follow the model's.
     """
-    target = table.read()
-    delta, mark = incremental_delta(raw, model, target, s)
-    if target is not None:
-        # The upsert reads the change set twice (its keys for the anti join,
-        # its rows for the union); materialise it once in the shared
-        # checkpoint folder instead of extracting and deduplicating twice.
-        delta = delta.checkpoint(eager=True)
-    merged = merge_upsert(target, stamp.apply(delta), [model.key])
-    version = table.publish(merged, sort_by=[model.key])
+    delta, mark = incremental_delta(raw, model, table.read(), s)
+    version = table.upsert(stamp.apply(delta), model.key, sort_by=[model.key])
     return LoadResult(model.name, version, mark)
 
 

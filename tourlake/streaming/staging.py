@@ -7,8 +7,8 @@ keeps, per key, the greatest (change time, extraction time, row) seen so
 far; that state lives in the checkpoint, so the result does not depend on
 how rows are split into batches or in which order they arrive, and late
 versions are applied instead of missed. In update mode each micro-batch
-emits the keys it changed, and ``foreachBatch`` upserts them into the
-published staging table as a new snapshot. Replaying a batch after a
+emits the keys it changed, and ``foreachBatch`` stores just their rows as a new
+version of the staging table. Replaying a batch after a
 failure emits the same rows again, so the upsert is idempotent. The state
 holds one row per key, the size of the staging table itself, so no
 watermark bounds it; the RocksDB state store keeps it off the heap.
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tourlake.operators.incremental import merge_upsert
 from tourlake.plans.staging import CHANGED, EXTRACTED, VersionedModel
 from tourlake.schemas import RAW_SCHEMAS
 from tourlake.settings import DEFAULT, Settings
@@ -60,14 +59,11 @@ def start_staging_stream(
     stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch twice (keys and rows). Materialising it
-        # in the shared checkpoint folder keeps the stateful aggregate from
-        # running twice for one batch.
+        # Whether the batch is empty is known only once it is computed. Storing it in the
+        # shared checkpoint folder keeps the stateful aggregate from running twice.
         changed = batch.checkpoint(eager=True)
-        if changed.isEmpty():
-            return  # nothing changed: keep the published snapshot as it is
-        stamped = RunStamp.new().apply(changed)
-        table.publish(merge_upsert(table.read(), stamped, [model.key]), sort_by=[model.key])
+        if not changed.isEmpty():
+            table.upsert(RunStamp.new().apply(changed), model.key, sort_by=[model.key])
 
     writer = (
         current_rows(stream, model, s)
