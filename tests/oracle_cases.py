@@ -40,6 +40,7 @@ CASES = {
     "missed_late_changes": (jobs.missed_late_changes, SS.MISSED_LATE_CHANGES_SQL),
     "nightly_refresh": (jobs.nightly_refresh, FS.NIGHTLY_REFRESH_SQL),
     "build_all_models": (jobs.build_all_models, FS.BUILD_ALL_MODELS_SQL),
+    "update_report_counts": (jobs.update_report_counts, FS.UPDATE_REPORT_COUNTS_SQL),
     "conversion_by_year": (jobs.conversion_by_year, RS.CONVERSION_BY_YEAR_SQL),
     "stage_reach_by_year": (jobs.stage_reach_by_year, RS.STAGE_REACH_BY_YEAR_SQL),
     "conversion_by_channel": (jobs.conversion_by_channel, RS.CONVERSION_BY_CHANNEL_SQL),

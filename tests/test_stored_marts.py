@@ -1,11 +1,16 @@
 """Jobs on stored marts: funnel updates, reports and the model catalogue."""
 
 from tests.compare import STAMPS, compare, duck
+from tests.rows import d, raw, ts
 from tourlake import jobs
 from tourlake.plans.builds import MODEL_ORDER
-from tourlake.plans.funnel import update_funnel
 from tourlake.plans.funnel_sql import NIGHTLY_REFRESH_SQL
-from tourlake.plans.report_book import REPORT_KEYS
+from tourlake.plans.loads import incremental_load
+from tourlake.plans.report_book import REPORT_KEYS, as_measures
+from tourlake.plans.staging import VERSIONED_MODELS, stg_trip, stg_tripphase
+from tourlake.plans.trips import trip_product_steps
+from tourlake.plans.updates import COUNTED_BY, booking_counts, update_counts, update_funnel, update_parties
+from tourlake.sources.seed import CutoffRules
 from tourlake.sources.tables import RunStamp, Warehouse
 
 
@@ -28,7 +33,8 @@ def test_funnel_update_replaces_only_changed_reservations(spark, data_root, tmp_
         assert row.old_finalstage == before.get(i, {}).get("finalstage") and row.new_finalstage == after.get(i, {}).get("finalstage")
     assert all(before[i] == after[i] for i in set(before) - differing)  # stamps included
 
-    again = update_funnel(fact, fact.read().drop(*STAMPS), RunStamp.new())
+    lake = jobs.Lake(spark, root)
+    again = update_funnel(Warehouse(spark, str(tmp_path)), lake.stg("stg_trip"), lake.product_steps(), lake.rules(), RunStamp.new())
     assert again.isEmpty() and fact.versions() == [1, 2]
 
 
@@ -73,3 +79,61 @@ def test_funnel_files_hold_separate_dates(spark, tmp_path):
     spans = table.read().groupBy(F.input_file_name()).agg(F.min(F.struct("d", "id")).alias("a"), F.max(F.struct("d", "id")).alias("b"))
     spans = sorted((tuple(r.a), tuple(r.b)) for r in spans.collect())
     assert len(spans) > 1 and all(x[1] < y[0] for x, y in zip(spans, spans[1:]))
+
+
+def test_reports_from_updated_counts_equal_those_of_a_full_refresh(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.01"
+    counts = jobs.update_report_counts(spark, root, str(tmp_path / "updated"))
+    wh = Warehouse(spark, str(tmp_path / "updated"))
+    assert wh.table("report_counts")._complete()[0].kind == "snapshot" and len(wh.table("report_counts").versions()) > 1
+    afresh = booking_counts(wh.read("fct_reservation_funnel"), wh.read("dim_passengergroup"))
+    assert counts.exceptAll(afresh).isEmpty() and afresh.exceptAll(counts).isEmpty()
+
+    cells = {tuple(r)[:4]: r.value for r in jobs.nightly_reports(spark, root, str(tmp_path / "full")).collect()}
+    for name in REPORT_KEYS:
+        stored = wh.read(f"report_{name}").drop(*STAMPS)
+        assert {tuple(r)[:4]: r.value for r in as_measures(stored, name).collect()} == {k: v for k, v in cells.items() if k[0] == name}
+
+
+def test_updates_work_out_only_what_a_load_changed(spark, tmp_path):
+    """Made-up bookings: one confirmed later, one whose passenger moves to another, one whose person gets a birth date."""
+    at = {"createtime": ts("2024-01-01 08:00:00"), "extractedat": ts("2024-01-02 00:00:00")}
+    booking = dict(at, status="Draft", tripid=1, departuredate=d("2024-05-01"), firstundecidedreservationview="PassengerInfo", modifytime=ts("2024-01-01 09:00:00"))
+    day2 = {"modifytime": ts("2024-01-03 09:00:00")}
+    tables = {
+        "reservation": [dict(booking, id=i) for i in range(200)],
+        "passenger": [dict(at, id=i, reservationid=i, personid=i) for i in range(200)],
+        "person": [dict(at, id=i) for i in range(200)],
+        "trip": [dict(id=1, name="A"), dict(id=2, name="B")],
+        "tripphase": [dict(id=1, tripid=1, index=0, type="Ship")],
+        "reconfigured_trips": [],
+    }
+    changed = {
+        "reservation": [dict(booking, id=5, status="Confirmed", **day2)],
+        "passenger": [dict(at, id=7, reservationid=8, personid=7, **day2)],
+        "person": [dict(at, id=9, dateofbirth=ts("1950-03-01 00:00:00"), **day2)],
+    }
+    wh = Warehouse(spark, str(tmp_path))
+
+    def update(rows, **trip_names):
+        stamp = RunStamp.new()
+        for name, model in VERSIONED_MODELS.items():
+            incremental_load(raw(spark, model.source, rows[model.source]), model, wh.table(name), stamp)
+        trip = stg_trip(raw(spark, "trip", tables["trip"])).replace(trip_names, subset=["name"])
+        steps = trip_product_steps(stg_tripphase(raw(spark, "tripphase", tables["tripphase"])))
+        rules = CutoffRules.from_rules(raw(spark, "reconfigured_trips", []))
+        return update_funnel(wh, trip, steps, rules, stamp), update_parties(wh, stamp), update_counts(wh, stamp)
+
+    update(tables)
+    funnel, parties, counts = update(changed)
+    assert [(r.reservationid, r.change) for r in funnel.collect()] == [(5, "updated")]
+    assert {r.reservationid: (r.old and r.old.numpassengers, r.new and r.new.numpassengers) for r in parties.collect()} == {7: (1, None), 8: (1, 2), 9: (1, 1)}
+    assert wh.table("fct_reservation_funnel").changes(1).count() == 1
+    found = {(r.finalstage, r.groupcategory, r.adultagecategory): r.reservations for r in counts.collect()}
+    assert found == {
+        ("Confirmed", "AdultSolo", None): 1, ("PassengerInfo", None, None): 1, ("PassengerInfo", "AdultCouple", None): 1,
+        ("PassengerInfo", "AdultSolo", "Pensioner"): 1, ("PassengerInfo", "AdultSolo", None): 196,
+    }
+    # A renamed trip changes all its reservations, though none of them was loaded.
+    funnel, _, _ = update({name: [] for name in ("reservation", "passenger", "person")}, A="A2")
+    assert funnel.count() == 200 and wh.read("fct_reservation_funnel").where("tripname = 'A2'").count() == 200

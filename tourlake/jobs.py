@@ -21,7 +21,7 @@ from tourlake.plans import customers
 from tourlake.plans import reports as R
 from tourlake.plans.builds import build_all, build_summary, load_versioned, nightly_refresh as _nightly
 from tourlake.plans.catalog import publish_models
-from tourlake.plans.funnel import FUNNEL_ORDER, reservation_funnel, update_funnel
+from tourlake.plans.funnel import FUNNEL_ORDER, reservation_funnel
 from tourlake.plans.loads import (
     full_refresh,
     incremental_extract,
@@ -35,6 +35,7 @@ from tourlake.plans.report_book import make_reports
 from tourlake.plans.staging import CATALOGUE_MODELS, STG_PASSENGER, STG_PERSON, STG_RESERVATION, VERSIONED_MODELS, VersionedModel
 from tourlake.plans.suites import SUITES
 from tourlake.plans import trips as T
+from tourlake.plans.updates import update_counts, update_funnel, update_parties
 from tourlake.settings import DEFAULT, TRIP_TYPES, Settings
 from tourlake.sources.raw import assert_conforms, raw_path, read_raw, schema_conformance, stream_source_path
 from tourlake.sources.seed import CutoffRules
@@ -388,7 +389,8 @@ def nightly_reports(spark, root, warehouse=None, cutoff: datetime = DEFAULT_CUTO
     """The scheduled refresh, then every report made from the marts it stored; one row per report cell."""
     wh = _warehouse(spark, warehouse, "nightly-reports")
     nightly_refresh(spark, root, wh.root, cutoff, s)
-    return make_reports(wh, RunStamp.new(), s)
+    stamp = RunStamp.new()
+    return make_reports(wh, update_counts(wh, stamp), stamp, s)
 
 
 def model_catalog(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
@@ -406,13 +408,29 @@ def incremental_reservation_funnel(
     for visible_before in (cutoff, None):
         stamp = RunStamp.new()
         incremental_load(visible_at(lake.raw("reservation"), visible_before), STG_RESERVATION, staged, stamp, s)
-        funnel = reservation_funnel(
-            staged.read(), lake.stg("stg_trip"), lake.product_steps(), lake.rules(), s, hot_trips=lake.hot_trips()
-        )
-        changes = update_funnel(wh.table("fct_reservation_funnel"), funnel, stamp)
+        changes = update_funnel(wh, lake.stg("stg_trip"), lake.product_steps(), lake.rules(), stamp, s)
     return changes
 
 
+def update_report_counts(spark, root, warehouse=None, cutoff: datetime = DEFAULT_CUTOFF, s: Settings = DEFAULT) -> DataFrame:
+    """Update the marts and the bookings' counts after each of the two replayed loads, then the reports.
+
+    Returns the counts: every report is made from them and the trip dimension.
+    """
+    assert_conforms(spark, root)
+    wh = _warehouse(spark, warehouse, "report-counts")
+    lake = Lake(spark, root, s)
+    for visible_before in (cutoff, None):
+        stamp = RunStamp.new()
+        load_versioned(spark, root, wh, stamp, s, visible_before)
+        update_funnel(wh, lake.stg("stg_trip"), lake.product_steps(), lake.rules(), stamp, s)
+        update_parties(wh, stamp, s)
+        counts = update_counts(wh, stamp)
+    wh.table("dim_trip").publish(stamp.apply(lake.dim_trip()), sort_by=["tripid"])
+    make_reports(wh, counts, stamp, s)
+    return counts
+
+
 # Data checks.
 
 

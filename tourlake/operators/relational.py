@@ -48,11 +48,17 @@ def map_values(c, mapping: Sequence[tuple[str, object]], default) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def year_counts(year_col: str, years: Sequence[int], extra: dict[str, Column] | None = None) -> list[Column]:
+def number_of(df: DataFrame, condition: Column | None = None, weight: str = "reservations") -> Column:
+    """How many of ``df``'s rows satisfy a condition; rows that are counts themselves add their ``weight``."""
+    each = F.col(weight) if weight in df.columns else F.lit(1)
+    return F.sum(each if condition is None else F.when(condition, each).otherwise(0))
+
+
+def year_counts(df: DataFrame, year_col: str, years: Sequence[int], extra: dict[str, Column] | None = None) -> list[Column]:
     """``res_<year>`` per year, plus ``<name>_<year>`` for each extra predicate."""
-    aggs = [F.count_if(F.col(year_col) == F.lit(y)).alias(f"res_{y}") for y in years]
+    aggs = [number_of(df, F.col(year_col) == F.lit(y)).alias(f"res_{y}") for y in years]
     for name, condition in (extra or {}).items():
-        aggs += [F.count_if((F.col(year_col) == F.lit(y)) & condition).alias(f"{name}_{y}") for y in years]
+        aggs += [number_of(df, (F.col(year_col) == F.lit(y)) & condition).alias(f"{name}_{y}") for y in years]
     return aggs
 
 

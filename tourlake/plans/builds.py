@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tourlake.operators.checks import run_suite
-from tourlake.plans.funnel import FUNNEL_ORDER, reservation_funnel
+from tourlake.plans.funnel import reservation_funnel
 from tourlake.plans.loads import full_refresh, incremental_load, visible_at
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
 from tourlake.plans.staging import CATALOGUE_MODELS, VERSIONED_MODELS
 from tourlake.plans.suites import SUITES
 from tourlake.plans.trips import dim_trip, trip_models
+from tourlake.plans.updates import mart_buckets
 from tourlake.settings import DEFAULT, Settings
 from tourlake.sources.raw import assert_conforms, read_raw
 from tourlake.sources.seed import CutoffRules
@@ -66,13 +67,11 @@ SORT_KEYS = {
     "stg_triptype": ["tripid"],
     "int_travelstephierarchy": ["travelstepid"],
     "int_tripproductstep": ["tripid", "productstepindex"],
-    "fct_reservation_funnel": FUNNEL_ORDER,
-    "dim_passengergroup": ["departureyear", "reservationid"],
     "dim_trip": ["tripid"],
 }
 
-# Reports read the funnel by departure date, so its files hold separate dates.
-SPREAD = ("fct_reservation_funnel",)
+# Reports join these two by reservation and filter them by departure year.
+BUCKETED = ("fct_reservation_funnel", "dim_passengergroup")
 
 
 @dataclass
@@ -87,10 +86,10 @@ class BuildResult:
     computed: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _store(wh: Warehouse, name: str, df: DataFrame, stamp: RunStamp | None) -> DataFrame:
-    table = wh.table(name)
-    table.publish(stamp.apply(df) if stamp else df, sort_by=SORT_KEYS.get(name), spread=name in SPREAD)
-    return table.read()
+def _store(wh: Warehouse, name: str, df: DataFrame, stamp: RunStamp | None, s: Settings = DEFAULT) -> DataFrame:
+    table, rows = wh.table(name), stamp.apply(df) if stamp else df
+    table.publish(rows, sort_by=SORT_KEYS.get(name), buckets=mart_buckets(s) if name in BUCKETED else None)
+    return table.read().select(rows.columns)
 
 
 def _without_stamps(df: DataFrame) -> DataFrame:
@@ -125,8 +124,9 @@ def build_downstream(
 
     rules = CutoffRules.from_rules(read_raw(spark, raw_root, "reconfigured_trips"))
     funnel = reservation_funnel(stg["stg_reservation"], stg["stg_trip"], tables["int_tripproductstep"], rules, s)
-    tables["fct_reservation_funnel"] = _store(wh, "fct_reservation_funnel", funnel, stamp)
-    tables["dim_passengergroup"] = _store(wh, "dim_passengergroup", passenger_group(computed["int_reservationpassengerbio"], s), stamp)
+    tables["fct_reservation_funnel"] = _store(wh, "fct_reservation_funnel", funnel, stamp, s)
+    parties = passenger_group(computed["int_reservationpassengerbio"], s)
+    tables["dim_passengergroup"] = _store(wh, "dim_passengergroup", parties, stamp, s)
     dim = dim_trip(
         stg["stg_trip"],
         trips["int_triptypepriority"],

@@ -16,7 +16,6 @@ from tourlake.functions import date_parts
 from tourlake.operators.relational import hot_keys, salted_join
 from tourlake.settings import DEFAULT, Settings
 from tourlake.sources.seed import CutoffRules
-from tourlake.sources.tables import RunStamp, SnapshotTable
 
 FUNNEL_ORDER = ["departuredate", "reservationid"]
 
@@ -135,32 +134,3 @@ def reservation_funnel(
         (F.col("finalstage") == F.lit(CONFIRMED)).alias("is_confirmed"),
     )
 
-
-def update_funnel(table: SnapshotTable, fresh: DataFrame, stamp: RunStamp) -> DataFrame:
-    """Bring the stored funnel fact to the state of ``fresh`` and return what changed.
-
-    Only reservations whose row differs are replaced, added or removed; the
-    others keep their earlier stamps. The result is published as one
-    snapshot, or not at all if nothing changed. Returns one row per changed
-    reservation with its stage and progress before and after.
-    """
-    stored = table.read()
-    if stored is None:
-        stored = stamp.apply(fresh).limit(0)
-    old = stored.select("reservationid", F.struct(*fresh.columns).alias("old"))
-    new = fresh.select("reservationid", F.struct(*fresh.columns).alias("new"))
-    compared = old.join(new, "reservationid", "full")
-    changes = compared.where(~F.col("old").eqNullSafe(F.col("new"))).checkpoint(eager=True)
-    if not table.exists() or not changes.isEmpty():
-        untouched = stored.join(changes.select("reservationid"), "reservationid", "left_anti")
-        current = stamp.apply(changes.where("new IS NOT NULL").select("new.*"))
-        table.publish(untouched.unionByName(current), sort_by=FUNNEL_ORDER, spread=True)
-    kind = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
-    return changes.select(
-        "reservationid",
-        kind.alias("change"),
-        F.col("old.finalstage").alias("old_finalstage"),
-        F.col("new.finalstage").alias("new_finalstage"),
-        F.col("old.funnel_progress").alias("old_funnel_progress"),
-        F.col("new.funnel_progress").alias("new_funnel_progress"),
-    )

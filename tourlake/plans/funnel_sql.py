@@ -1,6 +1,13 @@
 """Reference SQL (DuckDB) for the passenger models and the funnel fact."""
 
-from tourlake.plans.staging_sql import STG_PASSENGER_CTE, STG_PERSON_CTE, STG_RESERVATION_CTE, with_ctes
+from tourlake.plans.staging_sql import (
+    LOAD_STG_PASSENGER_SQL,
+    LOAD_STG_PERSON_SQL,
+    STG_PASSENGER_CTE,
+    STG_PERSON_CTE,
+    STG_RESERVATION_CTE,
+    with_ctes,
+)
 from tourlake.plans.trips_sql import TRIP_CTES
 
 RESERVATION_PASSENGER_BIO_CTE = """
@@ -171,6 +178,19 @@ NIGHTLY_REFRESH_SQL = (
     + "SELECT * FROM fct_reservation_funnel"
 )
 
+UPDATE_REPORT_COUNTS_SQL = (
+    with_ctes(
+        LOADED_RESERVATION_CTE,
+        f"stg_passenger AS ({LOAD_STG_PASSENGER_SQL})",
+        f"stg_person AS ({LOAD_STG_PERSON_SQL})",
+        *[c for c in ALL_CTES if c not in (STG_RESERVATION_CTE, STG_PASSENGER_CTE, STG_PERSON_CTE)],
+    )
+    + """SELECT departuredate, tripid, finalstage, abandonproductsteptype, coalesce(funnel_progress > 0, false) AS pastdeparture,
+       groupcategory, adultagecategory, allagesknown, count(*) AS reservations
+FROM fct_reservation_funnel LEFT JOIN dim_passengergroup USING (reservationid)
+GROUP BY ALL"""
+)
+
 _STORED = {
     "stg_reservation", "stg_passenger", "stg_person", "stg_trip", "stg_tripphase", "stg_travelstep",
     "stg_tripdestination", "stg_triptype", "int_travelstephierarchy", "int_tripproductstep",

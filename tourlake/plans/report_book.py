@@ -33,8 +33,8 @@ def as_measures(report: DataFrame, name: str) -> DataFrame:
     return report.select(F.lit(name).alias("report"), labels[0].alias("key1"), labels[1].alias("key2"), F.inline(F.array(*cells)))
 
 
-def make_reports(wh: Warehouse, stamp: RunStamp, s: Settings = DEFAULT) -> DataFrame:
-    """Make every report from the warehouse's stored marts, store each, and return all their cells.
+def make_reports(wh: Warehouse, counts: DataFrame, stamp: RunStamp, s: Settings = DEFAULT) -> DataFrame:
+    """Make every report from the bookings' counts and the stored trip dimension, store each, and return all their cells.
 
     Counts that several reports share are stored first and read by each.
     """
@@ -44,9 +44,9 @@ def make_reports(wh: Warehouse, stamp: RunStamp, s: Settings = DEFAULT) -> DataF
         table.publish(stamp.apply(df))
         return table.read().drop("loaded_at", "run_id")
 
-    funnel, parties, trips = (wh.read(name) for name in ("fct_reservation_funnel", "dim_passengergroup", "dim_trip"))
+    funnel, trips = counts.withColumn("departureyear", F.year("departuredate")), wh.read("dim_trip")
     by_structure = kept("abandonment_by_structure", R.abandonment_by_structure(funnel, trips, s))
-    base = kept("segment_base", R.segment_base(funnel, parties, s))
+    base = R.counted_segments(funnel, s)
     by_destination = kept("segment_by_destination", R.segment_by_destination(base, trips, s))
     change = R.segment_destination_change(by_destination, s)
     reports = {

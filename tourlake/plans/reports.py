@@ -4,7 +4,8 @@ Each report returns the table behind one chart:
 conversion per departure year, where abandoned reservations stopped, the
 step shares per trip structure, and how party segments and destinations
 changed between two departure years. Inputs are the funnel fact, the party
-dimension and the trip dimension. Every report filters by departure date
+dimension and the trip dimension. In place of the fact, most reports also take
+counts of its rows, with their number in ``reservations``. Every report filters by departure date
 first, and every aggregate is a grouped count or sum that Spark combines on
 the map side, so a few small rows cross the shuffle per task.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tourlake.functions import fallback_label, ratio_pct
-from tourlake.operators.relational import top_k_with_others, year_counts
+from tourlake.operators.relational import number_of, top_k_with_others, year_counts
 from tourlake.settings import DEFAULT, OTHER_PARTY, PARTY_CATEGORIES, PRODUCT_STEP_TYPES, RESERVATION_VIEWS, Settings
 
 
@@ -41,7 +42,7 @@ def _drop_stamps(df: DataFrame) -> DataFrame:
 def conversion_by_year(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Started and confirmed reservations and the confirmed percentage per departure year."""
     counts = _in_period(funnel, s, years=False).groupBy("departureyear").agg(
-        F.count(F.lit(1)).alias("total_reservations"), F.count_if(_confirmed()).alias("confirmed")
+        number_of(funnel).alias("total_reservations"), number_of(funnel, _confirmed()).alias("confirmed")
     )
     return counts.withColumn(
         "confirmed_pct", F.coalesce(ratio_pct("confirmed", "total_reservations"), F.lit(0.0))
@@ -51,7 +52,7 @@ def conversion_by_year(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 def abandonment_by_stage(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Unconfirmed reservations of the compared years by the stage where they stopped."""
     kept = _in_period(funnel, s, years=True).where(F.col("finalstage").isNotNull() & ~_confirmed())
-    return kept.groupBy("departureyear", "finalstage").agg(F.count(F.lit(1)).alias("count"))
+    return kept.groupBy("departureyear", "finalstage").agg(number_of(funnel).alias("count"))
 
 
 def _shares_per_year(counts: DataFrame, label: str, domain, order_col: str, extra: tuple = ()) -> DataFrame:
@@ -91,7 +92,7 @@ def abandonment_stage_share(by_stage: DataFrame) -> DataFrame:
 def abandonment_by_step(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """All reservations of the compared years by abandoned step, NULL included."""
     kept = _in_period(funnel, s, years=True)
-    return kept.groupBy("departureyear", "abandonproductsteptype").agg(F.count(F.lit(1)).alias("count"))
+    return kept.groupBy("departureyear", "abandonproductsteptype").agg(number_of(funnel).alias("count"))
 
 
 def step_share(by_step: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def abandonment_by_structure(funnel: DataFrame, trips: DataFrame, s: Settings =
     per_trip = (
         _in_period(funnel, s, years=True)
         .groupBy("tripid", "departureyear", "abandonproductsteptype")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(number_of(funnel).alias("n"))
     )
     joined = per_trip.join(structure, "tripid", "inner")
     return joined.groupBy(
@@ -174,31 +175,37 @@ def cohort_with_flights(by_structure: DataFrame) -> DataFrame:
 def segment_base(funnel: DataFrame, groups: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Reservations of the compared years that got past the departure step, with their party.
 
-    Both inputs are filtered to the compared years before the join.
+    Both inputs are filtered to the compared years before the join. A
+    party's departure year is that of its reservation, so the join needs no
+    more than the reservation, by which both tables are stored.
     """
     f = _drop_stamps(_in_period(funnel, s, years=True)).where(F.col("funnel_progress") > 0)
-    g = _drop_stamps(groups).where(F.col("departureyear").isin(*s.compared_years))
-    joined = f.join(g, ["reservationid", "departureyear"], "inner")
+    g = _drop_stamps(groups).where(F.col("departureyear").isin(*s.compared_years)).drop("departureyear")
     rest_f = [c for c in f.columns if c not in ("reservationid", "departureyear")]
-    rest_g = [c for c in g.columns if c not in ("reservationid", "departureyear")]
-    return joined.select("reservationid", "departureyear", *rest_f, *rest_g)
+    rest_g = [c for c in g.columns if c != "reservationid"]
+    return f.join(g, "reservationid", "inner").select("reservationid", "departureyear", *rest_f, *rest_g)
+
+
+def counted_segments(counts: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """``segment_base`` for counts of bookings: those of reservations that it would keep."""
+    return _in_period(counts, s, years=True).where(F.col("pastdeparture") & F.col("groupcategory").isNotNull())
 
 
-def _year_measures(s: Settings, with_ages: bool) -> list[Column]:
+def _year_measures(base: DataFrame, s: Settings, with_ages: bool) -> list[Column]:
     extra = {"confirmed": _confirmed()}
     if with_ages:
         extra = {"ages": F.col("allagesknown"), "confirmed": _confirmed()}
-    return year_counts("departureyear", s.compared_years, extra)
+    return year_counts(base, "departureyear", s.compared_years, extra)
 
 
 def segment_by_group(base: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Started and confirmed reservations per compared year for each party category."""
-    return base.groupBy("groupcategory").agg(*_year_measures(s, with_ages=False))
+    return base.groupBy("groupcategory").agg(*_year_measures(base, s, with_ages=False))
 
 
 def segment_by_group_age(base: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """As ``segment_by_group``, also by adult age category, for parties with every age known."""
-    return base.where(F.col("allagesknown")).groupBy("groupcategory", "adultagecategory").agg(*_year_measures(s, with_ages=False))
+    return base.where(F.col("allagesknown")).groupBy("groupcategory", "adultagecategory").agg(*_year_measures(base, s, with_ages=False))
 
 
 def segment_by_destination(base: DataFrame, trips: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -208,11 +215,10 @@ def segment_by_destination(base: DataFrame, trips: DataFrame, s: Settings = DEFA
     else the prefix and the trip type. The base rows are first counted per
     trip and segment, so a trip holding a large share of the bookings is
     reduced on the map side before the join to the trip dimension; the
-    counts are then summed by label.
+    counts are then summed by label. Trips without a name are left out.
     """
-    t = trips.select(
+    t = trips.where(F.col("tripname").isNotNull()).select(
         "tripid",
-        "tripname",
         "definingtype",
         "destinationcityname",
         "destinationcountryname",
@@ -222,11 +228,11 @@ def segment_by_destination(base: DataFrame, trips: DataFrame, s: Settings = DEFA
     )
     per_trip = (
         base.where(F.col("groupcategory") != F.lit(OTHER_PARTY))
-        .groupBy("tripid", "tripname", "groupcategory", "adultagecategory")
-        .agg(*_year_measures(s, with_ages=True))
+        .groupBy("tripid", "groupcategory", "adultagecategory")
+        .agg(*_year_measures(base, s, with_ages=True))
     )
-    measures = [c for c in per_trip.columns if c not in ("tripid", "tripname", "groupcategory", "adultagecategory")]
-    joined = per_trip.join(t, ["tripid", "tripname"], "inner").withColumn(
+    measures = [c for c in per_trip.columns if c not in ("tripid", "groupcategory", "adultagecategory")]
+    joined = per_trip.join(t, "tripid", "inner").withColumn(
         "destination",
         fallback_label("destinationcityname", s.others_prefix, "destinationcountryname", "definingtype"),
     )

@@ -100,6 +100,9 @@ class Settings:
     hot_key_share: float = 0.01
     hot_key_buckets: int = 64
 
+    # Buckets of the stored funnel and party dimension; about 1 GB each suits joins between them.
+    reservation_buckets: int = 16
+
     @property
     def earlier_year(self) -> int:
         return self.compared_years[0]

@@ -279,8 +279,8 @@ class Warehouse:
     def table(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/{name}")
 
-    def read(self, name: str) -> DataFrame | None:
-        return self.table(name).read()
+    def read(self, name: str, version: int | None = None) -> DataFrame | None:
+        return self.table(name).read(version)
 
     @classmethod
     def in_checkpoint_dir(cls, spark: SparkSession, label: str) -> "Warehouse":
