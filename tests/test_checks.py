@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tourlake.operators import checks as C
-from tourlake.operators.checks import Check, run_suite
+from tourlake.operators.checks import Check, failing_rows, run_suite
+from tourlake.plans.suites import SUITES
 
 
 def test_each_check_catches_a_planted_fault(spark):
@@ -52,3 +54,49 @@ def test_suite_reports_each_check(spark):
     assert report["not_constant(t)"].passed
     assert report["unique(id)"].passed and report["small_ids"].passed
     assert report["equal_rowcount(*)"].failures == 1
+
+
+def test_failing_rows_are_named_with_their_check(spark):
+    parent = spark.createDataFrame([(1,), (2,)], "id bigint")
+    child = spark.createDataFrame([(1, 1, "a"), (1, 3, None), (3, None, "b"), (4, 2, None), (5, 2, None)], "id bigint, pid bigint, t string")
+    checks = [
+        Check("child", "not_null", "pid"),
+        Check("child", "accepted_values", "t", values=("a",)),
+        Check("child", "unique", "id"),
+        Check("child", "unique_combination", columns=("pid", "t")),
+        Check("child", "relationships", "pid", other="parent", other_column="id"),
+        Check("child", "not_constant", "t"),
+    ]
+    found = {}
+    for r in failing_rows(checks, {"child": child, "parent": parent}).collect():
+        found.setdefault(r.check_name, []).append(r.failed_row)
+    assert found == {
+        "not_null(pid)": ['{"id":3,"pid":null,"t":"b"}'],
+        "accepted_values(t)": ['{"id":3,"pid":null,"t":"b"}'],
+        "unique(id)": ['{"id":1,"pid":1,"t":"a"}', '{"id":1,"pid":3,"t":null}'],
+        "unique_combination(pid,t)": ['{"id":4,"pid":2,"t":null}', '{"id":5,"pid":2,"t":null}'],
+        "relationships(pid)": ['{"id":1,"pid":3,"t":null}'],
+    }
+
+
+@pytest.mark.parametrize(
+    ("suite", "model", "schema", "rows", "failures"),
+    [
+        ("staging", "stg_triptype", "tripid bigint, type string", [(1, "Tour"), (1, "Tour"), (2, "Safari")],
+         {"accepted_values(type)": 1, "unique_combination(tripid,type)": 1}),
+        ("intermediate", "int_tripphasecounts",
+         "tripid bigint, tripnumshipphases int, tripnumhotelphases int, tripnumflightphases int, tripnumbusphases int,"
+         " tripnumduringstayservicephases int, tripnumphases int",
+         [(1, 1, 0, 2, 0, 0, 3), (2, 1, 0, 0, 0, 0, 2), (3, 0, 0, 3, 0, 0, 3)],
+         {"phase_types_add_up": 1, "accepted_range(tripnumflightphases)": 1}),
+        ("mart", "fct_reservation_funnel",
+         "reservationid bigint, tripid bigint, finalstage string, abandonproductsteptype string, abandonproductstepindex int,"
+         " totalproductsteps int, is_confirmed boolean, funnel_progress double",
+         [(1, 1, "ProductSelection", None, 0, 3, False, 0.0), (2, 1, "Confirmed", "hotel", None, None, True, 1.0), (3, 1, None, None, None, None, None, None)],
+         {"not_null(abandonproductsteptype)": 1, "product_step_only_where_selection_stopped": 1}),
+    ],
+)
+def test_declared_checks_find_a_planted_fault(spark, suite, model, schema, rows, failures):
+    checks = [c for c in SUITES[suite]() if c.model == model and c.other is None]
+    report = run_suite(checks, {model: spark.createDataFrame(rows, schema)}).where("NOT passed")
+    assert {r.check_name: r.failures for r in report.collect()} == failures

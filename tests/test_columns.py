@@ -1,5 +1,6 @@
 from datetime import date
 
+from tourlake.functions import json_fields
 from tourlake.functions import age_years, fallback_label, has_text, local_date, local_month, normalize_case
 from tourlake.plans.staging import person_versions
 from tests.rows import raw, ts
@@ -66,3 +67,11 @@ def test_person_minimisation_and_json(spark):
     assert (out[4].city, out[4].hasclubone, out[4].hascustomeraccount) == (None, True, True)
     assert "extraprops" not in person_versions(raw(spark, "person", rows)).columns
     assert "dateofbirth" not in person_versions(raw(spark, "person", rows)).columns
+
+
+def test_text_around_a_json_object_makes_it_invalid(spark):
+    texts = ['{"city":"x"}', ' {"city":"x"} ', '{"city":"x","whole":1}', '{"city":"x"} junk}', '{"city":"x"} {"a":1}', '{"city":"x"},"z":{"b":1}',
+             '{"city":"x"}] junk}', '{"city":"x"}} j}', '{"city":"x"},{"city":"y"}', '{"city":"x"},"whole":true}', '[{"city":"x"}]', '{"city":"x"', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.select("i", json_fields("t", ["city"])["city"].alias("city")).where("city IS NOT NULL").collect()
+    assert sorted(r.i for r in found) == [0, 1, 2]

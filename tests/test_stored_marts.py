@@ -94,6 +94,19 @@ def test_reports_from_updated_counts_equal_those_of_a_full_refresh(spark, data_r
         stored = wh.read(f"report_{name}").drop(*STAMPS)
         assert {tuple(r)[:4]: r.value for r in as_measures(stored, name).collect()} == {k: v for k, v in cells.items() if k[0] == name}
 
+    # Single reports read what is stored: there are no exports in the folder they are given.
+    for name in ("conversion_by_year", "cohort_ship_only", "segment_by_group_age", "segment_change_matrix"):
+        report = getattr(jobs, name)(spark, "no-exports", warehouse=wh.root)
+        assert {tuple(r)[:4]: r.value for r in as_measures(report, name).collect()} == {k: v for k, v in cells.items() if k[0] == name}
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = jobs.segment_base(spark, "no-exports", warehouse=str(tmp_path / "full"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
 
 def test_updates_work_out_only_what_a_load_changed(spark, tmp_path):
     """Made-up bookings: one confirmed later, one whose passenger moves to another, one whose person gets a birth date."""

@@ -65,9 +65,13 @@ def json_fields(c, keys) -> Column:
     object comes back as its JSON text; a missing key, a JSON null or text
     that is not a valid object gives NULL.
     """
-    schema = T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
-    whole = F.when(_col(c).rlike(r"\}\s*$"), _col(c))  # the parser itself ignores what follows the object
-    return F.from_json(whole, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # The parser stops at the object's end and takes what follows for valid. Within another object
+    # and within an array such text is an error in one of the two, as only a comma may follow in both.
+    schema = T.StructType([T.StructField("object", T.StructType([T.StructField(k, T.StringType()) for k in keys])), T.StructField("whole", T.BooleanType())])
+    inside = F.concat(F.lit('{"object":'), _col(c), F.lit(',"whole":true}'))
+    parsed = F.from_json(inside, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    alone = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1
+    return F.when(parsed["whole"] & alone, parsed["object"])
 
 
 def utc_wall_clock(c) -> Column:

@@ -68,17 +68,22 @@ class Lake:
 
     Each model is built on first use and reused, so a job only plans the
     models it needs. ``also`` names staging columns that the job needs in
-    ``inputs`` besides those of ``MODEL_INPUTS``.
+    ``inputs`` besides those of ``MODEL_INPUTS``. With a ``warehouse``, models
+    stored there are read and only the others built.
     """
 
-    def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT, also: dict[str, tuple] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, s: Settings = DEFAULT, warehouse: str | None = None, also: dict[str, tuple] | None = None
+    ):
         self.spark, self.root, self.s = spark, root, s
+        self.warehouse = Warehouse(spark, warehouse) if warehouse else None
         self.also = also or {}
         self._memo: dict[str, object] = {}
 
     def _get(self, name: str, build):
         if name not in self._memo:
-            self._memo[name] = build()
+            stored = self.warehouse.read(name) if self.warehouse else None
+            self._memo[name] = build() if stored is None else stored
         return self._memo[name]
 
     def raw(self, name: str) -> DataFrame:
@@ -93,6 +98,8 @@ class Lake:
 
     def inputs(self, name: str) -> DataFrame:
         """A versioned staging table with only the columns that later models read."""
+        if self.warehouse and self.warehouse.table(name).exists():
+            return self.stg(name)
         model, columns = VERSIONED_MODELS[name], MODEL_INPUTS[name] + self.also.get(name, ())
         return self._get(f"{name} inputs", lambda: model.latest(self.raw(model.source), self.s, columns))
 
@@ -164,6 +171,16 @@ class Lake:
             ),
         )
 
+    def bookings(self) -> DataFrame:
+        """The stored counts of bookings that most reports need, else the funnel."""
+        stored = self.warehouse.read("report_counts") if self.warehouse else None
+        return self.funnel() if stored is None else stored.withColumn("departureyear", F.year("departuredate"))
+
+    def segments(self) -> DataFrame:
+        """The compared years' reservations with their party, or the stored counts of them."""
+        rows = self.bookings()
+        return R.counted_segments(rows, self.s) if "reservations" in rows.columns else R.segment_base(rows, self.groups(), self.s)
+
     def bio(self) -> DataFrame:
         return self._get(
             "int_reservationpassengerbio",
@@ -510,101 +527,113 @@ def check_expression(spark, root) -> DataFrame:
     return C.check_expression(funnel, predicate).select("reservationid", "finalstage", "abandonproductsteptype")
 
 
-def _suite(spark, root, suite: str) -> DataFrame:
+def _suite(spark, root, suite: str, warehouse: str | None) -> DataFrame:
     """Run a suite over the models it names, each computed once.
 
-    The tables are materialised with ``checkpoint()`` into the session's
+    Models that an earlier build stored in ``warehouse`` are read from there.
+    The others are materialised with ``checkpoint()`` into the session's
     shared checkpoint folder, so the many check branches scan stored rows
     instead of recomputing the models, and a lost executor does not send
     them back to the raw exports.
     """
     checks = SUITES[suite]()
     names = {c.model for c in checks} | {c.other for c in checks if c.other}
-    models = Lake(spark, root).models(sorted(names))
-    return run_suite(checks, {name: df.checkpoint(eager=True) for name, df in models.items()})
+    lake = Lake(spark, root, warehouse=warehouse)
+    models = lake.models(sorted(names))
+    stored = {name for name in names if warehouse and lake.warehouse.table(name).exists()}
+    return run_suite(checks, {name: df if name in stored else df.checkpoint(eager=True) for name, df in models.items()})
 
 
-def check_suite_staging(spark, root) -> DataFrame:
+def check_suite_staging(spark, root, warehouse: str | None = None) -> DataFrame:
     """Every declared check of the staging tables."""
-    return _suite(spark, root, "staging")
+    return _suite(spark, root, "staging", warehouse)
 
 
-def check_suite_intermediate(spark, root) -> DataFrame:
+def check_suite_intermediate(spark, root, warehouse: str | None = None) -> DataFrame:
     """Every declared check of the intermediate models."""
-    return _suite(spark, root, "intermediate")
+    return _suite(spark, root, "intermediate", warehouse)
 
 
-def check_suite_mart(spark, root) -> DataFrame:
+def check_suite_mart(spark, root, warehouse: str | None = None) -> DataFrame:
     """Every declared check of the marts."""
-    return _suite(spark, root, "mart")
+    return _suite(spark, root, "mart", warehouse)
 
 
-# Reports.
+def failed_check_rows(spark, root, warehouse: str | None = None, s: Settings = DEFAULT) -> DataFrame:
+    """Build and store all models, then store every row that fails one of their declared checks."""
+    wh = _warehouse(spark, warehouse, "failed-rows")
+    result = build_all(spark, root, wh, s)
+    rows = C.failing_rows([check for suite in SUITES.values() for check in suite()], result.tables | result.computed)
+    table = wh.table("failed_check_rows")
+    table.publish(RunStamp.new().apply(rows), sort_by=["model", "check_name"])
+    return table.read()
 
 
-def conversion_by_year(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.conversion_by_year(Lake(spark, root, s).funnel(), s)
+# Reports: from the raw exports, or from what an earlier build stored in ``warehouse``.
 
 
-def abandonment_by_stage(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.abandonment_by_stage(Lake(spark, root, s).funnel(), s)
+def conversion_by_year(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.conversion_by_year(Lake(spark, root, s, warehouse).bookings(), s)
 
 
-def abandonment_stage_share(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.abandonment_stage_share(abandonment_by_stage(spark, root, s))
+def abandonment_by_stage(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.abandonment_by_stage(Lake(spark, root, s, warehouse).bookings(), s)
 
 
-def abandonment_by_step(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.abandonment_by_step(Lake(spark, root, s).funnel(), s)
+def abandonment_stage_share(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.abandonment_stage_share(abandonment_by_stage(spark, root, s, warehouse))
 
 
-def abandonment_step_share(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.abandonment_step_share(abandonment_by_step(spark, root, s))
+def abandonment_by_step(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.abandonment_by_step(Lake(spark, root, s, warehouse).bookings(), s)
 
 
-def abandonment_by_structure(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    lake = Lake(spark, root, s)
-    return R.abandonment_by_structure(lake.funnel(), lake.dim_trip(), s)
+def abandonment_step_share(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.abandonment_step_share(abandonment_by_step(spark, root, s, warehouse))
+
 
+def abandonment_by_structure(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    lake = Lake(spark, root, s, warehouse)
+    return R.abandonment_by_structure(lake.bookings(), lake.dim_trip(), s)
 
-def cohort_ship_hotel_ship(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.cohort_ship_hotel_ship(abandonment_by_structure(spark, root, s))
 
+def cohort_ship_hotel_ship(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.cohort_ship_hotel_ship(abandonment_by_structure(spark, root, s, warehouse))
 
-def cohort_ship_only(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.cohort_ship_only(abandonment_by_structure(spark, root, s))
 
+def cohort_ship_only(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.cohort_ship_only(abandonment_by_structure(spark, root, s, warehouse))
 
-def cohort_with_flights(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.cohort_with_flights(abandonment_by_structure(spark, root, s))
 
+def cohort_with_flights(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.cohort_with_flights(abandonment_by_structure(spark, root, s, warehouse))
 
-def segment_base(spark, root, s: Settings = DEFAULT) -> DataFrame:
+
+def segment_base(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """The compared years' reservations with their party, saved as the view ``segment_base``.
 
     The segment reports can then be written as SQL over that view, e.g.
     ``named_query(spark, "by_group", "SELECT groupcategory, count(*) FROM
     segment_base WHERE departureyear = :year GROUP BY 1", {"year": 2024})``.
     """
-    lake = Lake(spark, root, s)
+    lake = Lake(spark, root, s, warehouse)
     return sink_view(R.segment_base(lake.funnel(), lake.groups(), s), "segment_base")
 
 
-def segment_by_group(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.segment_by_group(segment_base(spark, root, s), s)
+def segment_by_group(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.segment_by_group(Lake(spark, root, s, warehouse).segments(), s)
 
 
-def segment_by_group_age(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.segment_by_group_age(segment_base(spark, root, s), s)
+def segment_by_group_age(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.segment_by_group_age(Lake(spark, root, s, warehouse).segments(), s)
 
 
-def segment_by_destination(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    lake = Lake(spark, root, s)
-    base = R.segment_base(lake.funnel(), lake.groups(), s)
-    return R.segment_by_destination(base, lake.dim_trip(), s)
+def segment_by_destination(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    lake = Lake(spark, root, s, warehouse)
+    return R.segment_by_destination(lake.segments(), lake.dim_trip(), s)
 
 
-def _segment_counts(spark, root, s: Settings) -> DataFrame:
+def _segment_counts(spark, root, s: Settings, warehouse: str | None) -> DataFrame:
     """The by-destination counts, materialised once.
 
     The change reports read them several times (the top-k ranking, the
@@ -612,23 +641,23 @@ def _segment_counts(spark, root, s: Settings) -> DataFrame:
     catalogue's labels and segments, so it is checkpointed to the shared
     checkpoint folder rather than recomputed from the exports each time.
     """
-    return segment_by_destination(spark, root, s).checkpoint(eager=True)
+    return segment_by_destination(spark, root, s, warehouse).checkpoint(eager=True)
 
 
-def segment_global_change(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.segment_global_change(segment_by_destination(spark, root, s), s)
+def segment_global_change(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.segment_global_change(segment_by_destination(spark, root, s, warehouse), s)
 
 
-def segment_destination_change(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.segment_destination_change(_segment_counts(spark, root, s), s)
+def segment_destination_change(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.segment_destination_change(_segment_counts(spark, root, s, warehouse), s)
 
 
-def segment_totals(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    return R.segment_totals(segment_by_destination(spark, root, s), s)
+def segment_totals(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    return R.segment_totals(segment_by_destination(spark, root, s, warehouse), s)
 
 
-def segment_change_matrix(spark, root, s: Settings = DEFAULT) -> DataFrame:
-    by_dest = _segment_counts(spark, root, s)
+def segment_change_matrix(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    by_dest = _segment_counts(spark, root, s, warehouse)
     return R.segment_change_matrix(R.segment_destination_change(by_dest, s), R.segment_totals(by_dest, s), s)
 
 
@@ -658,44 +687,44 @@ def stream_stg_person(spark, root, warehouse=None, s: Settings = DEFAULT) -> Dat
     return _stream(spark, root, STG_PERSON, warehouse, s)
 
 
-def stage_reach_by_year(spark, root, s: Settings = DEFAULT) -> DataFrame:
+def stage_reach_by_year(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """Share of each departure year's reservations reaching each funnel stage."""
-    return R.stage_reach_by_year(Lake(spark, root, s).funnel(), s)
+    return R.stage_reach_by_year(Lake(spark, root, s, warehouse).funnel(), s)
 
 
-def conversion_by_channel(spark, root, s: Settings = DEFAULT) -> DataFrame:
+def conversion_by_channel(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """Conversion per departure year for web-shop and sales-agent bookings."""
-    lake = Lake(spark, root, s, also={"stg_reservation": ("fromwebshop",)})
+    lake = Lake(spark, root, s, warehouse, also={"stg_reservation": ("fromwebshop",)})
     return R.conversion_by_channel(lake.funnel(), lake.inputs("stg_reservation"), s)
 
 
-def abandonment_by_month(spark, root, s: Settings = DEFAULT) -> DataFrame:
+def abandonment_by_month(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """Abandonment stage counts per departure month of the compared years."""
-    return R.abandonment_by_month(Lake(spark, root, s).funnel(), s)
+    return R.abandonment_by_month(Lake(spark, root, s, warehouse).bookings(), s)
 
 
-def party_by_trip_type(spark, root, s: Settings = DEFAULT) -> DataFrame:
+def party_by_trip_type(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """Party category mix per defining trip type and departure year."""
-    lake = Lake(spark, root, s)
+    lake = Lake(spark, root, s, warehouse)
     return R.party_by_trip_type(lake.funnel(), lake.groups(), lake.dim_trip())
 
 
-def booking_pace(spark, root, s: Settings = DEFAULT) -> DataFrame:
+def booking_pace(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """How far ahead confirmed reservations were on the books, per departure month."""
-    return R.booking_pace(Lake(spark, root, s).funnel())
+    return R.booking_pace(Lake(spark, root, s, warehouse).funnel())
 
 
-def origin_destination_flows(spark, root, s: Settings = DEFAULT) -> DataFrame:
+def origin_destination_flows(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """Travellers per departure year from each origin city to each destination city."""
-    lake = Lake(spark, root, s, also={"stg_passenger": ("origincityid",)})
+    lake = Lake(spark, root, s, warehouse, also={"stg_passenger": ("origincityid",)})
     return R.origin_destination_flows(
         lake.inputs("stg_passenger"), lake.funnel(), lake.dim_trip(), lake.stg("stg_travelstep")
     )
 
 
-def abandonment_mix_effect(spark, root, s: Settings = DEFAULT) -> DataFrame:
+def abandonment_mix_effect(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """Each step's change in abandonment, split into trip structure and behaviour."""
-    return R.abandonment_mix_effect(abandonment_by_structure(spark, root, s), s)
+    return R.abandonment_mix_effect(abandonment_by_structure(spark, root, s, warehouse), s)
 
 
 # Customers and past states.

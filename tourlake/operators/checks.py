@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -265,6 +267,37 @@ def _table_check(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
+def failing_rows(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row that fails a check, as JSON: model, check_name, column_name, row_filter, failed_row.
+
+    All row-level checks of a table are tested in one pass. A repeated key
+    fails with each of its rows, and a missing parent with each child row.
+    Checks of whole columns and row counts have no rows to name.
+    """
+    columns = "model, check_name, column_name, row_filter"
+    parts = []
+    for model in sorted({c.model for c in checks}):
+        own, row = [c for c in checks if c.model == model], F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        by_row = [c for c in own if c.kind in _ROW_KINDS]
+        if by_row:
+            labels = [f"CASE WHEN {_row_failure_sql(c)} THEN struct({', '.join(_labels_sql(c))}) END" for c in by_row]
+            failed = F.expr(f"inline(array_compact(array({', '.join(labels)}))) AS ({columns})")
+            parts.append(tables[model].withColumn("_row", row).select(failed, F.col("_row").alias("failed_row")))
+        for c in own:
+            df, keys = _filtered(tables[model], c.where), list(c.columns) or [c.column]
+            if c.kind in ("unique", "unique_combination"):
+                repeated = check_unique(df, c.column) if c.kind == "unique" else check_unique_combination(df, keys)
+                repeated = repeated.select(*[F.col(k).alias(f"_{k}") for k in keys])
+                found = df.join(repeated, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_semi")
+            elif c.kind == "relationships":
+                found = check_relationships(df.where(F.col(c.column).isNotNull()), c.column, tables[c.other], c.other_column)
+            else:
+                continue
+            labels = [F.expr(f"{value} AS {name}") for value, name in zip(_labels_sql(c), columns.split(", "))]
+            parts.append(found.select(*labels, row.alias("failed_row")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_suite(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
     """Evaluate ``checks`` over ``tables``; one row per check with its failure count.
 

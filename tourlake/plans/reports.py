@@ -365,7 +365,7 @@ def abandonment_by_month(funnel: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     The monthly view of ``abandonment_by_stage``, to show seasonality.
     """
     kept = _in_period(funnel, s, years=True).where(F.col("finalstage").isNotNull() & ~_confirmed())
-    return kept.groupBy("departureyear", "departuremonth", "finalstage").agg(F.count(F.lit(1)).alias("count"))
+    return kept.groupBy("departureyear", F.month("departuredate").alias("departuremonth"), "finalstage").agg(number_of(funnel).alias("count"))
 
 
 def party_by_trip_type(funnel: DataFrame, groups: DataFrame, trips: DataFrame) -> DataFrame:

@@ -147,13 +147,14 @@ def intermediate_checks() -> list[Check]:
     m = "int_tripphasecounts"
     for col in ("tripnumshipphases", "tripnumhotelphases", "tripnumbusphases", "tripnumduringstayservicephases"):
         c += [Check(m, "not_null", col), _range(m, col, lo=0)]
-    c += [Check(m, "not_null", "tripnumflightphases"), Check(m, "not_constant", "tripnumflightphases"), _range(m, "tripnumflightphases", lo=0)]
+    # The booking steps are numbered for one flight out and one back.
+    c += _varying(m, "tripnumflightphases") + [_range(m, "tripnumflightphases", lo=0, hi=2)]
     c += [
         _expr(
             m,
-            "typed_phases_within_total",
+            "phase_types_add_up",
             "tripnumshipphases + tripnumhotelphases + tripnumflightphases + tripnumbusphases"
-            " + tripnumduringstayservicephases <= tripnumphases",
+            " + tripnumduringstayservicephases = tripnumphases",
         )
     ]
 
@@ -196,6 +197,7 @@ def mart_checks() -> list[Check]:
     c += _key(m, "reservationid", ("stg_reservation", "reservationid"))
     c += [Check(m, "not_null", "tripid"), Check(m, "relationships", "tripid", other="dim_trip", other_column="tripid")]
     c += [
+        Check(m, "not_null", "abandonproductsteptype", where="finalstage = 'ProductSelection'"),
         _expr(
             m,
             "product_step_only_where_selection_stopped",
@@ -225,7 +227,7 @@ def mart_checks() -> list[Check]:
         _range(m, "maxchildage", lo="avgchildage", hi=17, where="maxchildage is not null"),
     ]
     c += [
-        _expr(m, "party_is_adults_and_children", "numpassengers - numadults = numchildren"),
+        _expr(m, "adults_and_children_add_up", "numadults + numchildren = numpassengers"),
         _expr(
             m,
             "every_known_age_in_one_band",

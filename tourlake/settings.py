@@ -101,7 +101,7 @@ class Settings:
     hot_key_buckets: int = 64
 
     # Buckets of the stored funnel and party dimension; about 1 GB each suits joins between them.
-    reservation_buckets: int = 16
+    reservation_buckets: int = 8
 
     @property
     def earlier_year(self) -> int:
