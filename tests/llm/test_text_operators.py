@@ -66,6 +66,8 @@ def test_plan_packs_every_piece_in_few_sequences(seed):
             packed[length] += n * c.copies
     assert (packed == counts).all()
     assert sum(c.copies for c in configurations) <= 1.02 * np.ceil(lengths.sum() / 256) + 1
+    for times in (1, 1_000):
+        assert sum(c.copies for c in packing.plan(counts * times)) <= sum(c.copies for c in packing._best_fit(counts * times))
 
 
 def test_pieces_fill_sequences_without_gaps(spark, vocabularies):
@@ -263,3 +265,9 @@ def test_examples_are_drawn_from_a_table_of_any_size(spark):
     ids = spark.range(40_000_000).withColumnRenamed("id", "doc_id")
     assert 5 <= toxicity._sampled(ids, 20).count() <= 45
     assert toxicity._sampled(ids.limit(10), 20).count() == 10
+
+
+def test_language_is_learned_from_letters_after_a_long_start_without_any(spark):
+    docs = spark.createDataFrame([("1 " * 300 + "één twee drie", "nl"), ("one two three", "en")], "text string, lang string")
+    found = {r["lang"]: r["text"] for r in language.training_texts(docs, characters=100).collect()}
+    assert found == {"nl": " één twee drie", "en": "one two three"}

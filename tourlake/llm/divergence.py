@@ -23,9 +23,9 @@ from tourlake.llm.frames import stored, workers_can_import
 from tourlake.llm.terms import WORDS, terms
 
 #: Distinct terms that a task counts before it passes them on.
-_HELD = 1_000_000
+_HELD = 750_000
 #: Terms in a block, and columns multiplied at a time. Counts in a block stay exact in 32-bit floats.
-_BLOCK, _PANEL = 8_192, 1_024
+_BLOCK, _PANEL = 1_024, 1_024
 _COUNTS = "lang string, source string, term string, n long, docs long"
 
 

@@ -31,11 +31,22 @@ def stored(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """``df`` written to the shared checkpoint folder (or ``path``) and read back.
 
     The copy cuts the lineage: later steps, and retries after a lost
-    executor, start from the files instead of computing ``df`` again.
+    executor, start from the files instead of computing ``df`` again. Without
+    a ``path`` of its own it is removed when the application ends.
     """
-    path = path or scratch_path(df.sparkSession, label)
+    spark, scratch = df.sparkSession, path is None
+    path = path or scratch_path(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if scratch:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def on_files(docs: DataFrame) -> DataFrame:

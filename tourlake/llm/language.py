@@ -101,10 +101,13 @@ def training_texts(labelled: DataFrame, characters: int = TRAINING_CHARACTERS) -
 
     Texts are taken in the order of a hash until they hold ``characters``
     characters, so every language with a letter in any text has at least one,
-    and at most twice that many characters. Copies of a text count once.
+    and at most twice that many characters. Copies of a text count once. A
+    text of more characters gives that many of its words' letters, wherever
+    they stand.
     """
+    letters = F.substring(F.regexp_replace("text", r"[^\p{L}]+", " "), 1, characters)
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").alias("lang"), F.substring("text", 1, characters).alias("text")
+        F.col("lang").alias("lang"), F.when(F.length("text") > characters, letters).otherwise(F.col("text")).alias("text")
     )
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
     # Half of all texts are on the highest level, a quarter on the next one, and so on.

@@ -203,15 +203,26 @@ def _best_fit(left: np.ndarray) -> list[Configuration]:
 
 
 def plan(counts: np.ndarray, rounds: int = 60, columns: int = 128, step: float = 0.25) -> list[Configuration]:
-    """Configurations that hold exactly ``counts[length]`` pieces of every length up to the capacity."""
+    """Configurations that hold exactly ``counts[length]`` pieces of every length up to the capacity.
+
+    The later a configuration enters the linear program's solution, the more
+    it is lost to rounding. So the solution is taken up to several points,
+    the rest packed by best fit each time, and the fewest sequences win.
+    Without any of the solution that is plain best fit.
+    """
     left, found = counts.astype(np.int64).copy(), []
-    for items, copies in _linear_program(left, rounds, columns, step):
-        whole = min(int(copies), *(int(left[k]) // n for k, n in items.items()))
-        if whole:
-            found.append(Configuration(dict(items), whole))
-            for k, n in items.items():
-                left[k] -= whole * n
-    return found + _best_fit(left)
+    solution = _linear_program(left, rounds, columns, step)
+    cuts = sorted({len(solution) * part // 8 for part in range(9)})
+    plans = []
+    for start, end in zip([0, *cuts], cuts):
+        for items, copies in solution[start:end]:
+            whole = min(int(copies), *(int(left[k]) // n for k, n in items.items()))
+            if whole:
+                found.append(Configuration(dict(items), whole))
+                for k, n in items.items():
+                    left[k] -= whole * n
+        plans.append(found + _best_fit(left.copy()))
+    return min(plans, key=lambda p: sum(c.copies for c in p))
 
 
 _RANK_BITS = 44
