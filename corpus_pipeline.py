@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept and stores its result, so a run
-that stops can go on from the last stored stage.
+Each stage takes what the one before it kept and stores its result. With a
+folder to store them in, a run that stopped goes on after the last whole stage.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.llm import exact_dedup, language, near_dedup, packing, personal_data, queries
-from tourlake.llm.frames import stored
+from tourlake.llm.frames import is_stored, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +46,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder; returns the last one's rows."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder; returns the last one's rows.
+
+    Stages are stored under ``folder``, and those that an earlier run stored
+    there are read instead of computed. Give each corpus a folder of its own.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        label = name.replace(" ", "-")
+        path = folder and f"{folder}/{number}-{label}"
+        if path and is_stored(spark, path):
+            docs = spark.read.parquet(path)
+        else:
+            docs = stored(stage(spark, docs, sf_dir), label, path)
     return docs
