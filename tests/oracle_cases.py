@@ -76,6 +76,11 @@ CASES = {
     "abandonment_recovery": (jobs.abandonment_recovery, US.ABANDONMENT_RECOVERY_SQL),
     "reservation_history": (jobs.reservation_history, US.RESERVATION_HISTORY_SQL),
     "party_by_trip_type": (jobs.party_by_trip_type, US.PARTY_BY_TRIP_TYPE_SQL),
+    "customer_retention": (jobs.customer_retention, US.CUSTOMER_RETENTION_SQL),
+    "erase_anonymised_persons": (jobs.erase_anonymised_persons, US.ERASE_ANONYMISED_PERSONS_SQL),
+    "funnel_month_starts": (jobs.funnel_month_starts, US.FUNNEL_MONTH_STARTS_SQL),
+    "departure_forecast": (jobs.departure_forecast, US.DEPARTURE_FORECAST_SQL),
+    "step_dropout": (jobs.step_dropout, US.STEP_DROPOUT_SQL),
     "booking_pace": (jobs.booking_pace, US.BOOKING_PACE_SQL),
     "origin_destination_flows": (jobs.origin_destination_flows, US.ORIGIN_DESTINATION_FLOWS_SQL),
     "abandonment_mix_effect": (jobs.abandonment_mix_effect, US.ABANDONMENT_MIX_EFFECT_SQL),

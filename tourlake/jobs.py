@@ -29,7 +29,7 @@ from tourlake.plans.loads import (
     missed_late_changes as _missed,
     visible_at,
 )
-from tourlake.plans.history import reservation_history as _history
+from tourlake.plans.history import funnel_month_starts as _month_starts, reservation_history as _history
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
 from tourlake.plans.report_book import make_reports
 from tourlake.plans.staging import CATALOGUE_MODELS, STG_PASSENGER, STG_PERSON, STG_RESERVATION, VERSIONED_MODELS, VersionedModel
@@ -714,6 +714,17 @@ def booking_pace(spark, root, s: Settings = DEFAULT, warehouse: str | None = Non
     return R.booking_pace(Lake(spark, root, s, warehouse).funnel())
 
 
+def departure_forecast(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    """Confirmed reservations expected in each of the next twelve departure months."""
+    return R.departure_forecast(Lake(spark, root, s, warehouse).funnel())
+
+
+def step_dropout(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    """Share of the reservations reaching each product step that stopped there."""
+    lake = Lake(spark, root, s, warehouse)
+    return R.step_dropout(lake.funnel(), lake.product_steps(), lake.rules(), s)
+
+
 def origin_destination_flows(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
     """Travellers per departure year from each origin city to each destination city."""
     lake = Lake(spark, root, s, warehouse, also={"stg_passenger": ("origincityid",)})
@@ -743,6 +754,35 @@ def build_customer_dimension(spark, root, warehouse=None, s: Settings = DEFAULT)
     return _store(spark, warehouse, "dim_customer", rows, ["customerpersonid"])
 
 
+def customer_retention(spark, root, s: Settings = DEFAULT, warehouse: str | None = None) -> DataFrame:
+    """How many customers travel again in each year after their first confirmed trip."""
+    lake = Lake(spark, root, s, warehouse, also={"stg_reservation": ("customerpersonid",)})
+    return customers.customer_retention(lake.funnel(), lake.inputs("stg_reservation"))
+
+
+def erase_anonymised_persons(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
+    """Store the person export without the details of anonymised persons, and rebuild their staging table from it.
+
+    Versions of the staging table from before still hold the details, so
+    the rebuilt one goes to a warehouse of its own that then replaces the
+    old one. Fails if the warehouse already has such versions.
+    """
+    assert_conforms(spark, root, ["person"])
+    wh = _warehouse(spark, warehouse, "erased")
+    if wh.table(STG_PERSON.name).exists():
+        raise ValueError(f"{wh.root} holds older versions of {STG_PERSON.name}; name a new warehouse")
+    cleaned = wh.table("person")
+    cleaned.publish(customers.erase_anonymised(read_raw(spark, root, "person")), sort_by=["id"])
+    full_refresh(cleaned.read(), STG_PERSON, wh.table(STG_PERSON.name), RunStamp.new(), s)
+    return cleaned.read()
+
+
+def funnel_month_starts(spark, root, s: Settings = DEFAULT) -> DataFrame:
+    """Funnel stages of the bookings with departure ahead, as they were at the start of every month."""
+    lake = Lake(spark, root, s)
+    return _month_starts(lake.raw("reservation"), lake.stg("stg_trip"), lake.product_steps(), s)
+
+
 def reservation_history(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFrame:
     """Every version of every booking with the time span in which it held, stored."""
     assert_conforms(spark, root, ["reservation"])

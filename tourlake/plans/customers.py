@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tourlake.functions import ntz_literal, ratio_pct
 from tourlake.plans.funnel import CONFIRMED
+from tourlake.settings import DEFAULT
 
 _DAY_MICROS = 86_400_000_000
 
@@ -83,3 +87,39 @@ def abandonment_recovery(funnel: DataFrame, reservation: DataFrame) -> DataFrame
         (F.col("next.tripid") == F.col("tripid")).alias("sametrip"),
         F.datediff("next.createdate", "createdate").alias("daysuntil"),
     )
+
+
+def customer_retention(funnel: DataFrame, reservation: DataFrame) -> DataFrame:
+    """Per year of a customer's first confirmed trip, how many travel again so many years later.
+
+    Bookings are counted per customer and year first, so a frequent
+    customer is a few rows when years are compared.
+    """
+    customers = reservation.where("customerpersonid IS NOT NULL").select("reservationid", "customerpersonid")
+    confirmed = funnel.where(F.col("finalstage") == F.lit(CONFIRMED)).select("reservationid", "departureyear")
+    yearly = confirmed.join(customers, "reservationid").groupBy("customerpersonid", "departureyear").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("departureyear").over(Window.partitionBy("customerpersonid"))
+    counts = (
+        yearly.withColumn("cohortyear", first)
+        .groupBy("cohortyear", (F.col("departureyear") - F.col("cohortyear")).alias("yearsafter"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("n").alias("reservations"))
+    )
+    # All of a cohort travel in its first year.
+    everyone = F.max("customers").over(Window.partitionBy("cohortyear"))
+    return counts.withColumn("returned_pct", ratio_pct("customers", everyone))
+
+
+def erase_anonymised(person: DataFrame) -> DataFrame:
+    """The person export without the details of persons who are anonymised by now.
+
+    A person is anonymised if the latest change gives a birth date before the
+    oldest real one. All their rows, older versions too, then get the mark
+    1900-01-01 as birth date and no account, properties or bonus. All other
+    values and rows stay as they are.
+    """
+    marked = F.coalesce(F.col("dateofbirth") < ntz_literal(DEFAULT.oldest_birth), F.lit(False))
+    latest = F.max(F.struct(F.coalesce("modifytime", "createtime"), "extractedat", marked.alias("marked")))
+    erased = person.groupBy("id").agg(latest.alias("latest")).where("latest.marked").select(F.col("id").alias("_erased"))
+    rows, gone = person.join(erased, person["id"] == erased["_erased"], "left"), F.col("_erased").isNotNull()
+    blank = {c: F.lit(None) for c in ("customeraccountcreated", "extraprops", "bonus")} | {"dateofbirth": ntz_literal(date(1900, 1, 1))}
+    return rows.select(*[F.when(gone, blank[c]).otherwise(F.col(c)).alias(c) if c in blank else F.col(c) for c in person.columns])

@@ -106,3 +106,93 @@ SELECT step, 100 * sum(w1 * r1) AS share_2019, 100 * sum(w2 * r2) AS share_2024,
        100 * sum((w2 - w1) * (r1 + r2) / 2) AS mix_effect, 100 * sum((r2 - r1) * (w1 + w2) / 2) AS behaviour_effect
 FROM q WHERE (SELECT sum(n1) > 0 AND sum(n2) > 0 FROM w) GROUP BY step"""
 )
+
+CUSTOMER_RETENTION_SQL = (
+    _W
+    + _BOOKED
+    + """, trips AS (
+    SELECT customerpersonid, departureyear, min(departureyear) OVER (PARTITION BY customerpersonid) AS cohortyear
+    FROM booked WHERE finalstage = 'Confirmed'
+)
+SELECT cohortyear, departureyear - cohortyear AS yearsafter, count(DISTINCT customerpersonid) AS customers, count(*) AS reservations,
+       count(DISTINCT customerpersonid) * 100.0::DOUBLE
+       / (SELECT count(DISTINCT customerpersonid) FROM trips all_trips WHERE all_trips.cohortyear = trips.cohortyear) AS returned_pct
+FROM trips GROUP BY cohortyear, departureyear"""
+)
+
+ERASE_ANONYMISED_PERSONS_SQL = """
+WITH erased AS (
+    SELECT id FROM person
+    QUALIFY rank() OVER (PARTITION BY id ORDER BY coalesce(modifytime, createtime) DESC, extractedat DESC) = 1
+        AND dateofbirth < TIMESTAMP '1920-01-01'
+)
+SELECT * REPLACE (
+    CASE WHEN id IN (FROM erased) THEN TIMESTAMP '1900-01-01' ELSE dateofbirth END AS dateofbirth,
+    CASE WHEN id NOT IN (FROM erased) THEN customeraccountcreated END AS customeraccountcreated,
+    CASE WHEN id NOT IN (FROM erased) THEN extraprops END AS extraprops,
+    CASE WHEN id NOT IN (FROM erased) THEN bonus END AS bonus)
+FROM person"""
+
+FUNNEL_MONTH_STARTS_SQL = (
+    _W
+    + """, versions AS (
+    SELECT *, lead(modifytime) OVER (PARTITION BY id ORDER BY modifytime ASC NULLS FIRST) AS valid_to FROM (
+        SELECT * FROM reservation WHERE departuredate IS NOT NULL AND tripid IS NOT NULL AND mainreservationid IS NULL
+        QUALIFY row_number() OVER (PARTITION BY id, modifytime ORDER BY extractedat DESC) = 1)
+),
+months AS (
+    SELECT unnest(generate_series(TIMESTAMP '2010-01-01', (SELECT max(extractedat) FROM reservation), INTERVAL 1 MONTH)) AS day
+),
+stages AS (
+    SELECT v.*, CASE WHEN status = 'Confirmed' THEN 'Confirmed'
+                     WHEN firstundecidedreservationview = 'ProductSelection' AND firstundecidedstepindex =
+                          (SELECT max(numproductsteps) FROM int_tripproductstep p WHERE p.tripid = v.tripid) THEN 'PassengerInfo'
+                     ELSE firstundecidedreservationview END AS finalstage
+    FROM versions v
+    WHERE tripid IN (SELECT id FROM trip)
+      AND CAST(timezone('Europe/Helsinki', createtime AT TIME ZONE 'UTC') AS DATE) >= DATE '2017-01-01'
+)
+SELECT CAST(day AS DATE) AS snapshotdate, finalstage, count(*) AS reservations
+FROM stages JOIN months ON coalesce(modifytime, createtime) <= day AND (valid_to IS NULL OR valid_to > day) AND departuredate >= day
+GROUP BY ALL"""
+)
+
+DEPARTURE_FORECAST_SQL = (
+    _W
+    + """, sold AS (
+    SELECT confirmationdate <= DATE '2023-12-31' AS known, date_trunc('month', departuredate) AS m,
+           date_diff('month', date_trunc('month', confirmationdate), date_trunc('month', departuredate)) AS early
+    FROM fct_reservation_funnel WHERE finalstage = 'Confirmed' AND confirmationdate IS NOT NULL
+),
+ahead AS (
+    SELECT CAST(n AS INTEGER) AS months_ahead, CAST(DATE '2023-12-01' + to_months(CAST(n AS INTEGER)) AS DATE) AS departureyearmonth
+    FROM range(1, 13) r(n)
+),
+counted AS (
+    SELECT *, (SELECT count(*) FROM sold WHERE known AND m = departureyearmonth) AS on_books,
+           (SELECT 100.0::DOUBLE * count(*) FILTER (WHERE early >= months_ahead) / nullif(count(*), 0)
+            FROM sold WHERE known AND m BETWEEN DATE '2023-01-01' AND DATE '2023-12-01') AS usual_pct,
+           (SELECT count(*) FROM sold WHERE m = departureyearmonth) AS actual
+    FROM ahead
+)
+SELECT departureyearmonth, months_ahead, on_books, usual_pct, on_books / nullif(usual_pct, 0) * 100 AS forecast, actual FROM counted"""
+)
+
+STEP_DROPOUT_SQL = (
+    _W
+    + """, counting AS (
+    SELECT f.* FROM fct_reservation_funnel f
+    WHERE departuredate BETWEEN DATE '2019-01-01' AND DATE '2024-12-31' AND finalstage IS NOT NULL
+      AND (finalstage != 'ProductSelection' OR abandonproductsteptype IS NOT NULL)
+      AND departuredate >= coalesce((SELECT stable_since FROM reconfigured_trips r WHERE r.tripid = f.tripid),
+                                    (SELECT stable_since FROM reconfigured_trips WHERE tripid IS NULL), DATE '0001-01-01')
+),
+visits AS (
+    SELECT DISTINCT reservationid, departureyear, productsteptype, coalesce(abandonproductsteptype = productsteptype, false) AS ended
+    FROM counting JOIN int_tripproductstep USING (tripid)
+    WHERE finalstage != 'ProductSelection' OR productstepindex <= abandonproductstepindex
+)
+SELECT departureyear, productsteptype, count(*) AS reached, count(*) FILTER (WHERE ended) AS stopped,
+       count(*) FILTER (WHERE ended) * 100.0::DOUBLE / count(*) AS dropout_pct
+FROM visits GROUP BY departureyear, productsteptype"""
+)

@@ -8,7 +8,7 @@ date; before it the step type is reported as ``unknown``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,15 @@ def trip_lookup(trip: DataFrame, product_steps: DataFrame, rules: CutoffRules) -
     )
 
 
+def final_stage(status: Column, view: Column, step: Column, steps: Column) -> Column:
+    """The furthest stage a booking shows: confirmed, or the first screen not completed.
+
+    Selection that went through all of the trip's steps counts as completed.
+    """
+    selected = (view == F.lit(SELECTION)) & (step == steps)
+    return F.when(status == F.lit(CONFIRMED), F.lit(CONFIRMED)).when(selected, F.lit("PassengerInfo")).otherwise(view)
+
+
 def reservation_funnel(
     reservation: DataFrame,
     trip: DataFrame,
@@ -83,13 +92,8 @@ def reservation_funnel(
     joined = salted_join(res, lookup, "tripid", hot, s.hot_key_buckets, spread_by="reservationid")
     view, idx, n = F.col("view"), F.col("idx"), F.col("numproductsteps")
     sought = (F.col("status") != F.lit(CONFIRMED)) & (view == F.lit(SELECTION))
-    final_stage = (
-        F.when(F.col("status") == F.lit(CONFIRMED), F.lit(CONFIRMED))
-        .when((view == F.lit(SELECTION)) & (idx == n), F.lit("PassengerInfo"))
-        .otherwise(view)
-    )
     staged = joined.withColumns(
-        {"finalstage": final_stage, "steptype": F.when(sought, F.try_element_at(F.col("steps"), idx))}
+        {"finalstage": final_stage(F.col("status"), view, idx, n), "steptype": F.when(sought, F.try_element_at(F.col("steps"), idx))}
     )
     in_selection = F.col("finalstage") == F.lit(SELECTION)
     found = F.col("steptype").isNotNull()

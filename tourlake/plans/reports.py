@@ -12,6 +12,8 @@ the map side, so a few small rows cross the shuffle per task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from pyspark.sql import types as T
 from tourlake.functions import fallback_label, ratio_pct
 from tourlake.operators.relational import number_of, top_k_with_others, year_counts
 from tourlake.settings import DEFAULT, OTHER_PARTY, PARTY_CATEGORIES, PRODUCT_STEP_TYPES, RESERVATION_VIEWS, Settings
+from tourlake.sources.seed import CutoffRules
 
 
 
@@ -433,6 +436,69 @@ def booking_pace(funnel: DataFrame) -> DataFrame:
     )
 
 
+def departure_forecast(funnel: DataFrame, asof: date = date(2023, 12, 31), months: int = 12) -> DataFrame:
+    """Final confirmed reservations expected in each of the next ``months`` departure months.
+
+    What is on the books at the end of a month is divided by the share that
+    was usually there so many months ahead, taken from the last year's
+    departures. ``actual`` is what the exports show by now. One pass counts
+    everything, and there is a row for every month even without bookings.
+    """
+    now = asof.year * 12 + asof.month
+    ahead = _month_number("departuredate") - F.lit(now)
+    known = F.col("confirmationdate") <= F.lit(asof)
+    early = _month_number("departuredate") - _month_number("confirmationdate")
+    last_year = known & ahead.between(-11, 0)
+    sums = [F.count_if(last_year).alias("departed")]
+    for m in range(1, months + 1):
+        sums += [
+            F.count_if(known & (ahead == m)).alias(f"on_books{m}"),
+            F.count_if(ahead == m).alias(f"actual{m}"),
+            F.count_if(last_year & (early >= m)).alias(f"early{m}"),
+        ]
+    rows = [
+        F.struct(
+            F.lit(date((now + m - 1) // 12, (now + m - 1) % 12 + 1, 1)).alias("departureyearmonth"),
+            F.lit(m).alias("months_ahead"),
+            F.col(f"on_books{m}").alias("on_books"),
+            ratio_pct(f"early{m}", "departed").alias("usual_pct"),
+            F.col(f"actual{m}").alias("actual"),
+        )
+        for m in range(1, months + 1)
+    ]
+    found = funnel.where(_confirmed() & F.col("confirmationdate").isNotNull()).agg(*sums).select(F.inline(F.array(*rows)))
+    forecast = F.try_divide(F.col("on_books").cast("double"), F.col("usual_pct")) * 100
+    return found.select("departureyearmonth", "months_ahead", "on_books", "usual_pct", forecast.alias("forecast"), "actual")
+
+
+def step_dropout(funnel: DataFrame, product_steps: DataFrame, rules: CutoffRules, s: Settings = DEFAULT) -> DataFrame:
+    """Per departure year and product step, how many reservations reached it and how many stopped there.
+
+    Each reservation counts once for a step type, however many such steps
+    its trip has, and only if the trip's step numbers can be trusted on its
+    departure date. Reservations are counted per trip and stopping point
+    before the trip's steps are joined.
+    """
+    own = rules.own.select("tripid", F.col("stable_since").alias("own_since"))
+    since = F.coalesce(F.col("own_since"), F.lit(rules.wildcard).cast("date"))
+    stopping = F.col("finalstage") == F.lit("ProductSelection")
+    per_day = (
+        _in_period(funnel, s, years=False)
+        .where(F.col("finalstage").isNotNull() & (~stopping | F.col("abandonproductsteptype").isNotNull()))
+        .groupBy("tripid", "departuredate", "departureyear", "abandonproductstepindex", "abandonproductsteptype")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    trusted = per_day.join(own, "tripid", "left").where(since.isNull() | (F.col("departuredate") >= since))
+    first = product_steps.groupBy("tripid", "productsteptype").agg(F.min("productstepindex").alias("first"))
+    at = F.col("abandonproductstepindex")
+    passed = trusted.join(first, "tripid").where(at.isNull() | (F.col("first") <= at))
+    stopped = F.col("abandonproductsteptype").eqNullSafe(F.col("productsteptype"))
+    counts = passed.groupBy("departureyear", "productsteptype").agg(
+        F.sum("n").alias("reached"), F.sum(F.when(stopped, F.col("n")).otherwise(0)).alias("stopped")
+    )
+    return counts.withColumn("dropout_pct", ratio_pct("stopped", "reached"))
+
+
 def origin_destination_flows(passenger: DataFrame, funnel: DataFrame, trips: DataFrame, travelstep: DataFrame) -> DataFrame:
     """Travellers per departure year, origin city and destination city.
 
