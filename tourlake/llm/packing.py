@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tourlake.llm.frames import stored, texts
 
-_REMEMBERED = 1_300_000
+#: Words held by a worker process; about 200 bytes each.
+_REMEMBERED = 600_000
 _SHORT_WORD = 8
 _LONG_WORD = 60
 #: Latin letters in composed form, and a closing run of marks other than apostrophes.
