@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tourlake.operators import checks as C
-from tourlake.operators.checks import Check, failing_rows, run_suite
+from tourlake.operators.checks import Check, CheckedWrites, failing_rows, run_suite
+from tourlake.plans.builds import build_all
 from tourlake.plans.suites import SUITES
+from tourlake.sources.tables import Buckets, Warehouse
 
 
 def test_each_check_catches_a_planted_fault(spark):
@@ -100,3 +102,42 @@ def test_declared_checks_find_a_planted_fault(spark, suite, model, schema, rows,
     checks = [c for c in SUITES[suite]() if c.model == model and c.other is None]
     report = run_suite(checks, {model: spark.createDataFrame(rows, schema)}).where("NOT passed")
     assert {r.check_name: r.failures for r in report.collect()} == failures
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets("id", 2, "t")])
+def test_checks_are_counted_while_a_table_is_written(spark, tmp_path, buckets):
+    rows = spark.createDataFrame([(1, 5, "a"), (2, None, "b"), (3, 40, "b"), (3, None, "b")], "id bigint, v int, t string")
+    checks = [
+        Check("m", "not_null", "v"),
+        Check("m", "not_null", "v", where="t = 'a'"),
+        Check("m", "accepted_range", "v", min_value=0, max_value=17),
+        Check("m", "not_constant", "v", where="id < 3"),
+        Check("m", "unique", "id"),
+    ]
+    written = CheckedWrites(checks + [Check("never_written", "not_null", "v")])
+    table = Warehouse(spark, str(tmp_path)).table("m")
+    table.publish(rows, sort_by=["id"], buckets=buckets, watch=written.on("m"))
+    measured = written.failures()
+    assert list(measured.values()) == [2, 0, 1, 1]
+    stored = {"m": table.read()}
+    assert set(run_suite(checks, stored, measured).collect()) == set(run_suite(checks, stored).collect())
+    # Only the repeated key needs the stored table again.
+    assert not run_suite(checks[:-1], stored, measured).inputFiles() and run_suite(checks[-1:], stored, measured).inputFiles()
+
+
+def test_counted_checks_of_an_empty_table_equal_those_of_a_scan(spark, tmp_path):
+    checks = [Check("m", "not_null", "v"), Check("m", "at_least_one", "v"), Check("m", "not_constant", "v")]
+    written, table = CheckedWrites(checks), Warehouse(spark, str(tmp_path)).table("m")
+    table.publish(spark.createDataFrame([], "v int"), watch=written.on("m"))
+    stored = {"m": table.read()}
+    assert set(run_suite(checks, stored, written.failures()).collect()) == set(run_suite(checks, stored).collect())
+
+
+def test_a_build_reports_what_its_suites_find_in_the_stored_tables(spark, data_root, tmp_path):
+    result = build_all(spark, f"{data_root}/sf0.001", Warehouse(spark, str(tmp_path)))
+    columns = ["model", "check_name", "column_name", "row_filter", "failures"]
+    reported = result.checks.select(columns)
+    for suite in SUITES.values():
+        found = run_suite(suite(), result.tables | result.computed).select(columns)
+        assert found.exceptAll(reported).isEmpty()
+    assert reported.count() == sum(len(suite()) for suite in SUITES.values())

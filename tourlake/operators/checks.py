@@ -9,12 +9,12 @@ checks and reports failures per check without stopping at the first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -298,7 +298,52 @@ def failing_rows(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_suite(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
+def _failures_sql(check: Check) -> str:
+    """SQL aggregate that counts a row- or column-level check's failures."""
+    return f"count_if({_row_failure_sql(check)})" if check.kind in _ROW_KINDS else _column_failure_sql(check)
+
+
+class CheckedWrites:
+    """Row- and column-level checks answered by the jobs that write the tables.
+
+    ``on(model)`` gives a function that adds the model's checks to the rows
+    about to be stored. Apply it last before the write: there Spark counts
+    each finished task once, also when an executor is lost.
+    """
+
+    def __init__(self, checks: Sequence[Check]):
+        self._checks: dict[str, list[Check]] = {}
+        for check in checks:
+            if check.kind in _ROW_KINDS or check.kind in _COLUMN_KINDS:
+                self._checks.setdefault(check.model, []).append(check)
+        self._seen: dict[str, Observation] = {}
+
+    def on(self, model: str) -> Callable[[DataFrame], DataFrame]:
+        def watched(df: DataFrame) -> DataFrame:
+            if model not in self._checks:
+                return df
+            self._seen[model] = Observation()
+            counters = [F.expr(f"{_failures_sql(c)} AS c{i}") for i, c in enumerate(self._checks[model])]
+            return df.observe(self._seen[model], *counters)
+
+        return watched
+
+    def failures(self) -> dict[Check, int]:
+        """Failures of every check of the tables written so far; call it after the writes."""
+        found = {}
+        for model, seen in self._seen.items():
+            counts = seen.get
+            found |= {c: counts[f"c{i}"] for i, c in enumerate(self._checks[model]) if f"c{i}" in counts}
+        return found
+
+
+def _stacked(checks: Sequence[Check], failures: Sequence[str]) -> str:
+    """SQL that turns one row with the failures of ``checks`` into a row for each."""
+    rows = ", ".join(", ".join(_labels_sql(c) + [f"CAST({n} AS BIGINT)"]) for c, n in zip(checks, failures))
+    return f"stack({len(checks)}, {rows}) AS (model, check_name, column_name, row_filter, failures)"
+
+
+def run_suite(checks: Sequence[Check], tables: dict[str, DataFrame], measured: Mapping[Check, int] | None = None) -> DataFrame:
     """Evaluate ``checks`` over ``tables``; one row per check with its failure count.
 
     Row-level and column-level checks of one table are evaluated together
@@ -306,8 +351,15 @@ def run_suite(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFram
     which Spark combines on the map side; key, relationship and row-count
     checks are their own aggregates. The results are unioned into one
     report: model, check_name, column_name, row_filter, failures, passed.
+    Checks in ``measured`` (see ``CheckedWrites``) are reported as they were
+    counted, without reading the table again.
     """
     parts: list[DataFrame] = []
+    known = [c for c in checks if c in (measured or {})]
+    if known:
+        one_row = tables[known[0].model].sparkSession.range(1)
+        parts.append(one_row.selectExpr(_stacked(known, [str(measured[c]) for c in known])))
+        checks = [c for c in checks if c not in measured]
     by_model: dict[str, list[Check]] = {}
     for check in checks:
         if check.kind in _ROW_KINDS or check.kind in _COLUMN_KINDS:
@@ -315,15 +367,8 @@ def run_suite(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFram
         else:
             parts.append(_table_check(check, tables))
     for model, model_checks in by_model.items():
-        aggs = [
-            (f"count_if({_row_failure_sql(c)})" if c.kind in _ROW_KINDS else _column_failure_sql(c)) + f" AS c{i}"
-            for i, c in enumerate(model_checks)
-        ]
-        rows = ", ".join(", ".join(_labels_sql(c) + [f"CAST(c{i} AS BIGINT)"]) for i, c in enumerate(model_checks))
-        stacked = tables[model].selectExpr(*aggs).selectExpr(
-            f"stack({len(model_checks)}, {rows}) AS (model, check_name, column_name, row_filter, failures)"
-        )
-        parts.append(stacked)
+        counted = tables[model].selectExpr(*[f"{_failures_sql(c)} AS c{i}" for i, c in enumerate(model_checks)])
+        parts.append(counted.selectExpr(_stacked(model_checks, [f"c{i}" for i in range(len(model_checks))])))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -4,8 +4,9 @@ Staging tables and marts are stored as snapshot tables; the two reused
 intermediate tables (the travel-step hierarchy and the product steps) are
 stored too, and the other intermediate models stay lazy views over the
 stored tables. Reading stored tables back cuts the lineage, so a lost
-executor only recomputes from the last stored layer. The check suites run
-after the build; their failures are stored and reported but never stop it.
+executor only recomputes from the last stored layer. Checks of single rows and
+columns are counted while a table is written, the others run after the build;
+failures are stored and reported but never stop it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourlake.operators.checks import run_suite
+from tourlake.operators.checks import CheckedWrites, run_suite
 from tourlake.plans.funnel import reservation_funnel
 from tourlake.plans.loads import full_refresh, incremental_load, visible_at
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
@@ -86,9 +87,16 @@ class BuildResult:
     computed: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _store(wh: Warehouse, name: str, df: DataFrame, stamp: RunStamp | None, s: Settings = DEFAULT) -> DataFrame:
+def _declared_checks() -> CheckedWrites:
+    return CheckedWrites([check for suite in SUITES.values() for check in suite()])
+
+
+def _store(
+    wh: Warehouse, name: str, df: DataFrame, stamp: RunStamp | None, checked: CheckedWrites, s: Settings = DEFAULT
+) -> DataFrame:
     table, rows = wh.table(name), stamp.apply(df) if stamp else df
-    table.publish(rows, sort_by=SORT_KEYS.get(name), buckets=mart_buckets(s) if name in BUCKETED else None)
+    buckets = mart_buckets(s) if name in BUCKETED else None
+    table.publish(rows, sort_by=SORT_KEYS.get(name), buckets=buckets, watch=checked.on(name))
     return table.read().select(rows.columns)
 
 
@@ -102,15 +110,19 @@ def build_downstream(
     wh: Warehouse,
     staging: dict[str, DataFrame],
     stamp: RunStamp,
+    checked: CheckedWrites,
     s: Settings = DEFAULT,
 ) -> BuildResult:
-    """Intermediate models and marts over stored staging tables, then the suites."""
+    """Intermediate models and marts over stored staging tables, then the suites.
+
+    ``checked`` has watched the staging tables that were written as a whole.
+    """
     stg = {k: _without_stamps(v) for k, v in staging.items()}
     tables: dict[str, DataFrame] = dict(staging)
     written = {k: True for k in staging}
     trips = trip_models(stg, s)
     for name in STORED_INTERMEDIATE:
-        tables[name] = _store(wh, name, trips[name], None)
+        tables[name] = _store(wh, name, trips[name], None, checked)
         written[name] = True
     for name in ("int_triptypepriority", "int_tripdestinationpriority", "int_tripphasecounts"):
         tables[name] = trips[name]
@@ -124,9 +136,9 @@ def build_downstream(
 
     rules = CutoffRules.from_rules(read_raw(spark, raw_root, "reconfigured_trips"))
     funnel = reservation_funnel(stg["stg_reservation"], stg["stg_trip"], tables["int_tripproductstep"], rules, s)
-    tables["fct_reservation_funnel"] = _store(wh, "fct_reservation_funnel", funnel, stamp, s)
+    tables["fct_reservation_funnel"] = _store(wh, "fct_reservation_funnel", funnel, stamp, checked, s)
     parties = passenger_group(computed["int_reservationpassengerbio"], s)
-    tables["dim_passengergroup"] = _store(wh, "dim_passengergroup", parties, stamp, s)
+    tables["dim_passengergroup"] = _store(wh, "dim_passengergroup", parties, stamp, checked, s)
     dim = dim_trip(
         stg["stg_trip"],
         trips["int_triptypepriority"],
@@ -134,14 +146,14 @@ def build_downstream(
         tables["int_travelstephierarchy"],
         trips["int_tripphasecounts"],
     )
-    tables["dim_trip"] = _store(wh, "dim_trip", dim, stamp)
+    tables["dim_trip"] = _store(wh, "dim_trip", dim, stamp, checked)
     for name in ("fct_reservation_funnel", "dim_passengergroup", "dim_trip"):
         written[name] = True
 
-    checked = tables | computed
+    readable, measured = tables | computed, checked.failures()
     report = None
     for suite in ("staging", "intermediate", "mart"):
-        part = run_suite(SUITES[suite](), checked).withColumn("suite", F.lit(suite))
+        part = run_suite(SUITES[suite](), readable, measured).withColumn("suite", F.lit(suite))
         report = part if report is None else report.unionByName(part)
     checks = wh.table("check_results")
     checks.publish(stamp.apply(report))
@@ -156,20 +168,22 @@ def build_downstream(
 def build_all(spark: SparkSession, raw_root: str, wh: Warehouse, s: Settings = DEFAULT) -> BuildResult:
     """Full refresh of every staging table, then every downstream model and the checks."""
     assert_conforms(spark, raw_root)
-    stamp = RunStamp.new()
+    stamp, checked = RunStamp.new(), _declared_checks()
     staging: dict[str, DataFrame] = {}
     for name, model in VERSIONED_MODELS.items():
-        full_refresh(read_raw(spark, raw_root, model.source), model, wh.table(name), stamp, s)
+        full_refresh(read_raw(spark, raw_root, model.source), model, wh.table(name), stamp, s, checked.on(name))
         staging[name] = wh.read(name)
-    staging.update(rebuild_catalogue(spark, raw_root, wh, stamp))
-    return build_downstream(spark, raw_root, wh, staging, stamp, s)
+    staging.update(rebuild_catalogue(spark, raw_root, wh, stamp, checked))
+    return build_downstream(spark, raw_root, wh, staging, stamp, checked, s)
 
 
-def rebuild_catalogue(spark: SparkSession, raw_root: str, wh: Warehouse, stamp: RunStamp) -> dict[str, DataFrame]:
+def rebuild_catalogue(
+    spark: SparkSession, raw_root: str, wh: Warehouse, stamp: RunStamp, checked: CheckedWrites
+) -> dict[str, DataFrame]:
     """Rebuild the five catalogue staging tables in full."""
     out = {}
     for name, (source, model) in CATALOGUE_MODELS.items():
-        out[name] = _store(wh, name, model(read_raw(spark, raw_root, source)), stamp)
+        out[name] = _store(wh, name, model(read_raw(spark, raw_root, source)), stamp, checked)
     return out
 
 
@@ -193,10 +207,10 @@ def load_versioned(
 def nightly_refresh(spark: SparkSession, raw_root: str, wh: Warehouse, s: Settings = DEFAULT) -> BuildResult:
     """The scheduled run: incremental staging loads, catalogue rebuild, models, checks."""
     assert_conforms(spark, raw_root)
-    stamp = RunStamp.new()
+    stamp, checked = RunStamp.new(), _declared_checks()
     staging = load_versioned(spark, raw_root, wh, stamp, s)
-    staging.update(rebuild_catalogue(spark, raw_root, wh, stamp))
-    return build_downstream(spark, raw_root, wh, staging, stamp, s)
+    staging.update(rebuild_catalogue(spark, raw_root, wh, stamp, checked))
+    return build_downstream(spark, raw_root, wh, staging, stamp, checked, s)
 
 
 _BUILD_SCHEMA = T.StructType(

@@ -10,6 +10,7 @@ applies them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -42,11 +43,16 @@ def visible_at(raw: DataFrame, cutoff: datetime | None) -> DataFrame:
 
 
 def full_refresh(
-    raw: DataFrame, model: VersionedModel, table: SnapshotTable, stamp: RunStamp, s: Settings = DEFAULT
+    raw: DataFrame,
+    model: VersionedModel,
+    table: SnapshotTable,
+    stamp: RunStamp,
+    s: Settings = DEFAULT,
+    watch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LoadResult:
     """Replace the whole target with the latest version of every key, as one new snapshot."""
     rows = stamp.apply(model.latest(raw, s))
-    version = table.publish(rows, sort_by=[model.key])
+    version = table.publish(rows, sort_by=[model.key], watch=watch)
     return LoadResult(model.name, version, None)
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
@@ -168,12 +169,23 @@ class SnapshotTable:
             self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
 
-    def _write(self, df: DataFrame, kind: str, notes: str, buckets: Buckets | None = None) -> int:
+    def _write(
+        self,
+        df: DataFrame,
+        kind: str,
+        notes: str,
+        buckets: Buckets | None = None,
+        watch: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> int:
         listing = self._listing()
         number = listing[-1][0].number + 1 if listing else 1
         path = f"{self.path}/{kind}-{number:08d}{notes}"
         if buckets:
-            writer = df.repartition(buckets.n, buckets.column).write.partitionBy(buckets.within)
+            df = df.repartition(buckets.n, buckets.column)
+        if watch:
+            df = watch(df)
+        if buckets:
+            writer = df.write.partitionBy(buckets.within)
             writer = writer.bucketBy(buckets.n, buckets.column).sortBy(buckets.column)
             writer.format("parquet").option("path", path).saveAsTable(_catalog_name(path))
         else:
@@ -186,7 +198,13 @@ class SnapshotTable:
         return number
 
     def publish(
-        self, df: DataFrame, sort_by=None, spread: bool = False, buckets: Buckets | None = None, sources: dict[str, int] | None = None
+        self,
+        df: DataFrame,
+        sort_by=None,
+        spread: bool = False,
+        buckets: Buckets | None = None,
+        sources: dict[str, int] | None = None,
+        watch: Callable[[DataFrame], DataFrame] | None = None,
     ) -> int:
         """Write ``df`` as the whole table and return the version's number.
 
@@ -194,11 +212,12 @@ class SnapshotTable:
         min/max statistics let later scans skip row groups. With ``spread``
         each file also holds a range of its own, so that scans of one range
         skip the other files; this sorts all rows across tasks. ``buckets``
-        lays the files out for joins instead. Fails if readers would not see
+        lays the files out for joins instead. ``watch`` gets the rows last, to
+        observe what is stored. Fails if readers would not see
         the version, as the next load would then start from older rows or
         from none.
         """
-        return self._write(_laid_out(df, sort_by, spread, buckets), "snapshot", _notes(None, buckets, sources), buckets)
+        return self._write(_laid_out(df, sort_by, spread, buckets), "snapshot", _notes(None, buckets, sources), buckets, watch)
 
     def upsert(self, df: DataFrame, key: str, sort_by=None, spread: bool = False, sources: dict[str, int] | None = None) -> int:
         """Replace or add the rows of ``df`` by ``key``; those with ``_deleted`` set are removed.
