@@ -150,3 +150,30 @@ def test_updates_work_out_only_what_a_load_changed(spark, tmp_path):
     # A renamed trip changes all its reservations, though none of them was loaded.
     funnel, _, _ = update({name: [] for name in ("reservation", "passenger", "person")}, A="A2")
     assert funnel.count() == 200 and wh.read("fct_reservation_funnel").where("tripname = 'A2'").count() == 200
+
+
+def test_a_named_table_holds_its_changes(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "it`s")).table("t")
+    table.publish(spark.range(50_000).selectExpr("id", "'a' AS t"))  # large enough for the changes to stay beside it
+    table.name("default.named_rows")
+    assert spark.newSession().table("default.named_rows").count() == 50_000
+    table.upsert(spark.createDataFrame([(1, "b", False), (2, "b", True)], "id bigint, t string, _deleted boolean"), "id")
+    # A later load has one column more and changes a row again.
+    table.upsert(spark.createDataFrame([(1, "c", 5), (60_000, None, 6)], "id bigint, t string, n int"), "id")
+    assert len(table.versions()) == 3
+    table.name("default.named_rows")
+    named = spark.newSession().sql("SELECT * FROM default.named_rows")
+    rows = set(map(tuple, named.collect()))
+    assert rows == set(map(tuple, table.read().select(named.columns).collect())) and named.count() == len(rows) == 50_000
+    assert (1, "c", 5) in rows and (60_000, None, 6) in rows and (0, "a", None) in rows
+
+
+def test_models_keep_their_names_in_other_sessions(spark, data_root, tmp_path):
+    listed = jobs.refresh_model_views(spark, f"{data_root}/sf0.001", str(tmp_path)).collect()
+    assert sorted(r.model for r in listed) == sorted(MODEL_ORDER)
+    other, wh = spark.newSession(), Warehouse(spark, str(tmp_path))
+    for r in listed:
+        assert other.sql(f"SELECT * FROM {r.view_name}").count() == r.row_count > 0
+    for model in ("fct_reservation_funnel", "stg_person"):
+        named, stored = other.table(f"default.{model}"), wh.read(model)
+        assert set(map(tuple, named.select(stored.columns).collect())) == set(map(tuple, stored.collect()))

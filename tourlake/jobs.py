@@ -20,7 +20,7 @@ from tourlake.operators.relational import hot_keys
 from tourlake.plans import customers
 from tourlake.plans import reports as R
 from tourlake.plans.builds import build_all, build_summary, load_versioned, nightly_refresh as _nightly
-from tourlake.plans.catalog import publish_models
+from tourlake.plans.catalog import name_models, publish_models
 from tourlake.plans.funnel import FUNNEL_ORDER, reservation_funnel
 from tourlake.plans.loads import (
     full_refresh,
@@ -415,6 +415,11 @@ def model_catalog(spark, root, warehouse=None, s: Settings = DEFAULT) -> DataFra
     return publish_models(spark, build_all(spark, root, _warehouse(spark, warehouse, "catalog"), s))
 
 
+def refresh_model_views(spark, root, warehouse=None, database: str = "default", s: Settings = DEFAULT) -> DataFrame:
+    """Refresh every model and name it in a database of the catalog, where later sessions find it."""
+    return name_models(spark, _nightly(spark, root, _warehouse(spark, warehouse, "views"), s), database)
+
+
 def incremental_reservation_funnel(
     spark, root, warehouse=None, cutoff: datetime = DEFAULT_CUTOFF, s: Settings = DEFAULT
 ) -> DataFrame:

@@ -44,3 +44,21 @@ def publish_models(spark: SparkSession, result: BuildResult) -> DataFrame:
     listed = spark.createDataFrame(columns, "model string, column_name string, kind string, data_type string")
     counts = reduce(DataFrame.unionByName, profiles)
     return listed.join(counts, ["model", "column_name"], "left").fillna(0)
+
+
+def name_models(spark: SparkSession, result: BuildResult, database: str) -> DataFrame:
+    """Name every model of a build in a database of the catalog; returns each name with its number of rows.
+
+    Unlike the views of ``publish_models`` the names outlive the session,
+    where the catalog does. Models that the build does not store get a stored
+    copy of their rows, as such a name can't refer to a plan made in Python.
+    """
+    counts = []
+    for model in MODEL_ORDER:
+        table = result.warehouse.table(model if result.written[model] else f"{model}_rows")
+        if not result.written[model]:
+            table.publish(result.computed.get(model, result.tables[model]))
+        view = f"{database}.{model}"
+        table.name(view)
+        counts.append(f"SELECT '{model}' AS model, '{view}' AS view_name, count(*) AS row_count FROM {view}")
+    return spark.sql(" UNION ALL ".join(counts))

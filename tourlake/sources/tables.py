@@ -154,6 +154,32 @@ class SnapshotTable:
         numbered = [align_columns(r, schema).withColumn("_version", F.lit(v.number)) for r, v in zip(rows, sets)]
         return latest_per_key(reduce(DataFrame.unionByName, numbered), [sets[-1].key], ["_version"]).drop("_version")
 
+    def name(self, view: str) -> None:
+        """Enter the newest version as ``view`` in the session's catalog, for later sessions too if the catalog lasts.
+
+        The view reads the files of that version, so name the table again after each load.
+        """
+        complete = self._complete()
+        base = max(i for i, v in enumerate(complete) if v.kind != "changes")
+        schema = self.read().schema
+        names = ", ".join(_quoted(f.name) for f in schema)
+
+        def rows(v: _Version, more: str = "") -> str:
+            there = self.spark.read.parquet(v.path).columns
+            values = [f"CAST({_quoted(f.name) if f.name in there else 'NULL'} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in schema]
+            return f"SELECT {', '.join(values)}{more} FROM parquet.{_quoted(v.path)}"
+
+        sql, sets = rows(complete[base]), complete[base + 1 :]
+        if sets:
+            key = _quoted(sets[-1].key)
+            changed = " UNION ALL ".join(rows(v, f", {DELETED}, {v.number} AS _version") for v in sets)
+            sql = (
+                f"WITH changed AS (SELECT last.* FROM (SELECT max_by(struct(*), _version) AS last FROM ({changed}) GROUP BY {key})) "
+                f"SELECT {names} FROM ({sql}) AS base LEFT ANTI JOIN changed ON base.{key} = changed.{key} "
+                f"UNION ALL SELECT {names} FROM changed WHERE NOT {DELETED}"
+            )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {sql}")
+
     def _rows(self, version: _Version) -> DataFrame:
         plain = self.spark.read.parquet(version.path)
         if not version.buckets:
@@ -244,6 +270,10 @@ class SnapshotTable:
         return len(sizes) > FOLD_COUNT or sum(sizes[1:]) > FOLD_SHARE * sizes[0]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _catalog_name(path: str) -> str:
     return f"tourlake_{hashlib.md5(path.encode()).hexdigest()}"
 
