@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tourlake.operators import checks as C
-from tourlake.operators.checks import Check, CheckedWrites, failing_rows, run_suite
+from tourlake.operators.checks import Check, CheckedWrites, failing_rows, reported_failures, run_suite
 from tourlake.plans.builds import build_all
 from tourlake.plans.suites import SUITES
 from tourlake.sources.tables import Buckets, Warehouse
@@ -81,6 +81,34 @@ def test_failing_rows_are_named_with_their_check(spark):
     }
 
 
+def test_rows_are_looked_up_only_for_checks_that_failed(spark, tmp_path):
+    spark.range(100).selectExpr("id % 99 AS id", "id AS pid", "'a' AS t").write.parquet(f"{tmp_path}/child")
+    spark.range(98).write.parquet(f"{tmp_path}/parent")
+    tables = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("child", "parent")}
+    checks = [
+        Check("child", "unique", "id"),
+        Check("child", "relationships", "pid", other="parent", other_column="id"),
+        Check("child", "accepted_values", "t", values=("a",)),
+        Check("parent", "unique", "id"),
+    ]
+    failures = reported_failures(checks, run_suite(checks, tables))
+    assert list(failures.values()) == [1, 2, 0, 0]
+    found = failing_rows(checks, tables, failures)
+    assert sorted(found.collect()) == sorted(failing_rows(checks, tables).collect()) and found.count() == 4
+    passed = failing_rows(checks[2:], tables, failures)
+    assert passed.isEmpty() and not passed.inputFiles()
+
+
+def test_columns_around_one_key_are_shuffled_once(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/t")
+    tables = {name: spark.read.parquet(f"{tmp_path}/t") for name in ("parent", "a", "b")}
+    checks = [Check(name, "unique", "id") for name in tables]
+    checks += [Check(name, "relationships", "id", other="parent", other_column="id") for name in ("a", "b")]
+    report = run_suite(checks, tables)
+    assert report.where("passed").count() == len(checks)
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize(
     ("suite", "model", "schema", "rows", "failures"),
     [

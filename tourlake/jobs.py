@@ -568,7 +568,8 @@ def failed_check_rows(spark, root, warehouse: str | None = None, s: Settings = D
     """Build and store all models, then store every row that fails one of their declared checks."""
     wh = _warehouse(spark, warehouse, "failed-rows")
     result = build_all(spark, root, wh, s)
-    rows = C.failing_rows([check for suite in SUITES.values() for check in suite()], result.tables | result.computed)
+    checks = [check for suite in SUITES.values() for check in suite()]
+    rows = C.failing_rows(checks, result.tables | result.computed, C.reported_failures(checks, result.checks))
     table = wh.table("failed_check_rows")
     table.publish(RunStamp.new().apply(rows), sort_by=["model", "check_name"])
     return table.read()

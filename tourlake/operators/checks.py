@@ -169,6 +169,8 @@ class Check:
 _ROW_KINDS = {"not_null", "accepted_values", "accepted_range", "expression"}
 # Checks answered by one aggregate over the whole (filtered) table.
 _COLUMN_KINDS = {"not_constant", "at_least_one"}
+# Checks answered by counting keys.
+_KEY_KINDS = {"unique", "relationships"}
 
 # The suite is generated as SQL expression text: a table's checks become one
 # ``selectExpr`` call, which keeps plan construction cheap however many
@@ -248,51 +250,99 @@ def _result_sql(check: Check, failures: str) -> list[str]:
 
 def _table_check(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     df = tables[check.model]
-    if check.kind == "unique":
-        viol = check_unique(df, check.column)
-        return viol.selectExpr(*_result_sql(check, "coalesce(sum(n - 1), 0)"))
     if check.kind == "unique_combination":
         viol = check_unique_combination(df, list(check.columns))
         return viol.selectExpr(*_result_sql(check, "coalesce(sum(n - 1), 0)"))
-    if check.kind == "relationships":
-        # Child keys are counted first: a key shared by many rows (a hot trip
-        # or a repeat customer) becomes one row before the anti join.
-        child = _filtered(df, check.where).where(F.col(check.column).isNotNull())
-        keys = child.groupBy(check.column).agg(F.count(F.lit(1)).alias("_n"))
-        viol = check_relationships(keys, check.column, tables[check.other], check.other_column)
-        return viol.selectExpr(*_result_sql(check, "coalesce(sum(_n), 0)"))
     if check.kind == "equal_rowcount":
         viol = check_equal_rowcount(df, tables[check.other])
         return viol.selectExpr(*_result_sql(check, "CASE WHEN passes THEN 0 ELSE abs(rows_a - rows_b) END"))
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
-def failing_rows(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
+def _key_checks(checks: Sequence[Check], tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Results of unique and relationships checks.
+
+    The columns that refer to one parent key are counted together with it:
+    one row per key says how often each column holds it, which answers
+    every check among them. Each column is so read and shuffled once, and a
+    key shared by many rows (a hot trip or a repeat customer) is counted
+    before the shuffle.
+    """
+    links = [c for c in checks if c.kind == "relationships"]
+    parents = {(c.model, c.column): (c.other, c.other_column) for c in links}
+    referred = set(parents.values())
+    families: dict[tuple, list[Check]] = {}
+    for c in checks:
+        own = (c.model, c.column)
+        parent = (c.other, c.other_column) if c.kind == "relationships" else own if own in referred else parents.get(own, own)
+        families.setdefault(parent, []).append(c)
+    parts = []
+    for parent, family in families.items():
+        held = {c: (c.model, c.column, c.where if c.kind == "relationships" else None) for c in family}
+        columns = list(dict.fromkeys([(*parent, None), *held.values()]))
+        keys = [
+            _filtered(tables[model], where).select(F.col(column).alias("key"), F.lit(i).alias("holder")).where("key IS NOT NULL")
+            for i, (model, column, where) in enumerate(columns)
+        ]
+        counts = [F.count_if(F.col("holder") == i).alias(f"n{i}") for i in range(len(columns))]
+        per_key = reduce(DataFrame.union, keys).groupBy("key").agg(*counts)
+        n = {c: f"n{columns.index(held[c])}" for c in family}
+        failed = [f"IF(n0 = 0, {n[c]}, 0)" if c.kind == "relationships" else f"greatest({n[c]} - 1, 0)" for c in family]
+        counted = per_key.selectExpr(*[f"coalesce(sum({f}), 0) AS c{i}" for i, f in enumerate(failed)])
+        parts.append(counted.selectExpr(_stacked(family, [f"c{i}" for i in range(len(family))])))
+    return parts
+
+
+#: Up to so many failing rows, their keys are sent to every task instead of shuffling the table.
+FEW_FAILURES = 1_000_000
+
+
+def reported_failures(checks: Sequence[Check], report: DataFrame) -> dict[Check, int]:
+    """The failures that a report of ``run_suite`` states for each of ``checks``."""
+    stated: dict[tuple, int] = {}
+    for r in report.select("model", "check_name", "row_filter", "failures").collect():
+        name = (r.model, r.check_name, r.row_filter)
+        stated[name] = max(stated.get(name, 0), r.failures)
+    return {c: stated[c.model, c.label, c.where] for c in checks if (c.model, c.label, c.where) in stated}
+
+
+def failing_rows(checks: Sequence[Check], tables: dict[str, DataFrame], failures: Mapping[Check, int] | None = None) -> DataFrame:
     """Every row that fails a check, as JSON: model, check_name, column_name, row_filter, failed_row.
 
     All row-level checks of a table are tested in one pass. A repeated key
     fails with each of its rows, and a missing parent with each child row.
     Checks of whole columns and row counts have no rows to name.
+
+    ``failures`` are counts of the same tables (see ``reported_failures``).
+    Tables are then read again only for checks that have failures.
     """
-    columns = "model, check_name, column_name, row_filter"
-    parts = []
+    columns, known = "model, check_name, column_name, row_filter", failures or {}
+    none = next(iter(tables.values())).sparkSession.createDataFrame([], ", ".join(f"{c} string" for c in f"{columns}, failed_row".split(", ")))
+    parts = [none]
+    checks = [c for c in checks if known.get(c) != 0]
     for model in sorted({c.model for c in checks}):
         own, row = [c for c in checks if c.model == model], F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         by_row = [c for c in own if c.kind in _ROW_KINDS]
         if by_row:
+            # The plain condition comes first, as labels and JSON cost far more and most rows pass.
+            failing = tables[model].where(" OR ".join(_row_failure_sql(c) for c in by_row)).withColumn("_row", row)
             labels = [f"CASE WHEN {_row_failure_sql(c)} THEN struct({', '.join(_labels_sql(c))}) END" for c in by_row]
-            failed = F.expr(f"inline(array_compact(array({', '.join(labels)}))) AS ({columns})")
-            parts.append(tables[model].withColumn("_row", row).select(failed, F.col("_row").alias("failed_row")))
+            failed = F.expr(f"inline(array({', '.join(labels)})) AS ({columns})")
+            parts.append(failing.select(failed, F.col("_row").alias("failed_row")).where("model IS NOT NULL"))
         for c in own:
             df, keys = _filtered(tables[model], c.where), list(c.columns) or [c.column]
-            if c.kind in ("unique", "unique_combination"):
-                repeated = check_unique(df, c.column) if c.kind == "unique" else check_unique_combination(df, keys)
-                repeated = repeated.select(*[F.col(k).alias(f"_{k}") for k in keys])
-                found = df.join(repeated, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_semi")
+            if c.kind == "unique":
+                bad = check_unique(df, c.column)
+            elif c.kind == "unique_combination":
+                bad = check_unique_combination(df, keys)
             elif c.kind == "relationships":
-                found = check_relationships(df.where(F.col(c.column).isNotNull()), c.column, tables[c.other], c.other_column)
+                bad = check_relationships(df.select(c.column).distinct(), c.column, tables[c.other], c.other_column)
             else:
                 continue
+            bad = bad.select(*[F.col(k).alias(f"_{k}") for k in keys])
+            if known.get(c, FEW_FAILURES + 1) <= FEW_FAILURES:
+                bad = F.broadcast(bad)
+            found = df.join(bad, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_semi")
             labels = [F.expr(f"{value} AS {name}") for value, name in zip(_labels_sql(c), columns.split(", "))]
             parts.append(found.select(*labels, row.alias("failed_row")))
     return reduce(DataFrame.unionByName, parts)
@@ -348,8 +398,9 @@ def run_suite(checks: Sequence[Check], tables: dict[str, DataFrame], measured: M
 
     Row-level and column-level checks of one table are evaluated together
     in a single aggregate pass (``count_if``, ``min``, ``max``, ``count``),
-    which Spark combines on the map side; key, relationship and row-count
-    checks are their own aggregates. The results are unioned into one
+    which Spark combines on the map side; so are the key and relationship
+    checks around one parent key (see ``_key_checks``). Key combinations and
+    row counts are their own aggregates. The results are unioned into one
     report: model, check_name, column_name, row_filter, failures, passed.
     Checks in ``measured`` (see ``CheckedWrites``) are reported as they were
     counted, without reading the table again.
@@ -360,11 +411,12 @@ def run_suite(checks: Sequence[Check], tables: dict[str, DataFrame], measured: M
         one_row = tables[known[0].model].sparkSession.range(1)
         parts.append(one_row.selectExpr(_stacked(known, [str(measured[c]) for c in known])))
         checks = [c for c in checks if c not in measured]
+    parts += _key_checks([c for c in checks if c.kind in _KEY_KINDS], tables)
     by_model: dict[str, list[Check]] = {}
     for check in checks:
         if check.kind in _ROW_KINDS or check.kind in _COLUMN_KINDS:
             by_model.setdefault(check.model, []).append(check)
-        else:
+        elif check.kind not in _KEY_KINDS:
             parts.append(_table_check(check, tables))
     for model, model_checks in by_model.items():
         counted = tables[model].selectExpr(*[f"{_failures_sql(c)} AS c{i}" for i, c in enumerate(model_checks)])

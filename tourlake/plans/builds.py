@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tourlake.operators.checks import CheckedWrites, run_suite
+from tourlake.operators.relational import map_values
 from tourlake.plans.funnel import reservation_funnel
 from tourlake.plans.loads import full_refresh, incremental_load, visible_at
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
@@ -130,9 +131,10 @@ def build_downstream(
     bio = reservation_passenger_bio(stg["stg_reservation"], stg["stg_passenger"], stg["stg_person"], s)
     tables["int_reservationpassengerbio"] = bio
     written["int_reservationpassengerbio"] = False
-    # The view joins three large tables. The party dimension, the checks and
-    # the row count share one computation of it in the shared checkpoint folder.
-    computed = {"int_reservationpassengerbio": bio.checkpoint(eager=True)}
+    # Later models, the checks and the row counts share one computation of
+    # these views in the shared checkpoint folder.
+    views = ("int_triptypepriority", "int_tripdestinationpriority", "int_tripphasecounts", "int_reservationpassengerbio")
+    computed = {name: tables[name].checkpoint(eager=True) for name in views}
 
     rules = CutoffRules.from_rules(read_raw(spark, raw_root, "reconfigured_trips"))
     funnel = reservation_funnel(stg["stg_reservation"], stg["stg_trip"], tables["int_tripproductstep"], rules, s)
@@ -141,20 +143,21 @@ def build_downstream(
     tables["dim_passengergroup"] = _store(wh, "dim_passengergroup", parties, stamp, checked, s)
     dim = dim_trip(
         stg["stg_trip"],
-        trips["int_triptypepriority"],
-        trips["int_tripdestinationpriority"],
+        computed["int_triptypepriority"],
+        computed["int_tripdestinationpriority"],
         tables["int_travelstephierarchy"],
-        trips["int_tripphasecounts"],
+        computed["int_tripphasecounts"],
     )
     tables["dim_trip"] = _store(wh, "dim_trip", dim, stamp, checked)
     for name in ("fct_reservation_funnel", "dim_passengergroup", "dim_trip"):
         written[name] = True
 
     readable, measured = tables | computed, checked.failures()
-    report = None
-    for suite in ("staging", "intermediate", "mart"):
-        part = run_suite(SUITES[suite](), readable, measured).withColumn("suite", F.lit(suite))
-        report = part if report is None else report.unionByName(part)
+    # All suites run as one, so that keys checked by several are counted once.
+    declared = [(suite, check) for suite, checks in SUITES.items() for check in checks()]
+    suite_of = sorted({check.model: suite for suite, check in declared}.items())
+    report = run_suite([check for _, check in declared], readable, measured)
+    report = report.withColumn("suite", map_values("model", suite_of, None))
     checks = wh.table("check_results")
     checks.publish(stamp.apply(report))
     stored = checks.read()

@@ -207,7 +207,8 @@ class SnapshotTable:
         number = listing[-1][0].number + 1 if listing else 1
         path = f"{self.path}/{kind}-{number:08d}{notes}"
         if buckets:
-            df = df.repartition(buckets.n, buckets.column)
+            # A task for each bucket of each folder, so that large tables are written by more tasks than buckets.
+            df = df.repartition(F.pmod(F.hash(buckets.column), F.lit(buckets.n)), buckets.within)
         if watch:
             df = watch(df)
         if buckets:
