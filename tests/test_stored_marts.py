@@ -11,7 +11,7 @@ from tourlake.plans.staging import VERSIONED_MODELS, stg_trip, stg_tripphase
 from tourlake.plans.trips import trip_product_steps
 from tourlake.plans.updates import COUNTED_BY, booking_counts, update_counts, update_funnel, update_parties
 from tourlake.sources.seed import CutoffRules
-from tourlake.sources.tables import RunStamp, Warehouse
+from tourlake.sources.tables import Buckets, RunStamp, Warehouse
 
 
 def test_funnel_update_replaces_only_changed_reservations(spark, data_root, tmp_path):
@@ -81,6 +81,24 @@ def test_funnel_files_hold_separate_dates(spark, tmp_path):
     assert len(spans) > 1 and all(x[1] < y[0] for x, y in zip(spans, spans[1:]))
 
 
+def test_marts_are_written_by_more_tasks_than_buckets(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    table, written = Warehouse(spark, str(tmp_path)).table("t"), []
+    rows = spark.range(1000).selectExpr("id", "int(id % 20) AS y")
+    off = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(off)
+    spark.conf.set(off, "false")
+    try:
+        table.publish(rows, buckets=Buckets("id", 2, "y"), watch=lambda df: written.append(df) or df)
+        assert written[0].select(F.spark_partition_id()).distinct().count() > 2
+    finally:
+        spark.conf.set(off, before)
+    stored = table.read()
+    assert len(stored.inputFiles()) == 40  # one for each bucket of each folder
+    assert stored.select("id", "y").exceptAll(rows).isEmpty() and stored.count() == 1000
+
+
 def test_reports_from_updated_counts_equal_those_of_a_full_refresh(spark, data_root, tmp_path):
     root = f"{data_root}/sf0.01"
     counts = jobs.update_report_counts(spark, root, str(tmp_path / "updated"))
