@@ -195,3 +195,19 @@ def test_models_keep_their_names_in_other_sessions(spark, data_root, tmp_path):
     for model in ("fct_reservation_funnel", "stg_person"):
         named, stored = other.table(f"default.{model}"), wh.read(model)
         assert set(map(tuple, named.select(stored.columns).collect())) == set(map(tuple, stored.collect()))
+
+
+def test_loads_of_separate_tables_run_side_by_side(spark, data_root, tmp_path, monkeypatch):
+    from threading import Barrier
+
+    from tourlake.plans import builds
+
+    together = Barrier(len(VERSIONED_MODELS), timeout=60)  # breaks if a load waits for another to end
+
+    def load(*args):
+        together.wait()
+        return incremental_load(*args)
+
+    monkeypatch.setattr(builds, "incremental_load", load)
+    loaded = builds.load_versioned(spark, f"{data_root}/sf0.001", Warehouse(spark, str(tmp_path)), RunStamp.new())
+    assert list(loaded) == list(VERSIONED_MODELS) and all(not rows.isEmpty() for rows in loaded.values())

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tourlake.plans.funnel import reservation_funnel
 from tourlake.plans.loads import full_refresh, incremental_load, visible_at
 from tourlake.plans.passengers import passenger_group, reservation_passenger_bio
 from tourlake.plans.staging import CATALOGUE_MODELS, VERSIONED_MODELS
+from tourlake.plans.steps import side_by_side
 from tourlake.plans.suites import SUITES
 from tourlake.plans.trips import dim_trip, trip_models
 from tourlake.plans.updates import mart_buckets
@@ -122,9 +124,6 @@ def build_downstream(
     tables: dict[str, DataFrame] = dict(staging)
     written = {k: True for k in staging}
     trips = trip_models(stg, s)
-    for name in STORED_INTERMEDIATE:
-        tables[name] = _store(wh, name, trips[name], None, checked)
-        written[name] = True
     for name in ("int_triptypepriority", "int_tripdestinationpriority", "int_tripphasecounts"):
         tables[name] = trips[name]
         written[name] = False
@@ -134,13 +133,15 @@ def build_downstream(
     # Later models, the checks and the row counts share one computation of
     # these views in the shared checkpoint folder.
     views = ("int_triptypepriority", "int_tripdestinationpriority", "int_tripphasecounts", "int_reservationpassengerbio")
-    computed = {name: tables[name].checkpoint(eager=True) for name in views}
+    stores = [partial(_store, wh, name, trips[name], None, checked) for name in STORED_INTERMEDIATE]
+    made = side_by_side(spark, [partial(tables[name].checkpoint, eager=True) for name in views] + stores)
+    computed = dict(zip(views, made))
+    tables |= zip(STORED_INTERMEDIATE, made[len(views) :])
+    written |= dict.fromkeys(STORED_INTERMEDIATE, True)
 
     rules = CutoffRules.from_rules(read_raw(spark, raw_root, "reconfigured_trips"))
     funnel = reservation_funnel(stg["stg_reservation"], stg["stg_trip"], tables["int_tripproductstep"], rules, s)
-    tables["fct_reservation_funnel"] = _store(wh, "fct_reservation_funnel", funnel, stamp, checked, s)
     parties = passenger_group(computed["int_reservationpassengerbio"], s)
-    tables["dim_passengergroup"] = _store(wh, "dim_passengergroup", parties, stamp, checked, s)
     dim = dim_trip(
         stg["stg_trip"],
         computed["int_triptypepriority"],
@@ -148,9 +149,9 @@ def build_downstream(
         tables["int_travelstephierarchy"],
         computed["int_tripphasecounts"],
     )
-    tables["dim_trip"] = _store(wh, "dim_trip", dim, stamp, checked)
-    for name in ("fct_reservation_funnel", "dim_passengergroup", "dim_trip"):
-        written[name] = True
+    marts = {"fct_reservation_funnel": funnel, "dim_passengergroup": parties, "dim_trip": dim}
+    tables |= zip(marts, side_by_side(spark, [partial(_store, wh, name, df, stamp, checked, s) for name, df in marts.items()]))
+    written |= dict.fromkeys(marts, True)
 
     readable, measured = tables | computed, checked.failures()
     # All suites run as one, so that keys checked by several are counted once.
@@ -172,10 +173,14 @@ def build_all(spark: SparkSession, raw_root: str, wh: Warehouse, s: Settings = D
     """Full refresh of every staging table, then every downstream model and the checks."""
     assert_conforms(spark, raw_root)
     stamp, checked = RunStamp.new(), _declared_checks()
-    staging: dict[str, DataFrame] = {}
-    for name, model in VERSIONED_MODELS.items():
-        full_refresh(read_raw(spark, raw_root, model.source), model, wh.table(name), stamp, s, checked.on(name))
-        staging[name] = wh.read(name)
+    side_by_side(
+        spark,
+        [
+            partial(full_refresh, read_raw(spark, raw_root, model.source), model, wh.table(name), stamp, s, checked.on(name))
+            for name, model in VERSIONED_MODELS.items()
+        ],
+    )
+    staging = {name: wh.read(name) for name in VERSIONED_MODELS}
     staging.update(rebuild_catalogue(spark, raw_root, wh, stamp, checked))
     return build_downstream(spark, raw_root, wh, staging, stamp, checked, s)
 
@@ -184,10 +189,14 @@ def rebuild_catalogue(
     spark: SparkSession, raw_root: str, wh: Warehouse, stamp: RunStamp, checked: CheckedWrites
 ) -> dict[str, DataFrame]:
     """Rebuild the five catalogue staging tables in full."""
-    out = {}
-    for name, (source, model) in CATALOGUE_MODELS.items():
-        out[name] = _store(wh, name, model(read_raw(spark, raw_root, source)), stamp, checked)
-    return out
+    stored = side_by_side(
+        spark,
+        [
+            partial(_store, wh, name, model(read_raw(spark, raw_root, source)), stamp, checked)
+            for name, (source, model) in CATALOGUE_MODELS.items()
+        ],
+    )
+    return dict(zip(CATALOGUE_MODELS, stored))
 
 
 def load_versioned(
@@ -199,12 +208,14 @@ def load_versioned(
     visible_before: datetime | None = None,
 ) -> dict[str, DataFrame]:
     """Incremental loads of the three versioned staging tables, as one run."""
-    out = {}
-    for name, model in VERSIONED_MODELS.items():
-        raw = visible_at(read_raw(spark, raw_root, model.source), visible_before)
-        incremental_load(raw, model, wh.table(name), stamp, s)
-        out[name] = wh.read(name)
-    return out
+    side_by_side(
+        spark,
+        [
+            partial(incremental_load, visible_at(read_raw(spark, raw_root, model.source), visible_before), model, wh.table(name), stamp, s)
+            for name, model in VERSIONED_MODELS.items()
+        ],
+    )
+    return {name: wh.read(name) for name in VERSIONED_MODELS}
 
 
 def nightly_refresh(spark: SparkSession, raw_root: str, wh: Warehouse, s: Settings = DEFAULT) -> BuildResult:

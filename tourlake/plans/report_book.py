@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.plans import reports as R
+from tourlake.plans.steps import side_by_side
 from tourlake.settings import DEFAULT, Settings
 from tourlake.sources.tables import RunStamp, Warehouse
 
@@ -45,9 +46,14 @@ def make_reports(wh: Warehouse, counts: DataFrame, stamp: RunStamp, s: Settings
         return table.read().drop("loaded_at", "run_id")
 
     funnel, trips = counts.withColumn("departureyear", F.year("departuredate")), wh.read("dim_trip")
-    by_structure = kept("abandonment_by_structure", R.abandonment_by_structure(funnel, trips, s))
     base = R.counted_segments(funnel, s)
-    by_destination = kept("segment_by_destination", R.segment_by_destination(base, trips, s))
+    by_structure, by_destination = side_by_side(
+        wh.spark,
+        [
+            partial(kept, "abandonment_by_structure", R.abandonment_by_structure(funnel, trips, s)),
+            partial(kept, "segment_by_destination", R.segment_by_destination(base, trips, s)),
+        ],
+    )
     change = R.segment_destination_change(by_destination, s)
     reports = {
         "conversion_by_year": R.conversion_by_year(funnel, s),
@@ -61,5 +67,5 @@ def make_reports(wh: Warehouse, counts: DataFrame, stamp: RunStamp, s: Settings
         "segment_global_change": R.segment_global_change(by_destination, s),
         "segment_change_matrix": R.segment_change_matrix(change, R.segment_totals(by_destination, s), s),
     }
-    cells = [as_measures(kept(f"report_{name}", report), name) for name, report in reports.items()]
-    return reduce(DataFrame.unionByName, cells)
+    stored = side_by_side(wh.spark, [partial(kept, f"report_{name}", report) for name, report in reports.items()])
+    return reduce(DataFrame.unionByName, map(as_measures, stored, reports))
